@@ -37,19 +37,6 @@ def usable_subscriptions(subscriptions: DataFrame, capabilities: DataFrame) -> D
             .select(*schemas.FEED_KEY, "mode"))
 
 
-def unusable_subscriptions(subscriptions: DataFrame, capabilities: DataFrame,
-                           known_providers: tuple[str, ...] = ("kraken", "databento")) -> DataFrame:
-    """Subscriptions that can never be served, with the first reason that applies."""
-    subs = subscriptions.select(*schemas.FEED_KEY, "mode").dropDuplicates()
-    caps = capabilities.select("provider", "feed_types")
-    joined = subs.join(caps, "provider", "left")
-    reason = (F.when(~F.col("provider").isin(*known_providers), "unknown_provider")
-              .when(F.col("feed_types").isNull(), "no_capability")
-              .when(~F.array_contains("feed_types", F.col("feed_type")), "feed_not_offered"))
-    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select(*schemas.FEED_KEY, "mode", "reason"))
-
-
 def routed_frames(frames: DataFrame, subscriptions: DataFrame, capabilities: DataFrame,
                   mode: str, feed_type: str | None = None) -> DataFrame:
     """Distinct text frames whose key has a usable subscription in ``mode``.
