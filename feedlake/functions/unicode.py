@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
+# Ship this module's UDF code with the task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 @pandas_udf(StringType())
 def _reason_key(text: pd.Series) -> pd.Series:
     return text.str.strip().str.normalize("NFC").str.lower()
