@@ -74,6 +74,12 @@ def _parse(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("_good", F.coalesce(good, F.lit(False)))
 
 
+def lifecycle_events(lines: DataFrame, distinct: bool = True) -> DataFrame:
+    """Parsed lifecycle events only; ``distinct=False`` skips the deduplication (for order-free aggregates)."""
+    parsed = _parse(lines.dropDuplicates(["log_file", "line_no"]) if distinct else lines)
+    return parsed.where(F.col("_good")).select(*LIFECYCLE_COLUMNS)
+
+
 def lifecycle_parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Log lines ``(log_file, line_no, line)`` to ``(lifecycle, unparsed)``.
 
@@ -111,7 +117,7 @@ def write_log_files(lines: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- gauges and counters
 
-def _up_value() -> Column:
+def up_value() -> Column:
     return (F.when(F.col("event").isin(*UP_EVENTS), F.lit(1))
             .when(F.col("event").isin(*DOWN_EVENTS), F.lit(0)))
 
@@ -128,7 +134,7 @@ def feed_up(events: DataFrame) -> DataFrame:
     ``max_by`` keeps one running candidate per group and partition, so the
     aggregate is partial before the shuffle and no group is gathered whole.
     """
-    state = events.withColumn("_up", _up_value()).where(F.col("_up").isNotNull())
+    state = events.withColumn("_up", up_value()).where(F.col("_up").isNotNull())
     return (state.groupBy(*schemas.FEED_KEY)
             .agg(F.max_by("_up", F.struct(*ORDER)).cast("int").alias("up")))
 
@@ -151,7 +157,7 @@ def uptime_sessions(events: DataFrame) -> DataFrame:
     Only state changes matter, so the events are reduced to transitions,
     which alternate open, close, open, ...; each open pairs with the next row.
     """
-    state = events.withColumn("_up", _up_value()).where(F.col("_up").isNotNull())
+    state = events.withColumn("_up", up_value()).where(F.col("_up").isNotNull())
     w = _by_key()
     prev = F.coalesce(F.lag("_up").over(w), F.lit(0))
     transitions = state.withColumn("_prev", prev).where(F.col("_up") != F.col("_prev"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,3 +29,19 @@ def small_enough(df: DataFrame, max_rows: int) -> bool:
     every executor.  Only ``max_rows + 1`` rows are ever counted.
     """
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of ``name`` under the shared checkpoint folder.
+
+    Streaming checkpoints and materialised tables go here, never to a
+    machine-local folder.  Only a local session without a configured
+    checkpoint folder gets a temporary one.
+    """
+    root = checkpoint_root(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="feedlake-")
+        spark.sparkContext.setCheckpointDir(root)
+    return f"{root.rstrip('/')}/feedlake/{name}/{uuid.uuid4().hex}"

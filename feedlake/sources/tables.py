@@ -27,9 +27,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def _stream(spark: SparkSession, path: str, schema: StructType, fmt: str,
             max_files_per_trigger: int | None) -> DataFrame:
+    """A file stream over ``path``; a single file is streamed as its folder filtered to that name."""
     reader = spark.readStream.schema(schema)
+    if _is_file(spark, path):
+        path, name = path.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "json":
