@@ -10,7 +10,7 @@ before their shuffle; the per-book snapshot table is small and broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.operators.routing import maybe_broadcast
@@ -92,3 +92,79 @@ def distinct_orders_sketch(entries: DataFrame, lg_config_k: int = 14) -> DataFra
 def distinct_orders_approx(entries: DataFrame, lg_config_k: int = 14) -> DataFrame:
     return (distinct_orders_sketch(entries, lg_config_k)
             .select(*BOOK, "day", F.hll_sketch_estimate("sketch").alias("orders_est"), "entries"))
+
+
+HOUR_MICROS = 3_600_000_000
+
+
+def _hour_bucket(ts):
+    return F.floor(F.unix_micros(ts) / F.lit(HOUR_MICROS)).cast("bigint")
+
+
+def _with_epoch_end(levels: DataFrame) -> DataFrame:
+    """Add ``_epoch_end``: the item order of the first snapshot after each level's item, or null.
+
+    A book's snapshots cut its time into intervals ``[-inf, s1), [s1, s2),
+    ..., [sn, +inf)``.  The intervals are cut into hour buckets and matched
+    to levels on ``(book, hour)`` plus a range check; each level falls in
+    exactly one interval.  No window runs over a whole book's levels.
+    """
+    snaps = (levels.where(F.col("msg_type") == "snapshot")
+             .select(*BOOK, _item_order().alias("_s")).dropDuplicates())
+    w = Window.partitionBy(*BOOK).orderBy("_s")
+    spans = snaps.select(*BOOK, "_s", F.lead("_s").over(w).alias("_e"))
+    extent = levels.groupBy(*BOOK).agg(F.min("recv_ts").alias("_lo"), F.max("recv_ts").alias("_hi"))
+    first = snaps.groupBy(*BOOK).agg(F.min("_s").alias("_e"))
+    head = (extent.join(first, BOOK, "left")
+            .select(*BOOK, F.lit(None).cast(spans.schema["_s"].dataType).alias("_s"), "_e", "_lo", "_hi"))
+    intervals = spans.join(extent, BOOK, "inner").unionByName(head)
+    lo = F.coalesce(F.col("_s.recv_ts"), F.col("_lo"))
+    hi = F.coalesce(F.col("_e.recv_ts"), F.col("_hi"))
+    pieces = (intervals.where(lo <= hi)
+              .select(*BOOK, "_s", "_e", F.explode(F.sequence(_hour_bucket(lo), _hour_bucket(hi))).alias("_bucket")))
+    located = levels.withColumn("_bucket", _hour_bucket(F.col("recv_ts")))
+    o = _item_order()
+    hit = (F.col("_s").isNull() | (o >= F.col("_s"))) & (F.col("_e").isNull() | (o < F.col("_e")))
+    return (located.join(maybe_broadcast(pieces), BOOK + ["_bucket"], "inner").where(hit)
+            .withColumnRenamed("_e", "_epoch_end").drop("_s", "_bucket"))
+
+
+def book_state_hourly(levels: DataFrame, items: DataFrame) -> DataFrame:
+    """Top of each maintained L2 book at the end of every UTC hour in which the book received an item.
+
+    Every write of a price level with qty > 0 is live from its item until
+    the next write of the same (side, price) or the next snapshot, whichever
+    comes first.  Live intervals are spread over the hours whose end they
+    span and joined with the hours that had activity; then each hour is an
+    ordinary aggregate.  ``items`` gives the active hours (items without
+    levels count too).
+    """
+    with_end = _with_epoch_end(levels)
+    order = F.struct("recv_ts", "feed_symbol", "seq", "item", "pos")
+    w = Window.partitionBy(*BOOK, "side", "price").orderBy(order)
+    nxt = F.lead(F.struct("recv_ts", "feed_symbol", "seq", "item")).over(w)
+    live = (with_end.withColumn("_next", nxt)
+            .withColumn("_stop", F.when(F.col("_epoch_end").isNull(), F.col("_next"))
+                        .when(F.col("_next").isNull(), F.col("_epoch_end"))
+                        .otherwise(F.least("_next", "_epoch_end")))
+            .where(F.col("qty") > 0))
+    active = (items.select(*BOOK, F.date_trunc("hour", "recv_ts").alias("hour")).dropDuplicates())
+    last_hour = active.groupBy(*BOOK).agg(F.max("hour").alias("_last_hour"))
+    # A write at t is live at the end of hour H when t < end(H) <= stop.
+    first_h = F.date_trunc("hour", "recv_ts")
+    stop_ts = F.col("_stop.recv_ts")
+    last_h = F.coalesce(F.date_trunc("hour", stop_ts - F.expr("INTERVAL 1 HOUR")), F.col("_last_hour"))
+    spread = (live.join(maybe_broadcast(last_hour), BOOK, "inner")
+              .where(last_h >= first_h)
+              .select(*BOOK, "side", "price",
+                      F.explode(F.sequence(first_h, last_h, F.expr("INTERVAL 1 HOUR"))).alias("hour")))
+    tops = (spread.join(active, BOOK + ["hour"], "inner")
+            .groupBy(*BOOK, "hour")
+            .agg(F.max(F.when(F.col("side") == "bid", F.col("price"))).alias("best_bid"),
+                 F.min(F.when(F.col("side") == "ask", F.col("price"))).alias("best_ask"),
+                 F.count_if(F.col("side") == "bid").alias("bid_levels"),
+                 F.count_if(F.col("side") == "ask").alias("ask_levels")))
+    return (active.join(tops, BOOK + ["hour"], "left")
+            .select(*BOOK, "hour", "best_bid", "best_ask",
+                    F.coalesce("bid_levels", F.lit(0)).cast("bigint").alias("bid_levels"),
+                    F.coalesce("ask_levels", F.lit(0)).cast("bigint").alias("ask_levels")))

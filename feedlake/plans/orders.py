@@ -37,3 +37,11 @@ def distinct_orders_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_orders_approx(spark: SparkSession, folder: str) -> DataFrame:
     return bs.distinct_orders_approx(order_entries_all(Capture(spark, folder)))
+
+
+def book_state_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Top of each maintained L2 book at the end of every hour in which it received an item."""
+    cap = Capture(spark, folder)
+    classified = decode.classify_book(all_text_frames(cap, "book"), snapshot=True)
+    items = decode.book_items(classified).select("provider", "symbol", "recv_ts")
+    return bs.book_state_hourly(decode.book_rows(classified), items)

@@ -135,3 +135,40 @@ def test_distinct_orders_approx_within_bounds(spark, sf001):
         est, e2 = approx[k]
         assert e2 == entries
         assert est == n if n < 100 else abs(est - n) <= 0.05 * n
+
+
+def _replay_hourly(path):
+    rows = duckdb.connect().execute(
+        f"SELECT DISTINCT provider, symbol, seq, recv_ts, raw FROM '{path}' WHERE frame_kind='text' AND feed_type='book'"
+    ).fetchall()
+    items = []
+    for p, s, q, ts, raw in rows:
+        status, m = brute.classify(raw, *brute.RULES["book"], snapshot=True)
+        if status == "ok":
+            items += [((ts, s, q, i), p, it, m.get("type")) for i, it in enumerate(m["data"])]
+    books = collections.defaultdict(dict)
+    tops = {}
+    for (ts, _, _, _), p, it, typ in sorted(items, key=lambda x: x[0]):
+        key = (p, it["symbol"])
+        book = books[key]
+        if typ == "snapshot":
+            book.clear()
+        for side, name in (("bid", "bids"), ("ask", "asks")):
+            for lv in it[name]:
+                if lv["qty"] == 0:
+                    book.pop((side, float(lv["price"])), None)
+                else:
+                    book[(side, float(lv["price"]))] = lv["qty"]
+        hour = ts.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        bids = [pr for (sd, pr) in book if sd == "bid"]
+        asks = [pr for (sd, pr) in book if sd == "ask"]
+        tops[key + (hour,)] = (max(bids) if bids else None, min(asks) if asks else None, len(bids), len(asks))
+    return {k: v for k, v in tops.items()}
+
+
+def test_book_state_hourly_matches_replay(spark, data_root):
+    for folder in ("odd", "sf0.01"):
+        path = os.path.join(data_root, folder)
+        got = {(r.provider, r.symbol, r.hour): (r.best_bid, r.best_ask, r.bid_levels, r.ask_levels)
+               for r in orders.book_state_hourly(spark, path).collect()}
+        assert got == _replay_hourly(os.path.join(path, "feed_frames.parquet"))
