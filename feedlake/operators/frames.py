@@ -25,10 +25,15 @@ def text_frames(frames: DataFrame) -> DataFrame:
 def distinct_frames(frames: DataFrame) -> DataFrame:
     """One row per frame ``(provider, symbol, feed_type, seq)``; redelivered copies collapse.
 
-    The shuffle hashes on the full frame id including ``seq``, so a hot
-    symbol spreads over all partitions.
+    Rows sharing a frame id are exact copies, so a whole-row ``distinct``
+    gives the same rows as deduplicating on the id, and it plans as a hash
+    aggregate that drops copies map-side before the shuffle.  (Keeping one
+    row per id with ``dropDuplicates`` needs string aggregation buffers,
+    which Spark runs as a sort of every payload on both sides of the
+    exchange.)  The shuffle hashes on all columns including ``seq``, so a
+    hot symbol spreads over all partitions.
     """
-    return frames.dropDuplicates(schemas.FRAME_ID)
+    return frames.distinct()
 
 
 def distinct_text_frames(frames: DataFrame) -> DataFrame:
