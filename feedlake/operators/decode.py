@@ -68,17 +68,21 @@ def _classify(frames: DataFrame, item_schema: T.StructType, channel: str, snapsh
     return frames.withColumn(_STATUS, status)
 
 
+# Outputs are selected with a generator over ``when(status ...)`` rather than a Filter: a Filter
+# on the status would be pushed below the projection that parses the payload, and the optimizer
+# would then copy the parse into the filter once per reference to the parsed message.
+
 def _rejects(classified: DataFrame) -> DataFrame:
-    return (classified.where(F.col(_STATUS).isin(*REJECT_REASONS))
-            .select(*schemas.FRAME_COLUMNS, F.col(_STATUS).alias("reason")))
+    reason = F.when(F.col(_STATUS).isin(*REJECT_REASONS), F.array(F.col(_STATUS)))
+    return classified.select(*schemas.FRAME_COLUMNS, F.explode(reason).alias("reason"))
 
 
 def _items(classified: DataFrame) -> DataFrame:
     """One row per item of accepted frames, with the frame id and message fields."""
-    return (classified.where(F.col(_STATUS) == "ok")
-            .select("provider", F.col("symbol").alias("feed_symbol"), "seq", "recv_ts",
-                    F.col(f"{_MSG}.type").alias("msg_type"),
-                    F.posexplode(F.col(f"{_MSG}.data")).alias("item", "it")))
+    data = F.when(F.col(_STATUS) == "ok", F.col(f"{_MSG}.data"))
+    return classified.select("provider", F.col("symbol").alias("feed_symbol"), "seq", "recv_ts",
+                             F.col(f"{_MSG}.type").alias("msg_type"),
+                             F.posexplode(data).alias("item", "it"))
 
 
 # ---------------------------------------------------------------- ticker (L1)
@@ -227,10 +231,12 @@ def classify_trades(frames: DataFrame) -> DataFrame:
 
 
 def trade_rows(classified: DataFrame) -> DataFrame:
-    return (classified.where(F.col(_STATUS) == "ok")
-            .select("provider", "symbol", "seq", "recv_ts", F.col("recv_ts").alias("event_ts"),
-                    F.col("_price_text").try_cast(schemas.PRICE).alias("price"),
-                    F.col("_qty_text").try_cast(schemas.PRICE).alias("qty")))
+    typed = F.struct(F.col("_price_text").try_cast(schemas.PRICE).alias("price"),
+                     F.col("_qty_text").try_cast(schemas.PRICE).alias("qty"))
+    accepted = F.when(F.col(_STATUS) == "ok", F.array(typed))
+    return (classified.select("provider", "symbol", "seq", "recv_ts", F.col("recv_ts").alias("event_ts"),
+                              F.explode(accepted).alias("_t"))
+            .select("provider", "symbol", "seq", "recv_ts", "event_ts", "_t.price", "_t.qty"))
 
 
 def trade_normalize(frames: DataFrame) -> tuple[DataFrame, DataFrame]:

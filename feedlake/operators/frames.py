@@ -53,8 +53,13 @@ def feed_select(frames: DataFrame, channel: str, symbols: Sequence[str],
         raise ValueError(f"unknown channel {channel!r}")
     selected = text_frames(frames).where(F.col("symbol").isin(list(symbols)))
     head = F.from_json(F.col("raw"), _CHANNEL_ONLY, schemas.STRICT_JSON)
-    keep = head.isNotNull() & head["_corrupt"].isNull() & (head["channel"] == channel)
-    if not snapshot:
-        keep = keep & ~F.coalesce(head["type"] == "snapshot", F.lit(False))
+
+    def wanted(h):
+        ok = h.isNotNull() & h["_corrupt"].isNull() & (h["channel"] == channel)
+        if not snapshot:
+            ok = ok & ~F.coalesce(h["type"] == "snapshot", F.lit(False))
+        return ok
+    # Binding the parse to a lambda variable parses each payload once, however often it is referenced.
+    keep = F.exists(F.array(head), wanted)
     return (distinct_frames(selected.where(keep))
             .select("provider", "symbol", "feed_type", "seq", "recv_ts", "raw"))

@@ -9,6 +9,7 @@ from feedlake.operators import decode
 from feedlake.operators import latency as lat
 from feedlake.plans.capture import all_text_frames
 from feedlake.plans.inputs import Capture
+from feedlake.session import materialize
 
 _ITEM_COLS = ["provider", "symbol", "feed_type", "seq", "item", "recv_ts", "event_ts"]
 
@@ -40,4 +41,9 @@ def late_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symbol_day_latency_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    return lat.latency_outliers(data_items(Capture(spark, folder)))
+    """Items far above their key's median delay, per key and day.
+
+    The decoded items are read four times (quantile bracket, counts below
+    it, candidates, outliers), so they are materialised once.
+    """
+    return lat.latency_outliers(materialize(data_items(Capture(spark, folder))))

@@ -8,6 +8,7 @@ from feedlake.operators import book_state as bs
 from feedlake.operators import decode
 from feedlake.plans.capture import all_text_frames
 from feedlake.plans.inputs import Capture
+from feedlake.session import materialize
 
 
 def order_entries_all(cap: Capture) -> DataFrame:
@@ -43,5 +44,7 @@ def book_state_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Top of each maintained L2 book at the end of every hour in which it received an item."""
     cap = Capture(spark, folder)
     classified = decode.classify_book(all_text_frames(cap, "book"), snapshot=True)
-    items = decode.book_items(classified).select("provider", "symbol", "recv_ts")
-    return bs.book_state_hourly(decode.book_rows(classified), items)
+    items = decode.book_items(classified)
+    # Levels are read by several passes (snapshot intervals, extents, live spans), so decode them once.
+    levels = materialize(decode.book_rows(classified))
+    return bs.book_state_hourly(levels, items.select("provider", "symbol", "recv_ts"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlake import schemas
 from feedlake.operators import candles as cdl
 from feedlake.operators import decode
-from feedlake.operators.archive import ARCHIVE_PARTITIONS
+from feedlake.operators.archive import ARCHIVE_PARTITIONS, spread_partitions
 from feedlake.operators.routing import maybe_broadcast, usable_subscriptions
 from feedlake.plans.inputs import Capture
 from feedlake.session import work_dir
@@ -84,7 +84,8 @@ def raw_archive_stream(spark: SparkSession, folder: str, max_rows: int = 100_000
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "raw_archive_stream")
     frames = _routed(cap, _frames(cap), "raw").withColumn("day", F.to_date("recv_ts"))
-    out = frames.select("provider", "symbol", "feed_type", "seq", "recv_ts", "day", "raw")
+    out = spread_partitions(frames.select("provider", "symbol", "feed_type", "seq", "recv_ts", "day", "raw"),
+                            ARCHIVE_PARTITIONS, 1)
     writer = (out.writeStream.format("parquet").outputMode("append").option("maxRecordsPerFile", max_rows)
               .partitionBy(*ARCHIVE_PARTITIONS))
     run_available_now(writer, f"{run}/checkpoint", f"{run}/archive")

@@ -45,3 +45,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
         root = tempfile.mkdtemp(prefix="feedlake-")
         spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/feedlake/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    For intermediates that a job reads several times (decoded items feeding
+    a quantile bracket, counts and candidates).  A written table is computed
+    once, survives executor loss and cuts the lineage; ``checkpoint()`` on a
+    DataFrame would compute its input twice.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
