@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.operators.routing import maybe_broadcast
 
 SCHEDULES = {"daily": "day", "weekly": "week", "monthly": "month"}
 PERIOD_STEP = {"daily": "INTERVAL 1 DAY", "weekly": "INTERVAL 7 DAYS", "monthly": "INTERVAL 1 MONTH"}
@@ -96,7 +95,7 @@ def ordinal_by(df: DataFrame, order: list[str], bucket) -> DataFrame:
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
     w = Window.partitionBy("_bucket").orderBy(*order)
-    return (b.join(maybe_broadcast(offsets), "_bucket", "inner")
+    return (b.join(offsets, "_bucket", "inner")
             .withColumn("ordinal", (F.col("_offset") + F.row_number().over(w) - 1).cast("bigint"))
             .drop("_bucket", "_offset"))
 

@@ -5,7 +5,8 @@ end state has a declarative form instead: a snapshot clears its book, so
 only messages at or after a book's last snapshot matter, and within those
 the last write to each price level (or order id) wins.  Both steps are
 aggregates (``max_by`` over an ordering struct), which combine partially
-before their shuffle; the per-book snapshot table is small and broadcast.
+before their shuffle; the per-book snapshot table is small, and adaptive
+execution broadcasts it once its measured size allows.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.operators.routing import maybe_broadcast
 
 BOOK = ["provider", "symbol"]
 
@@ -26,7 +26,7 @@ def _after_last_snapshot(rows: DataFrame) -> DataFrame:
     """Rows of items at or after the last snapshot item of their book (all rows if it has none)."""
     last = (rows.where(F.col("msg_type") == "snapshot")
             .groupBy(*BOOK).agg(F.max(_item_order()).alias("_snap")))
-    joined = rows.join(maybe_broadcast(last), BOOK, "left")
+    joined = rows.join(last, BOOK, "left")
     return joined.where(F.col("_snap").isNull() | (_item_order() >= F.col("_snap"))).drop("_snap")
 
 
@@ -125,7 +125,7 @@ def _with_epoch_end(levels: DataFrame) -> DataFrame:
     located = levels.withColumn("_bucket", _hour_bucket(F.col("recv_ts")))
     o = _item_order()
     hit = (F.col("_s").isNull() | (o >= F.col("_s"))) & (F.col("_e").isNull() | (o < F.col("_e")))
-    return (located.join(maybe_broadcast(pieces), BOOK + ["_bucket"], "inner").where(hit)
+    return (located.join(pieces, BOOK + ["_bucket"], "inner").where(hit)
             .withColumnRenamed("_e", "_epoch_end").drop("_s", "_bucket"))
 
 
@@ -154,7 +154,7 @@ def book_state_hourly(levels: DataFrame, items: DataFrame) -> DataFrame:
     first_h = F.date_trunc("hour", "recv_ts")
     stop_ts = F.col("_stop.recv_ts")
     last_h = F.coalesce(F.date_trunc("hour", stop_ts - F.expr("INTERVAL 1 HOUR")), F.col("_last_hour"))
-    spread = (live.join(maybe_broadcast(last_hour), BOOK, "inner")
+    spread = (live.join(last_hour, BOOK, "inner")
               .where(last_h >= first_h)
               .select(*BOOK, "side", "price",
                       F.explode(F.sequence(first_h, last_h, F.expr("INTERVAL 1 HOUR"))).alias("hour")))

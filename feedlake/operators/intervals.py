@@ -2,8 +2,8 @@
 
 Intervals are cut into fixed time buckets, so the match is an equi-join on
 ``(key, bucket)`` followed by a range filter.  A hot key's points spread
-over all of its buckets instead of landing in one task, and the interval
-side, usually small, is broadcast after a size check.
+over all of its buckets instead of landing in one task; the interval side,
+usually small, becomes a broadcast when adaptive execution measures it small.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.routing import maybe_broadcast
 
 HOUR_MICROS = 3_600_000_000
 
@@ -40,5 +39,5 @@ def points_in_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[
               .select(*keys, "_bucket", "_s", "_e"))
     located = points.withColumn("_bucket", _bucket(F.col(ts), width_micros))
     hit = (F.col(ts) >= F.col("_s")) & (F.col("_e").isNull() | (F.col(ts) < F.col("_e")))
-    joined = located.join(maybe_broadcast(pieces), keys + ["_bucket"], "inner").where(hit)
+    joined = located.join(pieces, keys + ["_bucket"], "inner").where(hit)
     return joined.drop("_bucket", "_s", "_e")

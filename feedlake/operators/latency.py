@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.quantiles import exact_quantile
-from feedlake.operators.routing import maybe_broadcast
 
 KEY = ["provider", "symbol", "feed_type"]
 
@@ -36,7 +35,7 @@ def late_items(items: DataFrame, late_ms: float = 60_000.0) -> DataFrame:
 def latency_outliers(items: DataFrame, factor: float = 10.0) -> DataFrame:
     """Per key and UTC day, items delayed more than ``factor`` times the key's lower median delay."""
     med = exact_quantile(items, KEY, "lag_ms", 0.5, "median_ms").drop("n")
-    flagged = (items.join(maybe_broadcast(med), KEY, "inner")
+    flagged = (items.join(med, KEY, "inner")
                .where(F.col("lag_ms") > F.lit(factor) * F.greatest(F.col("median_ms"), F.lit(1.0))))
     return (flagged.groupBy(*KEY, F.to_date("recv_ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("outliers"), F.max("lag_ms").alias("max_ms"),

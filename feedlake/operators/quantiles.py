@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.operators.routing import maybe_broadcast
 
 ACCURACY = 100_000
 
@@ -34,11 +33,11 @@ def exact_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float,
                    F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_b"))
               .select(*keys, "n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
                       F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(q))).cast("bigint").alias("_k")))
-    placed = vals.join(maybe_broadcast(bounds), keys, "inner")
+    placed = vals.join(bounds, keys, "inner")
     below = (placed.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below")))
     cands = placed.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
     w = Window.partitionBy(*keys).orderBy("_v")
-    ranked = (cands.join(maybe_broadcast(below), keys, "inner")
+    ranked = (cands.join(below, keys, "inner")
               .withColumn("_r", F.row_number().over(w) + F.col("_below"))
               .where(F.col("_r") == F.col("_k")))
     return ranked.select(*keys, "n", F.col("_v").alias(out))

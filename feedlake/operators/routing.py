@@ -4,6 +4,12 @@ Subscriptions and capabilities are configuration, a few hundred rows, so
 they are broadcast into the frame side after a size check; beyond the
 limit the same join runs as an ordinary shuffle join.  All joins here are
 also valid stream-static joins.
+
+Small tables derived from the data (per-key statistics, bucket offsets,
+interval pieces) are joined without a hint: counting them up front would
+compute their whole input twice, while adaptive execution sees their real
+size after the shuffle that builds them and switches to a broadcast join
+only when that size is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations

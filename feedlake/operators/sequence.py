@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.operators.metrics import batch_threshold
-from feedlake.operators.routing import maybe_broadcast
 
 KEY = schemas.FEED_KEY
 TARGET_ROWS = 1_000_000
@@ -30,7 +29,7 @@ def seq_buckets(ids: DataFrame, target_rows: int = TARGET_ROWS) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi")))
     buckets = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(target_rows)))
     stats = stats.withColumn("_width", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / buckets)).cast("bigint"))
-    return (ids.join(maybe_broadcast(stats), KEY, "inner")
+    return (ids.join(stats, KEY, "inner")
             .withColumn("_bucket", ((F.col("seq") - F.col("_lo")) / F.col("_width")).cast("bigint"))
             .drop("_lo", "_hi", "_width"))
 
@@ -42,7 +41,7 @@ def rank_by_seq(ids: DataFrame, target_rows: int = TARGET_ROWS) -> DataFrame:
     before = Window.partitionBy(*KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
     within = Window.partitionBy(*KEY, "_bucket").orderBy("seq")
-    return (b.join(maybe_broadcast(offsets), KEY + ["_bucket"], "inner")
+    return (b.join(offsets, KEY + ["_bucket"], "inner")
             .withColumn("rank", F.col("_offset") + F.row_number().over(within) - 1)
             .drop("_offset", "_bucket"))
 
