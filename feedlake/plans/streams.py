@@ -26,12 +26,12 @@ from feedlake.streaming.runner import run_available_now
 MAX_FILES_PER_TRIGGER = 1
 
 
-def _frames(cap: Capture) -> DataFrame:
+def frame_stream(cap: Capture) -> DataFrame:
     return frame_scan(cap.spark, table_path(cap.folder, "feed_frames"), streaming=True,
                       max_files_per_trigger=MAX_FILES_PER_TRIGGER)
 
 
-def _routed(cap: Capture, frames: DataFrame, mode: str, feed_type: str | None = None) -> DataFrame:
+def routed_stream(cap: Capture, frames: DataFrame, mode: str, feed_type: str | None = None) -> DataFrame:
     subs = usable_subscriptions(cap.subscriptions, cap.capabilities).where(F.col("mode") == mode)
     if feed_type is not None:
         subs = subs.where(F.col("feed_type") == feed_type)
@@ -51,7 +51,7 @@ def messages_total_stream(spark: SparkSession, folder: str, run_dir: str | None
     """Per-key count of distinct text frames, kept current micro-batch by micro-batch."""
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "messages_total_stream")
-    out = _update_log(so.messages_total_stream(_frames(cap)), run)
+    out = _update_log(so.messages_total_stream(frame_stream(cap)), run)
     return collapse_updates(spark, out, schemas.FEED_KEY, ["messages"])
 
 
@@ -72,7 +72,7 @@ def count_batches_stream(spark: SparkSession, folder: str, capacity: int = 100,
     """Finished count-based segments, appended as each key gathers ``T`` frames."""
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "count_batches_stream")
-    segments = so.count_batches_stream(_frames(cap), capacity, trigger)
+    segments = so.count_batches_stream(frame_stream(cap), capacity, trigger)
     run_available_now(segments.writeStream.format("parquet").outputMode("append"), f"{run}/checkpoint",
                       f"{run}/segments")
     return spark.read.parquet(f"{run}/segments")
@@ -83,7 +83,7 @@ def raw_archive_stream(spark: SparkSession, folder: str, max_rows: int = 100_000
     """Text frames of raw subscriptions archived unchanged, partitioned by provider, feed, symbol and day."""
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "raw_archive_stream")
-    frames = _routed(cap, _frames(cap), "raw").withColumn("day", F.to_date("recv_ts"))
+    frames = routed_stream(cap, frame_stream(cap), "raw").withColumn("day", F.to_date("recv_ts"))
     out = spread_partitions(frames.select("provider", "symbol", "feed_type", "seq", "recv_ts", "day", "raw"),
                             ARCHIVE_PARTITIONS, 1)
     writer = (out.writeStream.format("parquet").outputMode("append").option("maxRecordsPerFile", max_rows)
@@ -98,7 +98,7 @@ def frames_upsert(spark: SparkSession, folder: str, run_dir: str | None = None)
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "frames_upsert")
     master = f"{run}/master"
-    writer = _frames(cap).writeStream.foreachBatch(lambda b, i: merge_frames(spark, b, master))
+    writer = frame_stream(cap).writeStream.foreachBatch(lambda b, i: merge_frames(spark, b, master))
     run_available_now(writer, f"{run}/checkpoint")
     return read_master_frames(spark, master)
 
@@ -107,7 +107,7 @@ def ticker_latest_upsert(spark: SparkSession, folder: str, run_dir: str | None =
     """Latest ticker values per (provider, item symbol) from normalized ticker frames as they stream in."""
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "ticker_latest_upsert")
-    tickers = decode.ticker_rows(decode.classify_ticker(_routed(cap, _frames(cap), "normalized", "ticks")))
+    tickers = decode.ticker_rows(decode.classify_ticker(routed_stream(cap, frame_stream(cap), "normalized", "ticks")))
     out = _update_log(so.latest_ticker_stream(tickers), run)
     return collapse_updates(spark, out, ["provider", "symbol"],
                             ["event_ts", "bid", "ask", "last", "volume", "vwap", "updates"])
@@ -118,7 +118,7 @@ def candle_stream(spark: SparkSession, folder: str, interval: str = "1 hour", wa
     """Candles from the normalized trade stream, each window emitted once the watermark passes its end."""
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "candle_stream")
-    trades = decode.trade_rows(decode.classify_trades(_routed(cap, _frames(cap), "normalized", "trades")))
+    trades = decode.trade_rows(decode.classify_trades(routed_stream(cap, frame_stream(cap), "normalized", "trades")))
     candles = cdl.candle_build(trades, interval, watermark)
     run_available_now(candles.writeStream.format("parquet").outputMode("append"), f"{run}/checkpoint",
                       f"{run}/candles")

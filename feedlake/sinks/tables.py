@@ -61,3 +61,20 @@ def collapse_updates(spark: SparkSession, path: str, key: Sequence[str], values:
     log = spark.read.parquet(path)
     latest = F.max_by(F.struct(*values), "batch_id")
     return log.groupBy(*key).agg(latest.alias("_v")).select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def replace_days(df: DataFrame, path: str, day_column: str = "day", max_rows: int = 1_000_000) -> None:
+    """Write ``df`` partitioned by ``day_column``, replacing exactly the days it holds.
+
+    Dynamic partition overwrite makes a rerun over a day replace that day's
+    rows instead of adding to them, and leaves every other day untouched.
+    """
+    (df.repartition(day_column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", max_rows).partitionBy(day_column).parquet(path))
+
+
+def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Expose a written table to SQL under ``name`` for this session and return it."""
+    df = spark.read.parquet(path)
+    df.createOrReplaceTempView(name)
+    return df
