@@ -74,3 +74,15 @@ def frame_rejects(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names), used by the tests.
+
+FEED_ROUTER_SQL = """
+WITH usable AS (
+  SELECT DISTINCT s.provider, s.symbol, s.feed_type, s.mode FROM subscriptions s JOIN capabilities c USING (provider)
+  WHERE list_contains(c.feed_types, s.feed_type)),
+text AS (SELECT DISTINCT provider, symbol, feed_type, seq, recv_ts FROM feed_frames WHERE frame_kind = 'text')
+SELECT t.provider, t.symbol, t.feed_type, t.seq, t.recv_ts, coalesce(u.mode, 'unrouted') AS route
+FROM text t LEFT JOIN usable u USING (provider, symbol, feed_type)
+"""

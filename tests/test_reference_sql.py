@@ -2,10 +2,11 @@ import os
 
 import pytest
 
-from feedlake.plans import archive, health, metrics, trades
+from feedlake.plans import archive, capture, health, metrics, trades
 from tests.reference import assert_same
 
 JOBS = [
+    (capture, "feed_router"),
     (metrics, "messages_total"), (metrics, "buffer_swaps_total"), (metrics, "count_batches"),
     (metrics, "frame_kind_counts"), (metrics, "message_rate_minutely"), (metrics, "top_symbols_by_messages"),
     (metrics, "hourly_message_profile"), (metrics, "frames_by_feed_daily"), (metrics, "duplicate_frames"),
@@ -20,7 +21,6 @@ JOBS = [
     (archive, "archive_bytes_daily"), (archive, "archive_rollover"), (archive, "archive_replay"),
     (archive, "book_raw_capture"),
 ]
-_PLAN_MODULES = {"metrics": metrics, "health": health, "trades": trades, "archive": archive}
 
 
 def _sql(module, name):
@@ -32,7 +32,6 @@ def _sql(module, name):
 def test_job_matches_reference_sql(spark, data_root, folder, module, name):
     path = os.path.join(data_root, folder)
     if name == "trade_normalized_capture":
-        from feedlake.plans import capture
         df = capture.trade_normalized_capture(spark, path)
     else:
         df = getattr(module, name)(spark, path)
