@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedlake.operators import decode
 from feedlake.operators.frames import distinct_text_frames, feed_select as _feed_select
-from feedlake.operators.routing import routed_frames, subscription_route
+from feedlake.operators.dispatch import normalize_dispatch
+from feedlake.operators.routing import routed_frames, subscription_route, usable_subscriptions
 from feedlake.plans.inputs import Capture
 
 # Feed type (config spelling) to the wire channel name.
@@ -61,19 +62,26 @@ def trade_normalized_capture(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
-def frame_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every normalized-routed frame its feed's normalizer rejects, with one reason."""
+def normalized_routes(cap: Capture) -> list[tuple[str, str]]:
+    """``(provider, feed_type)`` pairs with a usable normalized subscription (a short config list)."""
+    subs = usable_subscriptions(cap.subscriptions, cap.capabilities).where(F.col("mode") == "normalized")
+    return sorted({(r.provider, r.feed_type) for r in subs.select("provider", "feed_type").distinct().collect()})
+
+
+def frame_rejects(spark: SparkSession, folder: str, normalizers=None) -> DataFrame:
+    """Every normalized-routed frame its feed's normalizer rejects, with one reason.
+
+    ``normalizers`` maps ``(provider, feed_type)`` (or ``(None, feed_type)``)
+    to a function ``frames -> (rows, rejects)`` that replaces the built-in rule.
+    """
     cap = Capture(spark, folder)
-    parts = [
-        decode.ticker_decode(normalized_frames(cap, "ticks"))[1],
-        decode.book_decode(normalized_frames(cap, "book"))[1],
-        decode.orders_decode(normalized_frames(cap, "orders"))[1],
-        decode.trade_normalize(normalized_frames(cap, "trades"))[1],
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    routes = normalized_routes(cap)
+    frames = routed_frames(cap.frames, cap.subscriptions, cap.capabilities, "normalized")
+    _, rejects = normalize_dispatch(frames, routes, normalizers)
+    if rejects is None:
+        return spark.createDataFrame([], "provider string, symbol string, feed_type string, seq bigint, "
+                                         "recv_ts timestamp, frame_kind string, raw string, reason string")
+    return rejects
 
 
 # Reference SQL (DuckDB, tables registered as views under their own names), used by the tests.

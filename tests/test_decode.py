@@ -130,3 +130,23 @@ def test_classification_matches_python_decoder(spark, data_root, folder, feed_ty
         [feed_type]).fetchall()
     expected = {(p, s, q): brute.classify(raw, *brute.RULES[feed_type])[0] for p, s, q, raw in rows}
     assert got == expected
+
+
+def test_user_normalizer_replaces_a_feed_rule(spark, odd):
+    from feedlake.plans import capture
+
+    def refuse_all(frames):
+        return frames.limit(0), frames.select(*schemas.FRAME_COLUMNS, F.lit("custom").alias("reason"))
+
+    built_in = capture.frame_rejects(spark, odd)
+    custom = capture.frame_rejects(spark, odd, normalizers={(None, "trades"): refuse_all})
+    trades = capture.normalized_frames(capture.Capture(spark, odd), "trades").count()
+    assert custom.where("reason = 'custom'").count() == trades > 0
+    assert custom.where("feed_type <> 'trades'").count() == built_in.where("feed_type <> 'trades'").count()
+
+
+def test_frame_scan_reads_json_lines(spark, scratch_dir):
+    from feedlake.sources import frame_scan
+    path = os.path.join(scratch_dir, "frames_json")
+    frames_df(spark, "book", [BOOK_OK, ""]).write.json(path)
+    assert frame_scan(spark, path, fmt="json").count() == 2
