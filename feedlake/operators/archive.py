@@ -40,10 +40,15 @@ def payload_bytes():
     return F.coalesce(F.octet_length("raw"), F.lit(0)).cast("bigint")
 
 
+def _bytes(df: DataFrame):
+    """Payload size: a precomputed ``_bytes`` column when present (payload already dropped), else from ``raw``."""
+    return F.col("_bytes") if "_bytes" in df.columns else payload_bytes()
+
+
 def archive_bytes_daily(text: DataFrame) -> DataFrame:
     return (text.groupBy(*schemas.FEED_KEY, F.to_date("recv_ts").alias("day"))
-            .agg(F.count(F.lit(1)).alias("frames"), F.sum(payload_bytes()).cast("bigint").alias("raw_bytes"),
-                 F.max(payload_bytes()).cast("bigint").alias("max_frame_bytes")))
+            .agg(F.count(F.lit(1)).alias("frames"), F.sum(_bytes(text)).cast("bigint").alias("raw_bytes"),
+                 F.max(_bytes(text)).cast("bigint").alias("max_frame_bytes")))
 
 
 def with_period(text: DataFrame, schedule: str) -> DataFrame:
@@ -64,7 +69,7 @@ def rollover_manifest(closed: DataFrame) -> DataFrame:
     return (closed.groupBy("period_start", "period_end", *schemas.FEED_KEY)
             .agg(F.count(F.lit(1)).alias("frames"), F.min("recv_ts").alias("first_recv_ts"),
                  F.max("recv_ts").alias("last_recv_ts"), F.min("seq").alias("min_seq"),
-                 F.max("seq").alias("max_seq"), F.sum(payload_bytes()).cast("bigint").alias("raw_bytes")))
+                 F.max("seq").alias("max_seq"), F.sum(_bytes(closed)).cast("bigint").alias("raw_bytes")))
 
 
 def write_cold(closed: DataFrame, path: str, max_rows: int = 1_000_000) -> None:

@@ -40,6 +40,16 @@ def distinct_text_frames(frames: DataFrame) -> DataFrame:
     return distinct_frames(text_frames(frames))
 
 
+def distinct_text_ids(frames: DataFrame, *extra) -> DataFrame:
+    """Distinct text frames reduced to the frame id, ``recv_ts`` and ``extra`` columns or expressions.
+
+    The projection runs before the deduplication, so jobs that only count
+    frames never read or shuffle the payload.  ``extra`` expressions must
+    be functions of the frame (its copies give equal values).
+    """
+    return distinct_frames(text_frames(frames).select(*schemas.FRAME_ID, "recv_ts", *extra))
+
+
 def feed_select(frames: DataFrame, channel: str, symbols: Sequence[str],
                 snapshot: bool = False) -> DataFrame:
     """Frames of one WebSocket channel for a list of symbols, as a feed subscription receives them.

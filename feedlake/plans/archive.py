@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from feedlake import schemas
 from feedlake.operators import archive as arc
 from feedlake.operators import sequence
-from feedlake.operators.frames import distinct_text_frames
+from feedlake.operators.frames import distinct_text_frames, distinct_text_ids
 from feedlake.operators.metrics import batch_threshold
 from feedlake.operators.routing import routed_frames
 from feedlake.plans.inputs import Capture
 
 
 def archive_bytes_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return arc.archive_bytes_daily(distinct_text_frames(Capture(spark, folder).frames))
+    sized = distinct_text_ids(Capture(spark, folder).frames, arc.payload_bytes().alias("_bytes"))
+    return arc.archive_bytes_daily(sized)
 
 
 def archive_rollover(spark: SparkSession, folder: str, schedule: str = "weekly",
                      as_of: str = "2025-03-31 00:00:00") -> DataFrame:
     """Manifest of the closed periods: frames, time and seq range and payload bytes per period and key."""
-    closed = arc.closed_periods(distinct_text_frames(Capture(spark, folder).frames), schedule, as_of)
+    sized = distinct_text_ids(Capture(spark, folder).frames, arc.payload_bytes().alias("_bytes"))
+    closed = arc.closed_periods(sized, schedule, as_of)
     return arc.rollover_manifest(closed)
 
 

@@ -34,7 +34,8 @@ def feed_select(spark: SparkSession, folder: str, channel: str = "book",
 def feed_router(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct text frame with the mode of each usable subscription, or ``unrouted``."""
     cap = Capture(spark, folder)
-    return (subscription_route(cap.frames, cap.subscriptions, cap.capabilities)
+    frames = cap.frames.select("provider", "symbol", "feed_type", "seq", "recv_ts", "frame_kind")
+    return (subscription_route(frames, cap.subscriptions, cap.capabilities)
             .select("provider", "symbol", "feed_type", "seq", "recv_ts", "route"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlake import schemas
 from feedlake.functions.unicode import reason_key
 from feedlake.operators import lifecycle as lc
-from feedlake.operators.frames import distinct_text_frames
+from feedlake.operators.frames import distinct_text_ids
 from feedlake.operators.intervals import points_in_intervals
 from feedlake.operators.metrics import buffer_swaps_total, messages_total
 from feedlake.plans.inputs import Capture
@@ -50,7 +50,7 @@ def feeds_running(spark: SparkSession, folder: str) -> DataFrame:
 def feed_health_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """One row per feed key: message and swap counters, reconnect attempts, up state, last arrival."""
     cap = Capture(spark, folder)
-    text = distinct_text_frames(cap.frames)
+    text = distinct_text_ids(cap.frames)
     counters = (buffer_swaps_total(text, 1000, 0.8)
                 .join(text.groupBy(*schemas.FEED_KEY).agg(F.max("recv_ts").alias("last_recv_ts")),
                       schemas.FEED_KEY, "inner"))
@@ -101,7 +101,7 @@ def frames_while_down(spark: SparkSession, folder: str) -> DataFrame:
     cap = Capture(spark, folder)
     sessions = lc.uptime_sessions(events_of(cap))
     keys = sessions.select(*schemas.FEED_KEY).dropDuplicates()
-    text = distinct_text_frames(cap.frames).select(*schemas.FRAME_ID, "recv_ts")
+    text = distinct_text_ids(cap.frames)
     horizon = F.lit(F.to_timestamp(F.lit("9999-12-31 00:00:00")))
     last = cap.frames.agg(F.max("recv_ts")).first()[0]
     if last is not None:

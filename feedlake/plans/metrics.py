@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlake.functions import extract_price as _price, extract_quantity as _qty
 from feedlake.operators import metrics as m
 from feedlake.operators import sequence
-from feedlake.operators.frames import distinct_frames, distinct_text_frames
+from pyspark.sql import functions as F
+
+from feedlake.operators.frames import distinct_frames, distinct_text_frames, distinct_text_ids
 from feedlake.plans.inputs import Capture
 
 
 def _text(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_text_frames(Capture(spark, folder).frames)
+    """Distinct text frames without their payload: all a counter needs."""
+    return distinct_text_ids(Capture(spark, folder).frames)
 
 
 def messages_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +31,16 @@ def count_batches(spark: SparkSession, folder: str, capacity: int = 100, trigger
 
 
 def frame_kind_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return m.frame_kind_counts(distinct_frames(Capture(spark, folder).frames))
+    """Frames per key and kind, with null and empty payload counts.
+
+    Only whether a payload is null or empty matters, so it is replaced by a
+    one-character stand-in before deduplication and never shuffled.
+    """
+    raw = F.col("raw")
+    stand_in = F.when(raw.isNull(), F.lit(None)).when(raw == "", F.lit("")).otherwise(F.lit("x"))
+    frames = Capture(spark, folder).frames.select("provider", "symbol", "feed_type", "seq", "frame_kind",
+                                                  stand_in.alias("raw"))
+    return m.frame_kind_counts(distinct_frames(frames))
 
 
 def message_rate_minutely(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +73,7 @@ def feed_silence_gaps(spark: SparkSession, folder: str, min_seconds: float = 300
 
 def subscription_coverage(spark: SparkSession, folder: str) -> DataFrame:
     cap = Capture(spark, folder)
-    return m.subscription_coverage(distinct_text_frames(cap.frames), cap.subscriptions, cap.capabilities)
+    return m.subscription_coverage(distinct_text_ids(cap.frames), cap.subscriptions, cap.capabilities)
 
 
 def unsupported_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,12 +83,14 @@ def unsupported_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_price(spark: SparkSession, folder: str) -> DataFrame:
     """Price text of every distinct text frame by the collector's substring rule."""
-    return _text(spark, folder).select("provider", "symbol", "feed_type", "seq", _price("raw").alias("price_text"))
+    frames = distinct_text_ids(Capture(spark, folder).frames, _price(F.col("raw")).alias("price_text"))
+    return frames.select("provider", "symbol", "feed_type", "seq", "price_text")
 
 
 def extract_quantity(spark: SparkSession, folder: str) -> DataFrame:
     """Quantity text of every distinct text frame by the collector's substring rule."""
-    return _text(spark, folder).select("provider", "symbol", "feed_type", "seq", _qty("raw").alias("qty_text"))
+    frames = distinct_text_ids(Capture(spark, folder).frames, _qty(F.col("raw")).alias("qty_text"))
+    return frames.select("provider", "symbol", "feed_type", "seq", "qty_text")
 
 
 # Reference SQL (DuckDB, tables registered as views under their own names), used by the tests.
