@@ -102,12 +102,13 @@ def frames_while_down(spark: SparkSession, folder: str) -> DataFrame:
     sessions = lc.uptime_sessions(events_of(cap))
     keys = sessions.select(*schemas.FEED_KEY).dropDuplicates()
     text = distinct_text_ids(cap.frames)
-    horizon = F.lit(F.to_timestamp(F.lit("9999-12-31 00:00:00")))
-    last = cap.frames.agg(F.max("recv_ts")).first()[0]
-    if last is not None:
-        horizon = F.lit(last)
-    down = points_in_intervals(text, lc.down_intervals(sessions), schemas.FEED_KEY, "recv_ts",
-                               "down_start", "down_end", horizon)
+    # An open down interval runs "forever"; capping it just past the key's last frame is exact and
+    # needs no extra pass over the frames.
+    last = text.groupBy(*schemas.FEED_KEY).agg(F.max("recv_ts").alias("_last"))
+    downs_capped = (lc.down_intervals(sessions).join(last, schemas.FEED_KEY, "inner")
+                    .withColumn("down_end", F.coalesce("down_end", F.col("_last") + F.expr("INTERVAL 1 MICROSECOND"))))
+    down = points_in_intervals(text, downs_capped, schemas.FEED_KEY, "recv_ts", "down_start", "down_end",
+                               F.col("_last"))
     totals = messages_total(text).withColumnRenamed("messages", "frames_total")
     downs = down.groupBy(*schemas.FEED_KEY).agg(F.count(F.lit(1)).alias("frames_down"))
     return (keys.join(totals, schemas.FEED_KEY, "left").join(downs, schemas.FEED_KEY, "left")

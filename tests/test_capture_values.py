@@ -149,3 +149,36 @@ def test_best_bid_ask_hourly_and_spread(spark, odd):
         assert r.quotes == len(v) and r.min_spread == pytest.approx(min(spreads))
         assert r.avg_spread == pytest.approx(sum(spreads) / len(v))
         assert (r.avg_rel_spread is None) if not rel else r.avg_rel_spread == pytest.approx(sum(rel) / len(rel))
+
+
+def test_quantile_jobs_are_exact_for_small_groups(spark, odd, sf001):
+    import math
+    from feedlake.plans import trades
+    for folder in (odd, sf001):
+        lags = collections.defaultdict(list)
+        for feed_type in ("ticks", "book", "orders"):
+            for p, s, q, ts, typ, i, it in _decoded(folder, feed_type, True, False):
+                lags[(p, s, feed_type)].append((ts - _ts(it["timestamp"])) / dt.timedelta(milliseconds=1))
+        got = {(r.provider, r.symbol, r.feed_type): r for r in latency.feed_latency_quantiles(spark, folder).collect()}
+        assert got.keys() == lags.keys()
+        for k, v in lags.items():
+            r, s = got[k], sorted(v)
+            pick = [s[max(1, math.ceil(q * len(s))) - 1] for q in (0.5, 0.95, 0.99)]
+            if len(s) < 100:
+                assert [r.p50_ms, r.p95_ms, r.p99_ms] == pytest.approx(pick)
+            else:
+                for q, val in zip((0.5, 0.95, 0.99), (r.p50_ms, r.p95_ms, r.p99_ms)):
+                    lo, hi = s.index(val) + 1, len(s) - s[::-1].index(val)
+                    target = max(1, math.ceil(q * len(s)))
+                    slack = max(1, 0.01 * len(s))
+                    assert lo - slack <= target <= hi + slack
+        sizes = collections.defaultdict(list)
+        for r in capture.trade_normalized_capture(spark, folder).collect():
+            sizes[(r.provider, r.symbol)].append(float(r.qty))
+        got = {(r.provider, r.symbol): r for r in trades.trade_size_quantiles(spark, folder).collect()}
+        assert got.keys() == sizes.keys()
+        for k, v in sizes.items():
+            s = sorted(v)
+            if len(s) < 100:
+                assert [got[k].q50, got[k].q90, got[k].q99] == [s[max(1, math.ceil(q * len(s))) - 1]
+                                                               for q in (0.5, 0.9, 0.99)]
