@@ -77,7 +77,7 @@ def _rejects(classified: DataFrame) -> DataFrame:
     return classified.select(*schemas.FRAME_COLUMNS, F.explode(reason).alias("reason"))
 
 
-def _items(classified: DataFrame) -> DataFrame:
+def accepted_items(classified: DataFrame) -> DataFrame:
     """One row per item of accepted frames, with the frame id and message fields."""
     data = F.when(F.col(_STATUS) == "ok", F.col(f"{_MSG}.data"))
     return classified.select("provider", F.col("symbol").alias("feed_symbol"), "seq", "recv_ts",
@@ -101,7 +101,7 @@ def classify_ticker(frames: DataFrame, snapshot: bool = False) -> DataFrame:
 def ticker_rows(classified: DataFrame) -> DataFrame:
     it = F.col("it")
     values = [it[n].alias(n) for n in schemas.TICKER_NUMBERS if n != "bid_qty"]
-    return (_items(classified)
+    return (accepted_items(classified)
             .select("provider", "feed_symbol", "seq", F.col("item").cast("int").alias("item"),
                     it["symbol"].alias("symbol"), "recv_ts", "msg_type",
                     iso_utc_timestamp(it["timestamp"]).alias("event_ts"),
@@ -143,7 +143,7 @@ def _sided(levels: Column, side: str, fields: dict[str, str]) -> Column:
 def book_items(classified: DataFrame) -> DataFrame:
     """One row per accepted book item, levels kept as ``bids`` and ``asks`` arrays."""
     it = F.col("it")
-    return (_items(classified)
+    return (accepted_items(classified)
             .select("provider", "feed_symbol", "seq", F.col("item").cast("int").alias("item"),
                     it["symbol"].alias("symbol"), "recv_ts", "msg_type",
                     iso_utc_timestamp(it["timestamp"]).alias("event_ts"),
@@ -191,7 +191,7 @@ def order_rows(classified: DataFrame, with_event: bool = False) -> DataFrame:
               "qty": "order_qty", "event": "event"}
     it = F.col("it")
     entries = F.concat(_sided(it["bids"], "bid", fields), _sided(it["asks"], "ask", fields))
-    out = (_items(classified)
+    out = (accepted_items(classified)
            .select("provider", "feed_symbol", "seq", F.col("item").cast("int").alias("item"),
                    it["symbol"].alias("symbol"), "recv_ts", "msg_type",
                    iso_utc_timestamp(it["timestamp"]).alias("event_ts"),

@@ -21,7 +21,7 @@ def data_items(cap: Capture) -> DataFrame:
                          "seq", "item", "recv_ts", "event_ts")
     ticks = decode.ticker_rows(decode.classify_ticker(all_text_frames(cap, "ticks"), snapshot=True))
     book = decode.book_items(decode.classify_book(all_text_frames(cap, "book"), snapshot=True))
-    orders = decode._items(decode.classify_orders(all_text_frames(cap, "orders"), snapshot=True)).select(
+    orders = decode.accepted_items(decode.classify_orders(all_text_frames(cap, "orders"), snapshot=True)).select(
         "provider", "feed_symbol", "seq", F.col("item").cast("int").alias("item"), "recv_ts",
         decode.iso_utc_timestamp(F.col("it.timestamp")).alias("event_ts"))
     out = items("ticks", ticks).unionByName(items("book", book)).unionByName(items("orders", orders))

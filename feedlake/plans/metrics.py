@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake.functions import extract_price as _price, extract_quantity as _qty
 from feedlake.operators import metrics as m
 from feedlake.operators import sequence
-from pyspark.sql import functions as F
-
-from feedlake.operators.frames import distinct_frames, distinct_text_frames, distinct_text_ids
+from feedlake.operators.frames import distinct_frames, distinct_text_ids
 from feedlake.plans.inputs import Capture
 
 

@@ -9,7 +9,7 @@ from feedlake.operators import metrics as m
 from feedlake.operators import sequence
 from feedlake.operators.frames import distinct_frames, distinct_text_frames
 from feedlake.operators.routing import routed_frames
-from feedlake.plans import health, streams
+from feedlake.plans import streams
 
 
 def rows(df, cols=None):
