@@ -3,7 +3,7 @@ import os
 import pytest
 
 from feedlake.plans import archive, capture, health, metrics, trades
-from tests.reference import assert_same
+from tests.sql_oracle import assert_same
 
 JOBS = [
     (capture, "feed_router"),

@@ -17,7 +17,7 @@ def body(messages, count=None):
     return b"".join(parts)
 
 
-def test_reference_layout_bytes():
+def test_segment_layout_bytes():
     expected = bytes.fromhex("0200000000000000" "0100000000000000" "61" "0300000000000000" "c3a921")
     assert body(["a", "é!"]) == expected and len(expected) == 28
     assert split_segment(expected)["messages"] == ["a", "é!"]
