@@ -113,7 +113,11 @@ def archive_replay(text: DataFrame, level: str, resolution: str, start: str, end
         raise ValueError(f"unknown resolution {resolution!r}")
     feeds = list(REPLAY_LEVELS[level])
     lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
-    picked = text.where(F.col("feed_type").isin(feeds) & (F.col("recv_ts") >= lo) & (F.col("recv_ts") < hi))
+    cond = F.col("feed_type").isin(feeds) & (F.col("recv_ts") >= lo) & (F.col("recv_ts") < hi)
+    if "day" in text.columns:
+        # Read from the partitioned archive: the day range prunes whole partitions before any file is opened.
+        cond = cond & (F.col("day") >= F.to_date(lo)) & (F.col("day") <= F.to_date(hi))
+    picked = text.where(cond)
     numbered = ordinal_by(picked, ["recv_ts", "provider", "symbol", "feed_type", "seq"],
                           F.date_trunc("minute", "recv_ts"))
     return (numbered.select("ordinal", F.date_trunc(RESOLUTIONS[resolution], "recv_ts").alias("ts"),
@@ -121,6 +125,11 @@ def archive_replay(text: DataFrame, level: str, resolution: str, start: str, end
             .orderBy("ordinal"))
 
 
+def read_raw_archive(spark, path: str) -> DataFrame:
+    """The archive written by :func:`write_raw_archive`, with its partition columns."""
+    return spark.read.parquet(path)
+
+
 def write_raw_archive(frames: DataFrame, path: str, max_rows: int = 100_000, mode: str = "overwrite",
                       tasks_per_partition: int = 4) -> None:
     """Payloads unchanged, partitioned by provider, feed type, symbol and day, at most ``max_rows`` per file.

@@ -54,3 +54,23 @@ def test_raw_archive_round_trip(spark, scratch_dir):
     files = [os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")]
     assert files and all(spark.read.parquet(f).count() <= 3 for f in files)
     assert any("BTC%2FUSD" in f for f in files)
+
+
+def test_replay_from_archive_prunes_partitions(spark, odd, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from feedlake.operators.archive import archive_replay, read_raw_archive
+    from feedlake.operators.frames import distinct_text_frames
+    from tests.test_plans import plan_of
+
+    text = distinct_text_frames(spark.read.parquet(os.path.join(odd, "feed_frames.parquet")))
+    path = os.path.join(scratch_dir, "archive")
+    write_raw_archive(text.select("provider", "symbol", "feed_type", "seq", "recv_ts", "raw"), path)
+    args = ("TickAndBook", "Millisecond", "2025-03-10 00:00:00", "2025-03-10 06:00:00")
+    from_archive = archive_replay(read_raw_archive(spark, path), *args)
+    direct = archive_replay(text, *args)
+    assert [tuple(r) for r in from_archive.collect()] == [tuple(r) for r in direct.collect()]
+    plan = plan_of(from_archive)
+    assert any(line.startswith("PartitionFilters") and "day" in line and "feed_type" in line
+               for line in plan.splitlines()), plan
+    assert direct.count() > 0 and from_archive.agg(F.min("ordinal")).first()[0] == 0
