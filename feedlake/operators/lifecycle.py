@@ -151,16 +151,33 @@ def _by_key() -> Window:
     return Window.partitionBy(*schemas.FEED_KEY).orderBy(*ORDER)
 
 
+def _carry_in(per_day: DataFrame, value: str) -> DataFrame:
+    """Per (key, day): ``value`` of the key's previous day that has one (a window over a small table)."""
+    w = Window.partitionBy(*schemas.FEED_KEY).orderBy("_day")
+    return per_day.withColumn("_carry", F.lag(value).over(w)).drop(value)
+
+
 def uptime_sessions(events: DataFrame) -> DataFrame:
     """Up intervals per key: from an up event while down to the next down event.
 
     Only state changes matter, so the events are reduced to transitions,
     which alternate open, close, open, ...; each open pairs with the next row.
+    Finding transitions needs each event's previous state: it is taken
+    within (key, day) by a window, and for a day's first event from the
+    last state of the key's previous active day (a small per-day table), so
+    no task sees all of a key's events.  Only the transitions, few per key,
+    are paired by a per-key window.
     """
-    state = events.withColumn("_up", up_value()).where(F.col("_up").isNotNull())
+    state = (events.withColumn("_up", up_value()).where(F.col("_up").isNotNull())
+             .withColumn("_day", F.to_date("ts")))
+    last_of_day = (state.groupBy(*schemas.FEED_KEY, "_day")
+                   .agg(F.max_by("_up", F.struct(*ORDER)).alias("_last")))
+    carry = _carry_in(last_of_day, "_last")
+    within = Window.partitionBy(*schemas.FEED_KEY, "_day").orderBy(*ORDER)
+    prev = F.coalesce(F.lag("_up").over(within), F.col("_carry"), F.lit(0))
+    transitions = (state.join(carry, schemas.FEED_KEY + ["_day"], "inner")
+                   .withColumn("_prev", prev).where(F.col("_up") != F.col("_prev")))
     w = _by_key()
-    prev = F.coalesce(F.lag("_up").over(w), F.lit(0))
-    transitions = state.withColumn("_prev", prev).where(F.col("_up") != F.col("_prev"))
     nxt = transitions.select(*schemas.FEED_KEY, "ts", "_up",
                              F.lead("ts").over(w).alias("_end"),
                              F.lead("event").over(w).alias("_end_event"))
@@ -201,12 +218,19 @@ def reconnect_outcomes(events: DataFrame) -> DataFrame:
 
     An episode is a run of ``reconnecting`` events closed by the next
     ``reconnected`` or ``reconnect_failed``; the episode number of a row is
-    the count of closing events before it, a running sum over the key.
+    the count of closing events before it.  That running count is a
+    per-(key, day) window plus the key's closing events on earlier days,
+    taken from a small per-day table, so no task sees all of a key's events.
     """
-    rel = events.where(F.col("event").isin("reconnecting", "reconnected", "reconnect_failed"))
+    rel = (events.where(F.col("event").isin("reconnecting", "reconnected", "reconnect_failed"))
+           .withColumn("_day", F.to_date("ts")))
     terminal = (F.col("event") != "reconnecting").cast("int")
-    w = _by_key().rowsBetween(Window.unboundedPreceding, -1)
-    tagged = rel.withColumn("_episode", F.coalesce(F.sum(terminal).over(w), F.lit(0)))
+    per_day = rel.groupBy(*schemas.FEED_KEY, "_day").agg(F.sum(terminal).alias("_closed"))
+    earlier = Window.partitionBy(*schemas.FEED_KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.withColumn("_before", F.coalesce(F.sum("_closed").over(earlier), F.lit(0))).drop("_closed")
+    within = Window.partitionBy(*schemas.FEED_KEY, "_day").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    tagged = (rel.join(offsets, schemas.FEED_KEY + ["_day"], "inner")
+              .withColumn("_episode", F.col("_before") + F.coalesce(F.sum(terminal).over(within), F.lit(0))))
     attempt_row = F.col("event") == "reconnecting"
     agg = (tagged.groupBy(*schemas.FEED_KEY, "_episode")
            .agg(F.count_if(attempt_row).alias("attempts"),
