@@ -137,7 +137,7 @@ def train(texts: Sequence[str], labels: Sequence[str], seed: int = 5) -> ByteNet
 
 def train_on(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ByteNetwork | None:
     """Learn from about ``training_rows`` documents per language of ``labelled`` (``doc_id, text, lang``), none of them held out."""
-    sample = training_sample(labelled.select("doc_id", "text", F.col("lang").alias("label")), training_rows)
+    sample = training_sample(labelled, labelled.select("doc_id", F.col("lang").alias("label")), training_rows)
     return train(sample["text"], sample["label"])
 
 

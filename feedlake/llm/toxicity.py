@@ -92,8 +92,7 @@ def train_on(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_R
 
     ``labels`` holds ``doc_id, toxic``, ``docs`` the texts.
     """
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
-    sample = training_sample(known, training_rows)
+    sample = training_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), training_rows)
     return Ftrl().fit([features(t) for t in sample["text"]], sample["label"].to_numpy()) if len(sample) else None
 
 
