@@ -40,7 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights.  Rows without an id stay once."""
     scratch = Scratch(spark, "mix")
     copies = scratch.save(mixing.mix_sources(docs).where("doc_id is not null").groupBy("doc_id").agg(F.max("copies").alias("_copies")), "copies")
-    mixed = docs.join(small_side(copies, copies.count()), "doc_id", "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
+    # Nearly every document has a row here, so the join is a shuffle at any size.
+    mixed = docs.join(copies.hint("merge"), "doc_id", "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
     return mixed.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
