@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import gapless_rank, rank_buckets
+from feedlake.llm.common import Scratch, gapless_rank, rank_buckets
 
 
 def rendezvous_shard(key: Column, weights: Mapping[int, float]) -> Column:
@@ -44,7 +44,8 @@ def shard_documents(docs: DataFrame, weights: Mapping[int, float], new_shard: tu
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"), rendezvous_shard(F.col("doc_id"), weights).cast("int").alias("shard"),
         grown.cast("int").alias("grown_shard"))
-    bucket = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(rank_buckets(docs.count())))
+    placed = Scratch(docs.sparkSession, "sharding").save(placed, "placed")
+    bucket = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(rank_buckets(placed.count())))
     ranked = gapless_rank(placed, ["shard"], bucket, ["doc_id", "text_crc32", "size"], "slot")
     return ranked.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
