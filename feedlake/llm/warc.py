@@ -177,7 +177,9 @@ def read_archives(records: DataFrame, path: str) -> DataFrame:
             if found:
                 yield pa.RecordBatch.from_pylist(found, schema=RUN_SCHEMA)
 
-    return records.repartition("file").sortWithinPartitions("file", "offset").mapInArrow(read, f"{CAPTURE}, run string")
+    # One task per archive: the rows are few bytes, but each stands for a whole record.
+    files = records.select("file").distinct().count()
+    return records.repartition(max(1, files), "file").sortWithinPartitions("file", "offset").mapInArrow(read, f"{CAPTURE}, run string")
 
 
 RUN_SCHEMA = pa.schema([(n, pa.int64() if t == "bigint" else pa.string()) for n, t in (c.split() for c in f"{CAPTURE}, run string".split(", "))])
