@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, cap: int = 3, cycle: int = 3) -> DataFrame:
     sources = scratch.save(token_targets(sources, cap).withColumn("rate", F.coalesce(rate, F.lit(0.0))), "sources")
     known = sources.count()
 
-    buckets = rank_buckets(sized.count(), least=4)
+    buckets = rank_buckets(sized.count())
     size_class = F.floor(F.log2(F.col("size") + 1) * 4)
     bucket = size_class * buckets + F.pmod(F.xxhash64("doc_id"), F.lit(buckets))
     ranked = gapless_rank(sized, group, bucket, ["size", "doc_id"], "rank").join(small_side(sources, known), group)
