@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 PRICE_MARKER = '"p":"'
 QUANTITY_MARKER = '"q":"'
 
-# Plain decimal numeral: optional minus, digits, optional point followed by digits.
-DECIMAL_NUMERAL = r"^-?[0-9]+(\.[0-9]+)?$"
+# Plain decimal numeral: optional minus, digits, optional point followed by digits, of which ten count.
+DECIMAL_NUMERAL = r"^-?[0-9]+(\.[0-9]{1,10}0*)?\z"
 
 
 def extract_marked(raw: Column, marker: str) -> Column:
@@ -37,5 +37,8 @@ def extract_quantity(raw: Column) -> Column:
 
 
 def is_decimal_numeral(text: Column) -> Column:
-    """True for ``-12``, ``0.5``; false for ``1e3``, ``.5``, ``1.``, ``''``, ``n/a``; null stays null."""
+    """True for ``-12``, ``0.5``; false for ``1e3``, ``.5``, ``1.``, ``''``, ``n/a``; null stays null.
+
+    More than ten decimals would be rounded in the typed tables, so they are no numeral either.
+    """
     return text.rlike(DECIMAL_NUMERAL)

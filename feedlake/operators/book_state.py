@@ -22,22 +22,25 @@ def _item_order() -> F.Column:
     return F.struct("recv_ts", "feed_symbol", "seq", "item")
 
 
-def _after_last_snapshot(rows: DataFrame) -> DataFrame:
-    """Rows of items at or after the last snapshot item of their book (all rows if it has none)."""
-    last = (rows.where(F.col("msg_type") == "snapshot")
+def _after_last_snapshot(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows of items at or after the last snapshot item of their book (all rows if it has none).
+
+    Snapshots come from ``items``: one without levels has no rows but still clears its book.
+    """
+    last = (items.where(F.col("msg_type") == "snapshot")
             .groupBy(*BOOK).agg(F.max(_item_order()).alias("_snap")))
     joined = rows.join(last, BOOK, "left")
     return joined.where(F.col("_snap").isNull() | (_item_order() >= F.col("_snap"))).drop("_snap")
 
 
-def book_state(levels: DataFrame) -> DataFrame:
+def book_state(levels: DataFrame, items: DataFrame) -> DataFrame:
     """Final L2 book per (provider, item symbol): one row per live (side, price) with qty > 0.
 
-    ``levels`` are decoded book rows with snapshots included.  Within one
+    ``levels`` are decoded book rows with snapshots included, ``items`` the heads of their items.  Within one
     item, bids come before asks and levels follow their list position, so a
     later level at the same price overrides an earlier one.
     """
-    live = _after_last_snapshot(levels)
+    live = _after_last_snapshot(levels, items)
     order = F.struct("recv_ts", "feed_symbol", "seq", "item", "pos")
     last = (live.groupBy(*BOOK, "side", "price")
             .agg(F.max_by(F.struct("qty", "seq", "event_ts"), order).alias("_last")))
@@ -61,10 +64,10 @@ def order_lifecycle(entries: DataFrame) -> DataFrame:
                     F.col("_last.qty").alias("qty"), F.col("_last.event").alias("event")))
 
 
-def l3_book(entries: DataFrame) -> DataFrame:
+def l3_book(entries: DataFrame, items: DataFrame) -> DataFrame:
     """Orders still resting at the end: the last entry of each id after the book's last snapshot,
     unless that entry deletes it (event ``delete`` or qty 0)."""
-    live = _after_last_snapshot(entries)
+    live = _after_last_snapshot(entries, items)
     last = (live.groupBy(*BOOK, "order_id")
             .agg(F.max_by(F.struct("side", "price", "qty", "event", "seq"), _entry_order()).alias("_last")))
     removed = (F.coalesce(F.col("_last.event") == "delete", F.lit(False)) | (F.col("_last.qty") == 0))
@@ -101,7 +104,7 @@ def _hour_bucket(ts):
     return F.floor(F.unix_micros(ts) / F.lit(HOUR_MICROS)).cast("bigint")
 
 
-def _with_epoch_end(levels: DataFrame) -> DataFrame:
+def _with_epoch_end(levels: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``_epoch_end``: the item order of the first snapshot after each level's item, or null.
 
     A book's snapshots cut its time into intervals ``[-inf, s1), [s1, s2),
@@ -109,7 +112,7 @@ def _with_epoch_end(levels: DataFrame) -> DataFrame:
     to levels on ``(book, hour)`` plus a range check; each level falls in
     exactly one interval.  No window runs over a whole book's levels.
     """
-    snaps = (levels.where(F.col("msg_type") == "snapshot")
+    snaps = (items.where(F.col("msg_type") == "snapshot")
              .select(*BOOK, _item_order().alias("_s")).dropDuplicates())
     w = Window.partitionBy(*BOOK).orderBy("_s")
     spans = snaps.select(*BOOK, "_s", F.lead("_s").over(w).alias("_e"))
@@ -136,10 +139,10 @@ def book_state_hourly(levels: DataFrame, items: DataFrame) -> DataFrame:
     the next write of the same (side, price) or the next snapshot, whichever
     comes first.  Live intervals are spread over the hours whose end they
     span and joined with the hours that had activity; then each hour is an
-    ordinary aggregate.  ``items`` gives the active hours (items without
-    levels count too).
+    ordinary aggregate.  ``items`` gives the active hours and the
+    snapshots (items without levels count too).
     """
-    with_end = _with_epoch_end(levels)
+    with_end = _with_epoch_end(levels, items)
     order = F.struct("recv_ts", "feed_symbol", "seq", "item", "pos")
     w = Window.partitionBy(*BOOK, "side", "price").orderBy(order)
     nxt = F.lead(F.struct("recv_ts", "feed_symbol", "seq", "item")).over(w)

@@ -27,10 +27,13 @@ from pyspark.sql import types as T
 
 from feedlake import schemas
 from feedlake.functions import extract_price, extract_quantity, is_decimal_numeral, is_iso_utc
-from feedlake.functions import iso_utc_timestamp, is_strict_json, json_object_has_key
+from feedlake.functions import closes_twice, framed_object, iso_utc_timestamp, is_strict_json, json_object_has_key
 
 REJECT_REASONS = ("invalid_json", "bad_item", "bad_timestamp", "bad_trade")
 
+#: A text field of an item whose value is neither text nor null.
+MISTYPED_TEXT = r'"(symbol|timestamp|order_id)"\s*:\s*[^"\sn]'
+
 _MSG = "_msg"
 _STATUS = "_status"
 
@@ -45,12 +48,11 @@ def _any_null(struct: Column, names) -> Column:
 def _classify(frames: DataFrame, item_schema: T.StructType, channel: str, snapshot: bool,
               item_bad: Callable[[Column], Column], item_ts_ok: Callable[[Column], Column]) -> DataFrame:
     raw = F.col("raw")
-    msg = F.from_json(raw, schemas.envelope(item_schema), schemas.STRICT_JSON)
+    msg = F.from_json(framed_object(raw), schemas.envelope(item_schema), schemas.STRICT_JSON)
     frames = frames.withColumn(_MSG, msg)
-    m = F.col(_MSG)
-    corrupt = m["_corrupt"].isNotNull()
-    not_json = (raw.isNull() | (F.trim(raw) == "") | m.isNull()
-                | (corrupt & ~is_strict_json(raw)))
+    m = F.col(f"{_MSG}.v")
+    corrupt = F.col(f"{_MSG}._corrupt").isNotNull()
+    not_json = raw.isNull() | (F.trim(raw) == "") | ((corrupt | closes_twice(raw)) & ~is_strict_json(raw))
     # A corrupt parse of valid JSON is a type mismatch: data may still be an array.
     data_text = F.get_json_object(raw, "$.data")
     data_is_array = m["data"].isNotNull() | (corrupt & F.coalesce(F.ltrim(data_text).startswith("["), F.lit(False)))
@@ -58,7 +60,8 @@ def _classify(frames: DataFrame, item_schema: T.StructType, channel: str, snapsh
     skipped = ~is_data_msg
     if not snapshot:
         skipped = skipped | F.coalesce(m["type"] == "snapshot", F.lit(False))
-    bad_item = m["data"].isNull() | F.exists(m["data"], lambda it: it.isNull() | item_bad(it))
+    # The typed parse turns any value of a text field into text.
+    bad_item = m["data"].isNull() | raw.rlike(MISTYPED_TEXT) | F.exists(m["data"], lambda it: it.isNull() | item_bad(it))
     bad_ts = F.exists(m["data"], lambda it: ~item_ts_ok(it))
     status = (F.when(not_json, "invalid_json")
               .when(skipped, "skip")
@@ -72,6 +75,12 @@ def _classify(frames: DataFrame, item_schema: T.StructType, channel: str, snapsh
 # on the status would be pushed below the projection that parses the payload, and the optimizer
 # would then copy the parse into the filter once per reference to the parsed message.
 
+def item_heads(classified: DataFrame) -> DataFrame:
+    """One row per accepted item without its levels, so items with none are there too."""
+    return accepted_items(classified).select(
+        "provider", "feed_symbol", "seq", F.col("item").cast("int").alias("item"), F.col("it.symbol").alias("symbol"), "recv_ts", "msg_type")
+
+
 def _rejects(classified: DataFrame) -> DataFrame:
     reason = F.when(F.col(_STATUS).isin(*REJECT_REASONS), F.array(F.col(_STATUS)))
     return classified.select(*schemas.FRAME_COLUMNS, F.explode(reason).alias("reason"))
@@ -79,9 +88,9 @@ def _rejects(classified: DataFrame) -> DataFrame:
 
 def accepted_items(classified: DataFrame) -> DataFrame:
     """One row per item of accepted frames, with the frame id and message fields."""
-    data = F.when(F.col(_STATUS) == "ok", F.col(f"{_MSG}.data"))
+    data = F.when(F.col(_STATUS) == "ok", F.col(f"{_MSG}.v.data"))
     return classified.select("provider", F.col("symbol").alias("feed_symbol"), "seq", "recv_ts",
-                             F.col(f"{_MSG}.type").alias("msg_type"),
+                             F.col(f"{_MSG}.v.type").alias("msg_type"),
                              F.posexplode(data).alias("item", "it"))
 
 

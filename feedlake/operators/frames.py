@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake import schemas
+from feedlake.functions import closes_twice, framed_object, is_strict_json
 
 _CHANNEL_ONLY = T.StructType([
-    T.StructField("channel", T.StringType()),
-    T.StructField("type", T.StringType()),
+    T.StructField("v", T.StructType([
+        T.StructField("channel", T.StringType()),
+        T.StructField("type", T.StringType()),
+    ])),
     T.StructField("_corrupt", T.StringType()),
 ])
 
@@ -62,14 +65,14 @@ def feed_select(frames: DataFrame, channel: str, symbols: Sequence[str],
     if channel not in ("ticker", "book", "level3"):
         raise ValueError(f"unknown channel {channel!r}")
     selected = text_frames(frames).where(F.col("symbol").isin(list(symbols)))
-    head = F.from_json(F.col("raw"), _CHANNEL_ONLY, schemas.STRICT_JSON)
+    head = F.from_json(framed_object(F.col("raw")), _CHANNEL_ONLY, schemas.STRICT_JSON)
 
     def wanted(h):
-        ok = h.isNotNull() & h["_corrupt"].isNull() & (h["channel"] == channel)
+        ok = h["_corrupt"].isNull() & (h["v"]["channel"] == channel)
         if not snapshot:
-            ok = ok & ~F.coalesce(h["type"] == "snapshot", F.lit(False))
+            ok = ok & ~F.coalesce(h["v"]["type"] == "snapshot", F.lit(False))
         return ok
     # Binding the parse to a lambda variable parses each payload once, however often it is referenced.
-    keep = F.exists(F.array(head), wanted)
+    keep = F.exists(F.array(head), wanted) & (~closes_twice(F.col("raw")) | is_strict_json(F.col("raw")))
     return (distinct_frames(selected.where(keep))
             .select("provider", "symbol", "feed_type", "seq", "recv_ts", "raw"))

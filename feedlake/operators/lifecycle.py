@@ -27,7 +27,7 @@ from feedlake import schemas
 # Java pattern flags: (?d) makes only \n a line terminator, as in the log writer.
 LINE_PATTERN = (r"(?d)^\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\] \[(INFO|WARN|ERROR)\] "
                 r"(.*?) \| (.*?) \| (Trades|Book|Candles|Orders|Ticks) \| (?:(Normalized|Raw) \| )?(.*)$")
-RECONNECTING = r"(?d)^reconnecting attempt ([0-9]+)/([0-9]+)$"
+RECONNECTING = r"(?d)^reconnecting attempt (0|[1-9][0-9]*)/(0|[1-9][0-9]*)\z"
 LOG_TIME = "yyyy-MM-dd HH:mm:ss"
 
 LIFECYCLE_COLUMNS = ["log_file", "line_no", "ts", "level", "provider", "symbol", "feed_type",
@@ -43,7 +43,7 @@ def _group(i: int) -> Column:
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    line = F.regexp_replace(F.col("line"), "\r$", "")
+    line = F.regexp_replace(F.col("line"), r"\r\z", "")
     df = lines.withColumn("_line", line).withColumn("_ok", F.col("_line").rlike(LINE_PATTERN))
     text = _group(7)
     level = _group(2)

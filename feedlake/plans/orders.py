@@ -11,17 +11,22 @@ from feedlake.plans.inputs import Capture
 from feedlake.session import materialize
 
 
-def order_entries_all(cap: Capture) -> DataFrame:
-    """L3 entries of all order frames (any subscription, snapshots included), with their event text."""
-    return decode.order_rows(decode.classify_orders(all_text_frames(cap, "orders"), snapshot=True), with_event=True)
+def _classified_books(cap: Capture) -> DataFrame:
+    return decode.classify_book(all_text_frames(cap, "book"), snapshot=True)
+
 
+def _classified_orders(cap: Capture) -> DataFrame:
+    return decode.classify_orders(all_text_frames(cap, "orders"), snapshot=True)
 
-def book_levels_with_snapshots(cap: Capture) -> DataFrame:
-    return decode.book_rows(decode.classify_book(all_text_frames(cap, "book"), snapshot=True))
+
+def order_entries_all(cap: Capture) -> DataFrame:
+    """L3 entries of all order frames (any subscription, snapshots included), with their event text."""
+    return decode.order_rows(_classified_orders(cap), with_event=True)
 
 
 def book_state_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    return bs.book_state(book_levels_with_snapshots(Capture(spark, folder)))
+    classified = _classified_books(Capture(spark, folder))
+    return bs.book_state(decode.book_rows(classified), decode.item_heads(classified))
 
 
 def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +34,8 @@ def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def l3_book_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    return bs.l3_book(order_entries_all(Capture(spark, folder)))
+    classified = _classified_orders(Capture(spark, folder))
+    return bs.l3_book(decode.order_rows(classified, with_event=True), decode.item_heads(classified))
 
 
 def distinct_orders_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,9 +48,8 @@ def distinct_orders_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def book_state_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Top of each maintained L2 book at the end of every hour in which it received an item."""
-    cap = Capture(spark, folder)
-    classified = decode.classify_book(all_text_frames(cap, "book"), snapshot=True)
-    items = decode.book_items(classified)
+    classified = _classified_books(Capture(spark, folder))
+    items = materialize(decode.item_heads(classified))
     # Levels are read by several passes (snapshot intervals, extents, live spans), so decode them once.
     levels = materialize(decode.book_rows(classified))
-    return bs.book_state_hourly(levels, items.select("provider", "symbol", "recv_ts"))
+    return bs.book_state_hourly(levels, items)

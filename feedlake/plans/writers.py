@@ -1,8 +1,8 @@
 """Writing the jobs' results as tables: typed capture tables with quarantine, candles, lifecycle
 events, health snapshots and backfilled frames.
 
-Batch writers replace whole days (dynamic partition overwrite), so a rerun
-adds nothing; streaming writers use the file sink with one checkpoint per
+Captured rows are appended by key, so a rerun adds nothing and late rows join their day; candles
+replace whole days (dynamic partition overwrite), as they are computed anew.  Streaming writers use the file sink with one checkpoint per
 sink, so a restart neither loses nor repeats rows.
 """
 
@@ -20,10 +20,17 @@ from feedlake.plans.capture import normalized_frames
 from feedlake.plans.inputs import Capture
 from feedlake.plans.streams import frame_stream, routed_stream
 from feedlake.plans.trades import normalized_trades
-from feedlake.sinks.tables import merge_frames, register_table, replace_days
+from feedlake.sinks.tables import append_new, merge_frames, register_table, replace_days
 from feedlake.streaming.runner import run_available_now
 
-TYPED_TABLES = ("tickers", "book_levels", "order_entries", "trades")
+#: Typed tables and the key of the frame that a row comes from.
+FRAME_KEYS = {
+    "tickers": ["provider", "feed_symbol", "seq"],
+    "book_levels": ["provider", "feed_symbol", "seq"],
+    "order_entries": ["provider", "feed_symbol", "seq"],
+    "trades": ["provider", "symbol", "seq"],
+    "rejects": ["provider", "symbol", "feed_type", "seq"],
+}
 
 
 def _typed(frames_by_feed) -> dict[str, DataFrame]:
@@ -40,13 +47,13 @@ def _typed(frames_by_feed) -> dict[str, DataFrame]:
 def write_normalized_capture(spark: SparkSession, folder: str, dest: str) -> dict[str, DataFrame]:
     """Decode all normalized subscriptions into day-partitioned tables under ``dest``, plus ``rejects``.
 
-    Each table is registered for SQL under its name.  Rerunning replaces the
-    days written, so no row is added twice.
+    Each table is registered for SQL under its name.  Only frames that a
+    table does not hold yet are added.
     """
     cap = Capture(spark, folder)
     tables = _typed(lambda ft: normalized_frames(cap, ft))
     for name, df in tables.items():
-        replace_days(df, f"{dest}/{name}")
+        append_new(df, f"{dest}/{name}", FRAME_KEYS[name])
     return {name: register_table(spark, name, f"{dest}/{name}") for name in tables}
 
 
@@ -71,7 +78,7 @@ def write_candles(spark: SparkSession, folder: str, dest: str, interval: str = "
 def write_lifecycle(spark: SparkSession, folder: str, dest: str) -> dict[str, DataFrame]:
     """Lifecycle events partitioned by day of ``ts`` and unparsed lines by their log file's first write."""
     events, unparsed = lc.lifecycle_parse(Capture(spark, folder).log_lines)
-    replace_days(events.withColumn("day", F.to_date("ts")), f"{dest}/lifecycle")
+    append_new(events.withColumn("day", F.to_date("ts")), f"{dest}/lifecycle", ["log_file", "line_no"])
     (unparsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("log_file").parquet(f"{dest}/lifecycle_quarantine"))
     return {"lifecycle": register_table(spark, "lifecycle", f"{dest}/lifecycle"),

@@ -72,10 +72,9 @@ ORDER_ITEM = T.StructType(_fields(
 
 
 def envelope(item: T.StructType) -> T.StructType:
-    """``{channel, type, data: [item]}`` plus the corrupt-record column."""
-    return T.StructType(_fields(
-        ("channel", _S), ("type", _S), ("data", T.ArrayType(item)), ("_corrupt", _S),
-    ))
+    """``{channel, type, data: [item]}`` as the framed value ``v``, plus the corrupt-record column."""
+    message = T.StructType(_fields(("channel", _S), ("type", _S), ("data", T.ArrayType(item))))
+    return T.StructType(_fields(("v", message), ("_corrupt", _S)))
 
 
 PRICE = T.DecimalType(28, 10)

@@ -1,5 +1,5 @@
 """Table writers: partitioned appends, keyed merges and append-only update logs."""
 
-from feedlake.sinks.tables import append_table, collapse_updates, merge_frames, write_updates
+from feedlake.sinks.tables import append_new, collapse_updates, merge_frames, write_updates
 
-__all__ = ["append_table", "collapse_updates", "merge_frames", "write_updates"]
+__all__ = ["append_new", "collapse_updates", "merge_frames", "write_updates"]

@@ -17,28 +17,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), max_rows: int = 1_000_000) -> None:
-    writer = df.write.mode("append").option("maxRecordsPerFile", max_rows)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def append_new(df: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ("day",), max_rows: int = 1_000_000) -> None:
+    """Append the rows of ``df`` whose ``key`` the table does not hold yet.
+
+    A rerun adds nothing, and rows that turn up late for a written day join
+    those already there.  All rows of one key come in one write.  The shuffle
+    by partition is a hint, so adaptive execution splits a large day.
+    """
+    if _exists(df.sparkSession, path):
+        df = df.join(df.sparkSession.read.parquet(path).select(*key).distinct(), list(key), "left_anti").select(df.columns)
+    (df.hint("rebalance", *partition_by).write.mode("append").option("maxRecordsPerFile", max_rows)
+     .partitionBy(*partition_by).parquet(path))
 
 
 def merge_frames(spark: SparkSession, frames: DataFrame, path: str) -> None:
     """Upsert frames into the master table at ``path`` on ``(provider, symbol, feed_type, seq)``.
 
     Rows with one key are copies, so an upsert is an insert of the keys not
-    yet present.  The master is partitioned by ``feed_type`` and ``day``;
-    joining on ``day`` too lets dynamic partition pruning read only the days
-    the new frames touch.  Merging the same input again adds nothing.
+    yet present, whatever day they were stored under.  The master is
+    partitioned by ``feed_type`` and ``day``.  Merging the same input again
+    adds nothing.
     """
     new = (frames.select(*schemas.FRAME_COLUMNS).dropDuplicates(schemas.FRAME_ID)
            .withColumn("day", F.to_date("recv_ts")))
-    if _exists(spark, path):
-        master = spark.read.parquet(path).select(*schemas.FRAME_ID, "day")
-        new = new.join(master, schemas.FRAME_ID + ["day"], "left_anti")
-    (new.repartition("feed_type", "day").write.mode("append")
-     .partitionBy("feed_type", "day").parquet(path))
+    append_new(new, path, schemas.FRAME_ID, ("feed_type", "day"))
 
 
 def read_master_frames(spark: SparkSession, path: str) -> DataFrame:
@@ -69,7 +71,7 @@ def replace_days(df: DataFrame, path: str, day_column: str = "day", max_rows: in
     Dynamic partition overwrite makes a rerun over a day replace that day's
     rows instead of adding to them, and leaves every other day untouched.
     """
-    (df.repartition(day_column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", day_column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_rows).partitionBy(day_column).parquet(path))
 
 

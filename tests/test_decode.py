@@ -1,12 +1,13 @@
 import datetime as dt
 import os
+import re
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.operators import decode
+from feedlake.operators import book_state, decode
 from feedlake.operators.frames import distinct_text_frames, feed_select
 from tests import brute
 
@@ -150,3 +151,47 @@ def test_frame_scan_reads_json_lines(spark, scratch_dir):
     path = os.path.join(scratch_dir, "frames_json")
     frames_df(spark, "book", [BOOK_OK, ""]).write.json(path)
     assert frame_scan(spark, path, fmt="json").count() == 2
+
+
+# Deliberately corrupted copies of the made-up messages above.
+STRICT_CASES = [
+    (BOOK_OK + " \n", "ok"),
+    (BOOK_OK + " xyz", "invalid_json"),
+    (BOOK_OK + BOOK_OK, "invalid_json"),
+    (BOOK_OK + "]", "invalid_json"),
+    (BOOK_OK + "}", "invalid_json"),
+    (BOOK_OK + "} xyz", "invalid_json"),
+    (BOOK_OK.replace('"symbol":"BTC/USD"', '"symbol":7'), "bad_item"),
+    (BOOK_OK.replace('"symbol":"BTC/USD"', '"symbol":{"a":"b"}'), "bad_item"),
+    (BOOK_OK.replace('"2024-01-01T00:00:02.000000Z"', "1704067202"), "bad_item"),
+    (BOOK_OK.replace("02.000000Z", r"02.000000Z\n"), "bad_timestamp"),
+]
+
+
+def test_book_decoding_is_strict(spark):
+    found = statuses(decode.classify_book(frames_df(spark, "book", [c for c, _ in STRICT_CASES])))
+    assert found == [s for _, s in STRICT_CASES]
+
+
+def test_feed_select_needs_one_json_object(spark):
+    frames = frames_df(spark, "book", [c for c, _ in STRICT_CASES])
+    assert sorted(r.seq for r in feed_select(frames, "book", ["BTC/USD"]).collect()) == [1, 7, 8, 9, 10]
+
+
+def test_numeric_order_id_is_a_bad_item(spark):
+    assert statuses(decode.classify_orders(frames_df(spark, "orders", [ORDERS_OK, ORDERS_OK.replace('"o1"', "1")]))) == ["ok", "bad_item"]
+
+
+def test_trades_keep_all_their_decimals(spark):
+    payloads = ['{"p":"1.5","q":"2"}', '{"p":"1.12345678901","q":"2"}', '{"p":"1\n","q":"2"}', '{"p":"1.50000000000","q":"2"}']
+    assert statuses(decode.classify_trades(frames_df(spark, "trades", payloads))) == ["ok", "bad_trade", "bad_trade", "ok"]
+
+
+def test_an_empty_snapshot_clears_its_books(spark):
+    def state(build, classify, rows, payload):
+        snapshot = re.sub(r'"(bids|asks)":\[.*?\]', r'"\1":[]', payload).replace('"update"', '"snapshot"')
+        classified = classify(frames_df(spark, "book", [payload, snapshot]), snapshot=True)
+        return build(rows(classified), decode.item_heads(classified)).count()
+
+    assert state(book_state.book_state, decode.classify_book, decode.book_rows, BOOK_OK) == 0
+    assert state(book_state.l3_book, decode.classify_orders, lambda c: decode.order_rows(c, with_event=True), ORDERS_OK) == 0

@@ -1,6 +1,7 @@
 import os
 
 from feedlake.plans import writers
+from feedlake.sinks.tables import append_new
 
 
 def counts(tables):
@@ -40,3 +41,12 @@ def test_lifecycle_and_backfill_reruns(spark, data_root, scratch_dir):
     n1 = writers.backfill_segments(spark, folder, table, rejects).count()
     n2 = writers.backfill_segments(spark, folder, table, rejects).count()
     assert n1 == n2 > 0 and spark.read.parquet(rejects).count() >= 1
+
+
+def test_late_rows_join_a_written_day(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "late")
+    rows = spark.createDataFrame([(1, "2025-03-01"), (2, "2025-03-01")], "id int, day string")
+    append_new(rows.where("id = 1"), path, ["id"])
+    append_new(rows.where("id = 2"), path, ["id"])
+    append_new(rows, path, ["id"])
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2]
