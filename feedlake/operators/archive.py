@@ -24,18 +24,6 @@ RESOLUTIONS = {"Second": "second", "Millisecond": "millisecond", "Microsecond":
 ARCHIVE_PARTITIONS = ["provider", "feed_type", "symbol", "day"]
 
 
-def spread_partitions(df: DataFrame, columns: list[str], tasks_per_partition: int = 4) -> DataFrame:
-    """Shuffle so each output partition value is written by at most ``tasks_per_partition`` tasks.
-
-    Without it every task writes a file into every partition folder it
-    holds rows for; with plain ``repartition(columns)`` a hot symbol-day
-    lands in a single task.  A hash of ``seq`` spreads each value over a
-    few tasks, so files stay few and large and no task holds a whole hot day.
-    """
-    salt = F.pmod(F.xxhash64("seq"), F.lit(tasks_per_partition))
-    return df.repartition(*[F.col(c) for c in columns], salt)
-
-
 def payload_bytes():
     return F.coalesce(F.octet_length("raw"), F.lit(0)).cast("bigint")
 
@@ -81,7 +69,7 @@ def write_cold(closed: DataFrame, path: str, max_rows: int = 1_000_000) -> None:
     """
     (closed.withColumn("period", F.date_format("period_start", "yyyy-MM-dd"))
      .drop("period_start", "period_end")
-     .repartition("period", *schemas.FEED_KEY).sortWithinPartitions(*schemas.FEED_KEY, "seq")
+     .hint("rebalance", "period", *schemas.FEED_KEY).sortWithinPartitions(*schemas.FEED_KEY, "seq")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_rows).partitionBy("period").parquet(path))
 
@@ -130,14 +118,14 @@ def read_raw_archive(spark, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_raw_archive(frames: DataFrame, path: str, max_rows: int = 100_000, mode: str = "overwrite",
-                      tasks_per_partition: int = 4) -> None:
+def write_raw_archive(frames: DataFrame, path: str, max_rows: int = 100_000, mode: str = "overwrite") -> None:
     """Payloads unchanged, partitioned by provider, feed type, symbol and day, at most ``max_rows`` per file.
 
     Overwrite is dynamic per partition, so rewriting a day replaces it.
+    The shuffle is a hint, so adaptive execution splits a large symbol-day.
     Partition values such as ``BTC/USD`` are escaped by Spark itself.
     """
     out = frames if "day" in frames.columns else frames.withColumn("day", F.to_date("recv_ts"))
-    (spread_partitions(out, ARCHIVE_PARTITIONS, tasks_per_partition).sortWithinPartitions(*ARCHIVE_PARTITIONS, "seq")
+    (out.hint("rebalance", *ARCHIVE_PARTITIONS).sortWithinPartitions(*ARCHIVE_PARTITIONS, "seq")
      .write.mode(mode).option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", max_rows)
      .partitionBy(*ARCHIVE_PARTITIONS).parquet(path))

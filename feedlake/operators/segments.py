@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from feedlake import schemas
 from feedlake.functions import is_strict_json
 from feedlake.operators.routing import maybe_broadcast
 
@@ -98,12 +99,11 @@ def segment_integrity(files: DataFrame) -> DataFrame:
                     invalid.alias("invalid_json"), status.alias("status"))
 
 
-def segment_import(files: DataFrame, aliases: DataFrame, provider: str = "kraken") -> tuple[DataFrame, DataFrame]:
-    """Good segments as frame rows, and rejected files with a reason.
+def segment_messages(files: DataFrame, aliases: DataFrame, provider: str = "kraken") -> tuple[DataFrame, DataFrame]:
+    """Messages of good segments, and rejected files with a reason.
 
-    ``seq`` numbers a key's messages by ``(recv_ts, source_path, pos)``: each
-    file's first seq is a running total over a one-row-per-file table, so
-    messages are never ranked by a window over a whole key.
+    A message is known by its file and its place there (``source_path``,
+    ``pos``), which stay the same whatever other files are imported.
     """
     s = inspect_segments(files)
     reason = (F.when(F.col("stream_type").isNull() | F.col("flush_ts").isNull(), F.lit("not_segment"))
@@ -112,17 +112,33 @@ def segment_import(files: DataFrame, aliases: DataFrame, provider: str = "kraken
     s = s.withColumn("_reason", reason)
     rejects = s.where(F.col("_reason").isNotNull()).select("path", F.col("_reason").alias("reason"))
     alias = maybe_broadcast(aliases.select(F.col("file_symbol"), F.col("symbol").alias("_alias")))
-    good = (s.where(F.col("_reason").isNull()).join(alias, "file_symbol", "left")
-            .select(F.lit(provider).alias("provider"), F.coalesce("_alias", "file_symbol").alias("symbol"),
-                    F.col("stream_type").alias("feed_type"), F.col("flush_ts").alias("recv_ts"),
-                    F.col("path").alias("source_path"), F.col("_split.messages").alias("_messages")))
-    key = ["provider", "symbol", "feed_type"]
-    before = (Window.partitionBy(*key).orderBy("recv_ts", "source_path")
+    messages = (s.where(F.col("_reason").isNull()).join(alias, "file_symbol", "left")
+                .select(F.lit(provider).alias("provider"), F.coalesce("_alias", "file_symbol").alias("symbol"),
+                        F.col("stream_type").alias("feed_type"), F.col("flush_ts").alias("recv_ts"),
+                        F.lit("text").alias("frame_kind"), F.col("path").alias("source_path"),
+                        F.posexplode("_split.messages").alias("pos", "raw")))
+    return messages, rejects
+
+
+def number_messages(messages: DataFrame) -> DataFrame:
+    """Add ``seq``: a key's messages counted from 0 by ``(recv_ts, source_path, pos)``.
+
+    Each file's first seq is a running total over a one-row-per-file table,
+    so messages are never ranked by a window over a whole key.  An older
+    file that joins later moves the numbers of those after it, so stored
+    messages are numbered when they are read.
+    """
+    file = [*schemas.FEED_KEY, "recv_ts", "source_path"]
+    before = (Window.partitionBy(*schemas.FEED_KEY).orderBy("recv_ts", "source_path")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = good.select(*key, "recv_ts", "source_path",
-                          F.coalesce(F.sum(F.size("_messages")).over(before), F.lit(0)).cast("bigint").alias("_first"))
-    rows = (good.join(offsets, key + ["recv_ts", "source_path"], "inner")
-            .select(*key, "recv_ts", "source_path", "_first", F.posexplode("_messages").alias("pos", "raw")))
-    frames = rows.select(*key, (F.col("_first") + F.col("pos")).alias("seq"), "recv_ts",
-                         F.lit("text").alias("frame_kind"), "raw", "source_path", F.col("pos").cast("int").alias("pos"))
-    return frames, rejects
+    firsts = (messages.groupBy(*file).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*file, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first")))
+    return (messages.join(firsts, file, "inner")
+            .select(*schemas.FEED_KEY, (F.col("_first") + F.col("pos")).cast("bigint").alias("seq"), "recv_ts",
+                    "frame_kind", "raw", "source_path", F.col("pos").cast("int").alias("pos")))
+
+
+def segment_import(files: DataFrame, aliases: DataFrame, provider: str = "kraken") -> tuple[DataFrame, DataFrame]:
+    """Good segments as numbered frame rows, and rejected files with a reason."""
+    messages, rejects = segment_messages(files, aliases, provider)
+    return number_messages(messages), rejects

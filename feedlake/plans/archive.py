@@ -29,10 +29,18 @@ def archive_rollover(spark: SparkSession, folder: str, schedule: str = "weekly",
 
 def archive_rollover_write(spark: SparkSession, folder: str, dest: str, schedule: str = "weekly",
                            as_of: str = "2025-03-31 00:00:00") -> DataFrame:
-    """Write closed periods to ``dest`` (replacing them on rerun) and return the manifest."""
+    """Write closed periods and their manifest below ``dest`` and return the stored manifest.
+
+    A rerun replaces the periods it covers.  Each schedule has a folder of
+    its own, with ``frames`` and ``manifest``, so periods never overlap.
+    """
     closed = arc.closed_periods(distinct_text_frames(Capture(spark, folder).frames), schedule, as_of)
-    arc.write_cold(closed, dest)
-    return arc.rollover_manifest(closed)
+    arc.write_cold(closed, f"{dest}/{schedule}/frames")
+    manifest = archive_rollover(spark, folder, schedule, as_of)
+    (manifest.withColumn("period", F.date_format("period_start", "yyyy-MM-dd"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period")
+     .parquet(f"{dest}/{schedule}/manifest"))
+    return spark.read.parquet(f"{dest}/{schedule}/manifest").select(manifest.columns)
 
 
 def archive_replay(spark: SparkSession, folder: str, level: str = "TickAndBook", resolution: str = "Millisecond",

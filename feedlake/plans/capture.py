@@ -85,6 +85,12 @@ def frame_rejects(spark: SparkSession, folder: str, normalizers=None) -> DataFra
     return rejects
 
 
+def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected frames per feed key and reason, with the first and last arrival."""
+    return (frame_rejects(spark, folder).groupBy("provider", "symbol", "feed_type", "reason")
+            .agg(F.count(F.lit(1)).alias("rejects"), F.min("recv_ts").alias("first_recv_ts"), F.max("recv_ts").alias("last_recv_ts")))
+
+
 # Reference SQL (DuckDB, tables registered as views under their own names), used by the tests.
 
 FEED_ROUTER_SQL = """

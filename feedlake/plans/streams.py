@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from feedlake import schemas
 from feedlake.operators import candles as cdl
 from feedlake.operators import decode
-from feedlake.operators.archive import ARCHIVE_PARTITIONS, spread_partitions
-from feedlake.operators.routing import maybe_broadcast, usable_subscriptions
+from feedlake.operators.archive import ARCHIVE_PARTITIONS
+from feedlake.operators.routing import maybe_broadcast, routed_frames, usable_subscriptions
 from feedlake.plans.inputs import Capture
 from feedlake.session import work_dir
-from feedlake.sinks.tables import collapse_updates, merge_frames, read_master_frames, write_updates
+from feedlake.sinks.tables import append_new, collapse_updates, merge_frames, read_master_frames, replace_days, write_updates
 from feedlake.sources import frame_scan, log_scan
 from feedlake.sources.tables import table_path
 from feedlake.streaming import operators as so
@@ -83,14 +83,15 @@ def raw_archive_stream(spark: SparkSession, folder: str, max_rows: int = 100_000
     """Text frames of raw subscriptions archived unchanged, partitioned by provider, feed, symbol and day."""
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "raw_archive_stream")
-    frames = routed_stream(cap, frame_stream(cap), "raw").withColumn("day", F.to_date("recv_ts"))
-    out = spread_partitions(frames.select("provider", "symbol", "feed_type", "seq", "recv_ts", "day", "raw"),
-                            ARCHIVE_PARTITIONS, 1)
-    writer = (out.writeStream.format("parquet").outputMode("append").option("maxRecordsPerFile", max_rows)
-              .partitionBy(*ARCHIVE_PARTITIONS))
-    run_available_now(writer, f"{run}/checkpoint", f"{run}/archive")
-    return (spark.read.parquet(f"{run}/archive")
-            .select("provider", "symbol", "feed_type", "seq", "recv_ts", "day", "raw"))
+    archive = f"{run}/archive"
+
+    def store(batch: DataFrame, _: int) -> None:
+        # Copies are searched for in the archive's touched days, so no state grows with the stream.
+        frames = routed_frames(batch, cap.subscriptions, cap.capabilities, "raw").withColumn("day", F.to_date("recv_ts"))
+        append_new(frames.drop("frame_kind"), archive, schemas.FRAME_ID, ARCHIVE_PARTITIONS, max_rows, same_day=True)
+
+    run_available_now(frame_stream(cap).writeStream.foreachBatch(store), f"{run}/checkpoint")
+    return spark.read.parquet(archive).select("provider", "symbol", "feed_type", "seq", "recv_ts", "day", "raw")
 
 
 def frames_upsert(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -115,11 +116,27 @@ def ticker_latest_upsert(spark: SparkSession, folder: str, run_dir: str | None =
 
 def candle_stream(spark: SparkSession, folder: str, interval: str = "1 hour", watermark: str = "10 minutes",
                   run_dir: str | None = None) -> DataFrame:
-    """Candles from the normalized trade stream, each window emitted once the watermark passes its end."""
+    """Candles from the normalized trade stream, each window returned once the newest trade is ``watermark`` past its end.
+
+    A trade that comes later still counts: every micro-batch stores its
+    trades and rebuilds the days of windows that it touches.
+    """
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "candle_stream")
-    trades = decode.trade_rows(decode.classify_trades(routed_stream(cap, frame_stream(cap), "normalized", "trades")))
-    candles = cdl.candle_build(trades, interval, watermark)
-    run_available_now(candles.writeStream.format("parquet").outputMode("append"), f"{run}/checkpoint",
-                      f"{run}/candles")
-    return spark.read.parquet(f"{run}/candles")
+    trades, candles = f"{run}/trades", f"{run}/candles"
+
+    def rebuild(batch: DataFrame, _: int) -> None:
+        frames = routed_frames(batch, cap.subscriptions, cap.capabilities, "normalized", "trades")
+        # A trade is stored under the day on which its window starts, so a day holds all trades of its candles.
+        new = (decode.trade_rows(decode.classify_trades(frames))
+               .withColumn("day", F.to_date(F.window("event_ts", interval)["start"])))
+        days = [r.day for r in new.select("day").distinct().collect()]
+        if days:
+            append_new(new, trades, ["provider", "symbol", "seq"], same_day=True)
+            touched = batch.sparkSession.read.schema(new.schema).parquet(trades).where(F.col("day").isin(days))
+            replace_days(cdl.candle_build(touched, interval).withColumn("day", F.to_date("start_ts")), candles)
+
+    run_available_now(frame_stream(cap).writeStream.foreachBatch(rebuild), f"{run}/checkpoint")
+    newest = spark.read.parquet(trades).agg(F.unix_micros(F.max("event_ts"))).first()[0]
+    closed = F.col("end_ts") <= F.timestamp_micros(F.lit(newest)) - F.expr(f"INTERVAL {watermark}")
+    return spark.read.parquet(candles).where(closed).drop("day")

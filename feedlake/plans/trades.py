@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.operators import candles as cdl
-from feedlake.operators import decode
-from feedlake.plans.capture import normalized_frames
+from feedlake.operators import decode, quotes
+from feedlake.plans.capture import all_text_frames, normalized_frames
 from feedlake.plans.inputs import Capture
 
 
@@ -36,6 +36,13 @@ def trade_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return cdl.trade_size_quantiles(normalized_trades(Capture(spark, folder)))
 
 
+def trades_with_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each normalized trade with the quote in force when it arrived, and the side that took it."""
+    cap = Capture(spark, folder)
+    tickers = decode.ticker_rows(decode.classify_ticker(all_text_frames(cap, "ticks")))
+    return quotes.trades_with_quotes(normalized_trades(cap), tickers)
+
+
 def normalized_union(spark: SparkSession, folder: str) -> DataFrame:
     """Normalized trades, book levels and hourly candles as one tagged table."""
     cap = Capture(spark, folder)

@@ -11,16 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake import schemas
 from feedlake.operators import candles as cdl
 from feedlake.operators import decode
 from feedlake.operators import lifecycle as lc
 from feedlake.operators import segments as seg
+from feedlake.operators.routing import split_routes, subscription_route
 from feedlake.plans import health
 from feedlake.plans.capture import normalized_frames
 from feedlake.plans.inputs import Capture
 from feedlake.plans.streams import frame_stream, routed_stream
 from feedlake.plans.trades import normalized_trades
-from feedlake.sinks.tables import append_new, merge_frames, register_table, replace_days
+from feedlake.sinks.tables import append_new, register_table, replace_days
 from feedlake.streaming.runner import run_available_now
 
 #: Typed tables and the key of the frame that a row comes from.
@@ -93,9 +95,32 @@ def write_health_snapshot(spark: SparkSession, folder: str, dest: str) -> DataFr
 
 def backfill_segments(spark: SparkSession, folder: str, frames_table: str, rejects_path: str,
                       provider: str = "kraken") -> DataFrame:
-    """Import the segment archive and merge its frames into ``frames_table``; write rejected files."""
+    """Add the segment archive's messages to ``frames_table`` and return all of its frames; write rejected files.
+
+    The table holds each file once.  Its messages get their ``seq`` on
+    reading, so older files may be imported after newer ones.
+    """
     cap = Capture(spark, folder)
-    frames, rejects = seg.segment_import(cap.segments, cap.aliases, provider)
-    merge_frames(spark, frames, frames_table)
+    messages, rejects = seg.segment_messages(cap.segments, cap.aliases, provider)
+    append_new(messages.withColumn("day", F.to_date("recv_ts")), frames_table, ["source_path"], ("feed_type", "day"))
     rejects.write.mode("overwrite").parquet(rejects_path)
-    return spark.read.parquet(frames_table)
+    return seg.number_messages(spark.read.parquet(frames_table))
+
+
+def _store_routes(cap: Capture, frames: DataFrame, dest: str) -> None:
+    routed = subscription_route(frames, cap.subscriptions, cap.capabilities).withColumn("day", F.to_date("recv_ts"))
+    append_new(routed, dest, [*schemas.FRAME_ID, "route"], ("route", "feed_type", "day"), same_day=True)
+
+
+def write_routes(spark: SparkSession, folder: str, dest: str) -> dict[str, DataFrame]:
+    """Text frames by route, each route in its own folder of ``dest``: ``raw``, ``normalized`` and ``unrouted``."""
+    cap = Capture(spark, folder)
+    _store_routes(cap, cap.frames, dest)
+    return split_routes(spark.read.parquet(dest))
+
+
+def stream_routes(spark: SparkSession, folder: str, dest: str, checkpoint: str) -> dict[str, DataFrame]:
+    """The streaming form of :func:`write_routes`; a repeated micro-batch adds nothing."""
+    cap = Capture(spark, folder)
+    run_available_now(frame_stream(cap).writeStream.foreachBatch(lambda b, _: _store_routes(cap, b, dest)), checkpoint)
+    return split_routes(spark.read.parquet(dest))

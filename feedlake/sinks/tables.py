@@ -17,15 +17,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def append_new(df: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ("day",), max_rows: int = 1_000_000) -> None:
+def append_new(df: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ("day",),
+               max_rows: int = 1_000_000, same_day: bool = False) -> None:
     """Append the rows of ``df`` whose ``key`` the table does not hold yet.
 
     A rerun adds nothing, and rows that turn up late for a written day join
     those already there.  All rows of one key come in one write.  The shuffle
     by partition is a hint, so adaptive execution splits a large day.
+
+    With ``same_day``, copies of a key always share their ``day``, so only
+    the table's days that ``df`` touches are searched.
     """
     if _exists(df.sparkSession, path):
-        df = df.join(df.sparkSession.read.parquet(path).select(*key).distinct(), list(key), "left_anti").select(df.columns)
+        held = df.sparkSession.read.schema(df.schema).parquet(path)
+        if same_day:
+            # One value per calendar day, however many rows there are.
+            days = [r.day for r in df.select("day").distinct().collect()]
+            held = held.where(F.col("day").isin(days) | F.col("day").isNull())
+        df = df.join(held.select(*key).distinct(), list(key), "left_anti").select(df.columns)
     (df.hint("rebalance", *partition_by).write.mode("append").option("maxRecordsPerFile", max_rows)
      .partitionBy(*partition_by).parquet(path))
 
@@ -34,13 +43,13 @@ def merge_frames(spark: SparkSession, frames: DataFrame, path: str) -> None:
     """Upsert frames into the master table at ``path`` on ``(provider, symbol, feed_type, seq)``.
 
     Rows with one key are copies, so an upsert is an insert of the keys not
-    yet present, whatever day they were stored under.  The master is
-    partitioned by ``feed_type`` and ``day``.  Merging the same input again
-    adds nothing.
+    yet present, and only the days in ``frames`` are searched for them.  The
+    master is partitioned by ``feed_type`` and ``day``.  Merging the same
+    input again adds nothing.
     """
     new = (frames.select(*schemas.FRAME_COLUMNS).dropDuplicates(schemas.FRAME_ID)
            .withColumn("day", F.to_date("recv_ts")))
-    append_new(new, path, schemas.FRAME_ID, ("feed_type", "day"))
+    append_new(new, path, schemas.FRAME_ID, ("feed_type", "day"), same_day=True)
 
 
 def read_master_frames(spark: SparkSession, path: str) -> DataFrame:

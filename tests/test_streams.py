@@ -9,7 +9,8 @@ from feedlake.operators import metrics as m
 from feedlake.operators import sequence
 from feedlake.operators.frames import distinct_frames, distinct_text_frames
 from feedlake.operators.routing import routed_frames
-from feedlake.plans import streams
+from feedlake.plans import streams, trades
+from feedlake.plans.inputs import Capture
 
 
 def rows(df, cols=None):
@@ -104,13 +105,17 @@ def test_ticker_latest_upsert_equals_batch(spark, split_capture, scratch_dir):
     assert got == rows(expected)
 
 
-def test_candle_stream_windows_match_batch(spark, split_capture, scratch_dir):
-    got = streams.candle_stream(spark, split_capture, run_dir=os.path.join(scratch_dir, "candles"))
-    from feedlake.plans import trades
-    batch = {(r.provider, r.symbol, r.start_ts): r for r in trades.candle_refresh(spark, split_capture).collect()}
-    streamed = got.collect()
-    assert streamed
-    # Trades behind the watermark are dropped on the stream, so a window may hold fewer trades than in batch.
-    for r in streamed:
-        b = batch[(r.provider, r.symbol, r.start_ts)]
-        assert r.end_ts == b.end_ts and 0 < r.n <= b.n and b.low <= r.low <= r.high <= b.high
+def test_closed_candles_equal_batch_with_late_trades_and_a_restart(spark, odd, split_capture, scratch_dir):
+    folder, run = os.path.join(scratch_dir, "capture"), os.path.join(scratch_dir, "candles")
+    for name in ("subscriptions", "capabilities"):
+        spark.read.parquet(os.path.join(split_capture, name)).write.parquet(os.path.join(folder, name))
+    frames = spark.read.parquet(os.path.join(odd, "feed_frames.parquet"))
+    odd_seq = F.col("seq") % 2 == 1
+    # The second delivery fills windows that the first one closed.
+    for delivery in (frames.where(odd_seq), frames.where(~odd_seq)):
+        delivery.write.mode("append").parquet(os.path.join(folder, "feed_frames"))
+        got = rows(streams.candle_stream(spark, folder, run_dir=run))
+        batch = trades.candle_refresh(spark, folder)
+        newest = trades.normalized_trades(Capture(spark, folder)).agg(F.max("event_ts").alias("newest"))
+        closed = batch.join(F.broadcast(newest), F.expr("end_ts <= newest - interval 10 minutes")).drop("newest")
+        assert got == rows(closed) and got

@@ -1,7 +1,8 @@
 import os
 
-from feedlake.plans import writers
+from feedlake.plans import archive, capture, writers
 from feedlake.sinks.tables import append_new
+from tests.test_segments import FILE_SCHEMA, body
 
 
 def counts(tables):
@@ -50,3 +51,33 @@ def test_late_rows_join_a_written_day(spark, scratch_dir):
     append_new(rows.where("id = 2"), path, ["id"])
     append_new(rows, path, ["id"])
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2]
+
+
+def test_older_segment_file_joins_an_import(spark, scratch_dir):
+    # Segment bodies are made up for the test.
+    folder, table = os.path.join(scratch_dir, "capture"), os.path.join(scratch_dir, "frames")
+    spark.createDataFrame([("BTCUSD", "BTC/USD")], "file_symbol string, symbol string").write.parquet(f"{folder}/symbol_aliases")
+    for millis, messages in ((1740787200500, ["n0", "n1"]), (1740787200000, ["o0", "o1"])):
+        content = body(messages)
+        file = (f"capture/a/book_BTCUSD_{millis}.bin", None, len(content), content)
+        spark.createDataFrame([file], FILE_SCHEMA).write.mode("append").parquet(f"{folder}/segment_files")
+        frames = writers.backfill_segments(spark, folder, table, os.path.join(scratch_dir, "rejects"))
+    assert [(r.seq, r.raw) for r in frames.orderBy("seq").collect()] == [(0, "o0"), (1, "o1"), (2, "n0"), (3, "n1")]
+
+
+def test_routes_are_stored_apart_in_batch_and_stream(spark, odd, scratch_dir):
+    wanted = {r.route: r["count"] for r in capture.feed_router(spark, odd).groupBy("route").count().collect()}
+    batch, stream = os.path.join(scratch_dir, "batch"), os.path.join(scratch_dir, "stream")
+    for _ in range(2):
+        assert counts(writers.write_routes(spark, odd, batch)) == wanted
+        assert counts(writers.stream_routes(spark, odd, stream, os.path.join(scratch_dir, "checkpoint"))) == wanted
+    assert {f"route={r}" for r in wanted} <= set(os.listdir(batch))
+
+
+def test_rollover_stores_closed_periods_and_their_manifest(spark, odd, scratch_dir):
+    for as_of in ("2025-03-17 00:00:00", "2025-03-31 00:00:00", "2025-03-31 00:00:00"):
+        stored = archive.archive_rollover_write(spark, odd, scratch_dir, as_of=as_of)
+        wanted = archive.archive_rollover(spark, odd, as_of=as_of)
+        assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, wanted.collect()))
+        frames = spark.read.parquet(os.path.join(scratch_dir, "weekly", "frames")).count()
+        assert frames == stored.agg({"frames": "sum"}).first()[0] > 0
