@@ -85,13 +85,17 @@ def raw_archive_stream(spark: SparkSession, folder: str, max_rows: int = 100_000
     run = run_dir or work_dir(spark, "raw_archive_stream")
     archive = f"{run}/archive"
 
+    def archived(frames: DataFrame) -> DataFrame:
+        routed = routed_frames(frames, cap.subscriptions, cap.capabilities, "raw").withColumn("day", F.to_date("recv_ts"))
+        return routed.select("provider", "symbol", "feed_type", "seq", "recv_ts", "day", "raw")
+
     def store(batch: DataFrame, _: int) -> None:
         # Copies are searched for in the archive's touched days, so no state grows with the stream.
-        frames = routed_frames(batch, cap.subscriptions, cap.capabilities, "raw").withColumn("day", F.to_date("recv_ts"))
-        append_new(frames.drop("frame_kind"), archive, schemas.FRAME_ID, ARCHIVE_PARTITIONS, max_rows, same_day=True)
+        append_new(archived(batch), archive, schemas.FRAME_ID, ARCHIVE_PARTITIONS, max_rows, same_day=True)
 
     run_available_now(frame_stream(cap).writeStream.foreachBatch(store), f"{run}/checkpoint")
-    return spark.read.parquet(archive).select("provider", "symbol", "feed_type", "seq", "recv_ts", "day", "raw")
+    columns = archived(cap.frames).schema
+    return spark.read.schema(columns).parquet(archive).select(columns.names)
 
 
 def frames_upsert(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -125,18 +129,24 @@ def candle_stream(spark: SparkSession, folder: str, interval: str = "1 hour", wa
     run = run_dir or work_dir(spark, "candle_stream")
     trades, candles = f"{run}/trades", f"{run}/candles"
 
-    def rebuild(batch: DataFrame, _: int) -> None:
-        frames = routed_frames(batch, cap.subscriptions, cap.capabilities, "normalized", "trades")
+    def decoded(frames: DataFrame) -> DataFrame:
+        routed = routed_frames(frames, cap.subscriptions, cap.capabilities, "normalized", "trades")
         # A trade is stored under the day on which its window starts, so a day holds all trades of its candles.
-        new = (decode.trade_rows(decode.classify_trades(frames))
-               .withColumn("day", F.to_date(F.window("event_ts", interval)["start"])))
+        return (decode.trade_rows(decode.classify_trades(routed))
+                .withColumn("day", F.to_date(F.window("event_ts", interval)["start"])))
+
+    def built(stored: DataFrame) -> DataFrame:
+        return cdl.candle_build(stored, interval).withColumn("day", F.to_date("start_ts"))
+
+    def rebuild(batch: DataFrame, _: int) -> None:
+        new = decoded(batch)
         days = [r.day for r in new.select("day").distinct().collect()]
-        if days:
-            append_new(new, trades, ["provider", "symbol", "seq"], same_day=True)
-            touched = batch.sparkSession.read.schema(new.schema).parquet(trades).where(F.col("day").isin(days))
-            replace_days(cdl.candle_build(touched, interval).withColumn("day", F.to_date("start_ts")), candles)
+        append_new(new, trades, ["provider", "symbol", "seq"], same_day=True)
+        stored = batch.sparkSession.read.schema(new.schema).parquet(trades)
+        replace_days(built(stored.where(F.col("day").isin(days))), candles)
 
     run_available_now(frame_stream(cap).writeStream.foreachBatch(rebuild), f"{run}/checkpoint")
-    newest = spark.read.parquet(trades).agg(F.unix_micros(F.max("event_ts"))).first()[0]
-    closed = F.col("end_ts") <= F.timestamp_micros(F.lit(newest)) - F.expr(f"INTERVAL {watermark}")
-    return spark.read.parquet(candles).where(closed).drop("day")
+    stored = spark.read.schema(decoded(cap.frames).schema).parquet(trades)
+    newest = F.lit(stored.agg(F.unix_micros(F.max("event_ts"))).first()[0]).cast("bigint")
+    closed = F.col("end_ts") <= F.timestamp_micros(newest) - F.expr(f"INTERVAL {watermark}")
+    return spark.read.schema(built(stored).schema).parquet(candles).where(closed).drop("day")

@@ -1,6 +1,8 @@
+import glob
 import os
 
 import pytest
+from pyarrow.parquet import read_metadata
 from pyspark.sql import functions as F
 
 from feedlake.operators import decode
@@ -77,10 +79,8 @@ def test_raw_archive_stream_equals_routed_frames(spark, split_capture, scratch_d
                              read(os.path.join(split_capture, "capabilities")), "raw")
     cols = ["provider", "symbol", "feed_type", "seq", "raw"]
     assert [r[:4] + r[6:] for r in got] == rows(expected, cols) and got == again
-    files = [f for _, _, fs in os.walk(os.path.join(run, "archive")) for f in fs if f.endswith(".parquet")]
-    assert all(spark.read.parquet(os.path.join(d, f)).count() <= 50
-               for d, _, fs in os.walk(os.path.join(run, "archive")) for f in fs if f.endswith(".parquet"))
-    assert files
+    files = glob.glob(os.path.join(run, "archive", "**", "*.parquet"), recursive=True)
+    assert files and all(read_metadata(f).num_rows <= 50 for f in files)
 
 
 def test_frames_upsert_is_idempotent(spark, split_capture, scratch_dir):
@@ -110,9 +110,9 @@ def test_closed_candles_equal_batch_with_late_trades_and_a_restart(spark, odd, s
     for name in ("subscriptions", "capabilities"):
         spark.read.parquet(os.path.join(split_capture, name)).write.parquet(os.path.join(folder, name))
     frames = spark.read.parquet(os.path.join(odd, "feed_frames.parquet"))
-    odd_seq = F.col("seq") % 2 == 1
+    first = F.xxhash64("seq") % 2 == 0
     # The second delivery fills windows that the first one closed.
-    for delivery in (frames.where(odd_seq), frames.where(~odd_seq)):
+    for delivery in (frames.where(first), frames.where(~first)):
         delivery.write.mode("append").parquet(os.path.join(folder, "feed_frames"))
         got = rows(streams.candle_stream(spark, folder, run_dir=run))
         batch = trades.candle_refresh(spark, folder)
