@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.operators.intervals import nearest_mark
+
 
 BOOK = ["provider", "symbol"]
 
@@ -97,39 +99,31 @@ def distinct_orders_approx(entries: DataFrame, lg_config_k: int = 14) -> DataFra
             .select(*BOOK, "day", F.hll_sketch_estimate("sketch").alias("orders_est"), "entries"))
 
 
-HOUR_MICROS = 3_600_000_000
+ITEM = ["recv_ts", "feed_symbol", "seq", "item"]
 
+#: Blocks of up to 2**27 hours reach past the year 9999.
+LARGEST_SCALE = 27
 
-def _hour_bucket(ts):
-    return F.floor(F.unix_micros(ts) / F.lit(HOUR_MICROS)).cast("bigint")
 
+def _hour(ts: str) -> F.Column:
+    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("bigint")
 
-def _with_epoch_end(levels: DataFrame, items: DataFrame) -> DataFrame:
-    """Add ``_epoch_end``: the item order of the first snapshot after each level's item, or null.
 
-    A book's snapshots cut its time into intervals ``[-inf, s1), [s1, s2),
-    ..., [sn, +inf)``.  The intervals are cut into hour buckets and matched
-    to levels on ``(book, hour)`` plus a range check; each level falls in
-    exactly one interval.  No window runs over a whole book's levels.
-    """
-    snaps = (items.where(F.col("msg_type") == "snapshot")
-             .select(*BOOK, _item_order().alias("_s")).dropDuplicates())
-    w = Window.partitionBy(*BOOK).orderBy("_s")
-    spans = snaps.select(*BOOK, "_s", F.lead("_s").over(w).alias("_e"))
-    extent = levels.groupBy(*BOOK).agg(F.min("recv_ts").alias("_lo"), F.max("recv_ts").alias("_hi"))
-    first = snaps.groupBy(*BOOK).agg(F.min("_s").alias("_e"))
-    head = (extent.join(first, BOOK, "left")
-            .select(*BOOK, F.lit(None).cast(spans.schema["_s"].dataType).alias("_s"), "_e", "_lo", "_hi"))
-    intervals = spans.join(extent, BOOK, "inner").unionByName(head)
-    lo = F.coalesce(F.col("_s.recv_ts"), F.col("_lo"))
-    hi = F.coalesce(F.col("_e.recv_ts"), F.col("_hi"))
-    pieces = (intervals.where(lo <= hi)
-              .select(*BOOK, "_s", "_e", F.explode(F.sequence(_hour_bucket(lo), _hour_bucket(hi))).alias("_bucket")))
-    located = levels.withColumn("_bucket", _hour_bucket(F.col("recv_ts")))
-    o = _item_order()
-    hit = (F.col("_s").isNull() | (o >= F.col("_s"))) & (F.col("_e").isNull() | (o < F.col("_e")))
-    return (located.join(pieces, BOOK + ["_bucket"], "inner").where(hit)
-            .withColumnRenamed("_e", "_epoch_end").drop("_s", "_bucket"))
+def _block(hour: F.Column, scale: F.Column) -> F.Column:
+    return F.call_function("shiftright", hour, scale)
+
+
+def hour_blocks(start: F.Column, end: F.Column) -> F.Column:
+    """The hours ``[start, end)`` as aligned blocks ``(scale, block)`` of ``2**scale`` hours, at most two a scale."""
+    def at(scale):
+        size = F.call_function("shiftleft", F.lit(1).cast("bigint"), scale)
+        lo, hi = _block(start + size - 1, scale), _block(end, scale)
+        odd = lo.bitwiseAND(1)
+        left = F.when((lo < hi) & (odd == 1), lo)
+        right = F.when((lo + odd < hi) & (hi.bitwiseAND(1) == 1), hi - 1)
+        return F.transform(F.array_compact(F.array(left, right)),
+                           lambda block: F.struct(scale.alias("scale"), block.alias("block")))
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(LARGEST_SCALE)), at))
 
 
 def book_state_hourly(levels: DataFrame, items: DataFrame) -> DataFrame:
@@ -137,37 +131,27 @@ def book_state_hourly(levels: DataFrame, items: DataFrame) -> DataFrame:
 
     Every write of a price level with qty > 0 is live from its item until
     the next write of the same (side, price) or the next snapshot, whichever
-    comes first.  Live intervals are spread over the hours whose end they
-    span and joined with the hours that had activity; then each hour is an
-    ordinary aggregate.  ``items`` gives the active hours and the
-    snapshots (items without levels count too).
+    comes first.  The hours whose end it sees are cut into aligned blocks,
+    so a level that rests for months gives a few rows, not one an hour; an
+    hour then combines the blocks that hold it.  ``items`` gives the active
+    hours and the snapshots (items without levels count too).
     """
-    with_end = _with_epoch_end(levels, items)
-    order = F.struct("recv_ts", "feed_symbol", "seq", "item", "pos")
-    w = Window.partitionBy(*BOOK, "side", "price").orderBy(order)
-    nxt = F.lead(F.struct("recv_ts", "feed_symbol", "seq", "item")).over(w)
-    live = (with_end.withColumn("_next", nxt)
-            .withColumn("_stop", F.when(F.col("_epoch_end").isNull(), F.col("_next"))
-                        .when(F.col("_next").isNull(), F.col("_epoch_end"))
-                        .otherwise(F.least("_next", "_epoch_end")))
-            .where(F.col("qty") > 0))
-    active = (items.select(*BOOK, F.date_trunc("hour", "recv_ts").alias("hour")).dropDuplicates())
-    last_hour = active.groupBy(*BOOK).agg(F.max("hour").alias("_last_hour"))
-    # A write at t is live at the end of hour H when t < end(H) <= stop.
-    first_h = F.date_trunc("hour", "recv_ts")
-    stop_ts = F.col("_stop.recv_ts")
-    last_h = F.coalesce(F.date_trunc("hour", stop_ts - F.expr("INTERVAL 1 HOUR")), F.col("_last_hour"))
-    spread = (live.join(last_hour, BOOK, "inner")
-              .where(last_h >= first_h)
-              .select(*BOOK, "side", "price",
-                      F.explode(F.sequence(first_h, last_h, F.expr("INTERVAL 1 HOUR"))).alias("hour")))
-    tops = (spread.join(active, BOOK + ["hour"], "inner")
-            .groupBy(*BOOK, "hour")
-            .agg(F.max(F.when(F.col("side") == "bid", F.col("price"))).alias("best_bid"),
-                 F.min(F.when(F.col("side") == "ask", F.col("price"))).alias("best_ask"),
-                 F.count_if(F.col("side") == "bid").alias("bid_levels"),
-                 F.count_if(F.col("side") == "ask").alias("ask_levels")))
-    return (active.join(tops, BOOK + ["hour"], "left")
-            .select(*BOOK, "hour", "best_bid", "best_ask",
-                    F.coalesce("bid_levels", F.lit(0)).cast("bigint").alias("bid_levels"),
-                    F.coalesce("ask_levels", F.lit(0)).cast("bigint").alias("ask_levels")))
+    snapshots = items.where("msg_type = 'snapshot'").select(*BOOK, *ITEM, F.struct(*ITEM).alias("mark"))
+    writes = nearest_mark(levels.select(*BOOK, *ITEM, "side", "pos", "price", "qty"), snapshots, BOOK, ITEM, backward=True)
+    same_price = Window.partitionBy(*BOOK, "side", "price").orderBy(*ITEM, "pos")
+    spans = (writes.withColumn("stop", F.least("mark", F.lead(F.struct(*ITEM)).over(same_price)))
+             .where("qty > 0")
+             .select(*BOOK, "side", "price", _hour("recv_ts").alias("start"),
+                     F.coalesce(_hour("stop.recv_ts"), F.lit(2 ** LARGEST_SCALE)).alias("end"))
+             .where("start < end"))
+    bid, ask = F.col("side") == "bid", F.col("side") == "ask"
+    blocks = (spans.select(*BOOK, "side", "price", F.inline(hour_blocks(F.col("start"), F.col("end"))))
+              .groupBy(*BOOK, "scale", "block")
+              .agg(F.max(F.when(bid, F.col("price"))).alias("best_bid"), F.min(F.when(ask, F.col("price"))).alias("best_ask"),
+                   F.count_if(bid).alias("bid_levels"), F.count_if(ask).alias("ask_levels")))
+    active = (items.select(*BOOK, F.date_trunc("hour", "recv_ts").alias("hour")).distinct()
+              .select("*", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(LARGEST_SCALE)), lambda scale: _block(_hour("hour"), scale))).alias("scale", "block")))
+    return (active.join(blocks, [*BOOK, "scale", "block"], "left").groupBy(*BOOK, "hour")
+            .agg(F.max("best_bid").alias("best_bid"), F.min("best_ask").alias("best_ask"),
+                 F.coalesce(F.sum("bid_levels"), F.lit(0)).alias("bid_levels"),
+                 F.coalesce(F.sum("ask_levels"), F.lit(0)).alias("ask_levels")))

@@ -1,43 +1,39 @@
-"""Point-in-interval matching without a per-key sort or a cross join.
+"""Finding, for each row, the nearest event of its key in time.
 
-Intervals are cut into fixed time buckets, so the match is an equi-join on
-``(key, bucket)`` followed by a range filter.  A hot key's points spread
-over all of its buckets instead of landing in one task; the interval side,
-usually small, becomes a broadcast when adaptive execution measures it small.
+A window over a whole key would put a hot key into one task, and pairing
+rows with all events of their hour grows with the square of the data.  Here
+rows and events are sorted together within each hour, and a small table
+carries the last event of each hour into later ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.session import materialize
 
-HOUR_MICROS = 3_600_000_000
 
+def nearest_mark(points: DataFrame, marks: DataFrame, keys: Sequence[str], order: Sequence[str],
+                 backward: bool = False) -> DataFrame:
+    """``points`` with ``mark``: that of the latest row of ``marks`` with the same keys at or before the point.
 
-def _bucket(ts_col, width: int):
-    return F.floor(F.unix_micros(ts_col) / F.lit(width)).cast("bigint")
-
-
-def points_in_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[str], ts: str,
-                        start: str, end: str, horizon, width_micros: int = HOUR_MICROS) -> DataFrame:
-    """Rows of ``points`` whose ``ts`` lies in some ``[start, end)`` interval of the same key.
-
-    Intervals of one key must not overlap, so each point matches at most
-    once.  A null ``end`` is open and runs to ``horizon`` (a timestamp
-    literal or column no earlier than the last point).
+    With ``backward`` it is the first mark after the point.  ``order`` names
+    columns of both sides, the first of them a timestamp; ``mark`` is an
+    orderable struct that also breaks ties.  A mark may be of any age, and a
+    point without one gets null.
     """
-    keys = list(keys)
-    stop = F.coalesce(F.col(end), horizon + F.expr("INTERVAL 1 MICROSECOND"))
-    pieces = (intervals.select(*keys, F.col(start).alias("_s"), F.col(end).alias("_e"), stop.alias("_stop"))
-              .where(F.col("_stop") > F.col("_s"))
-              .withColumn("_bucket", F.explode(F.sequence(_bucket(F.col("_s"), width_micros),
-                                                          _bucket(F.col("_stop") - F.expr("INTERVAL 1 MICROSECOND"),
-                                                                  width_micros))))
-              .select(*keys, "_bucket", "_s", "_e"))
-    located = points.withColumn("_bucket", _bucket(F.col(ts), width_micros))
-    hit = (F.col(ts) >= F.col("_s")) & (F.col("_e").isNull() | (F.col(ts) < F.col("_e")))
-    joined = located.join(pieces, keys + ["_bucket"], "inner").where(hit)
-    return joined.drop("_bucket", "_s", "_e")
+    rows = materialize(points.withColumn("_point", F.lit(True))
+                       .unionByName(marks.withColumn("_point", F.lit(False)), allowMissingColumns=True)
+                       .withColumn("_hour", F.date_trunc("hour", order[0])), "marked")
+    step, nearest = (F.desc, F.min_by) if backward else (F.asc, F.max_by)
+    earlier = Window.partitionBy(*keys).orderBy(step("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    within = (Window.partitionBy(*keys, "_hour").orderBy(*[step(c) for c in (*order, "_point", "mark")])
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = (rows.groupBy(*keys, "_hour").agg(nearest("mark", F.when(~F.col("_point"), F.struct(*order, "mark"))).alias("_last"))
+               .select(*keys, "_hour", F.last("_last", ignorenulls=True).over(earlier).alias("_carried")))
+    return (rows.withColumn("mark", F.last("mark", ignorenulls=True).over(within)).where("_point")
+            .join(carried, [*keys, "_hour"]).withColumn("mark", F.coalesce("mark", "_carried"))
+            .drop("_point", "_hour", "_carried"))

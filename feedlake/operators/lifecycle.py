@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 
 from feedlake import schemas
 
-# Java pattern flags: (?d) makes only \n a line terminator, as in the log writer.
+# Java pattern flags: (?d) makes only \n a line terminator, as in the log writer.  The look-ahead reads
+# the numbers of a reconnect attempt; one carriage return may end the line.
 LINE_PATTERN = (r"(?d)^\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\] \[(INFO|WARN|ERROR)\] "
-                r"(.*?) \| (.*?) \| (Trades|Book|Candles|Orders|Ticks) \| (?:(Normalized|Raw) \| )?(.*)$")
-RECONNECTING = r"(?d)^reconnecting attempt (0|[1-9][0-9]*)/(0|[1-9][0-9]*)\z"
+                r"(.*?) \| (.*?) \| (Trades|Book|Candles|Orders|Ticks) \| (?:(Normalized|Raw) \| )?"
+                r"(?=(?:reconnecting attempt (0|[1-9][0-9]*)/(0|[1-9][0-9]*)\r?\z)?)(.*?)\r?\z")
+LINE_FIELDS = ["time", "level", "provider", "symbol", "feed", "mode", "attempt", "max_attempts", "text"]
 LOG_TIME = "yyyy-MM-dd HH:mm:ss"
 
+LINE_COLUMNS = ["log_file", "line_no", "line"]
 LIFECYCLE_COLUMNS = ["log_file", "line_no", "ts", "level", "provider", "symbol", "feed_type",
                      "mode", "event", "reason", "attempt", "max_attempts"]
 
@@ -38,36 +41,32 @@ DOWN_EVENTS = ("stopped", "reconnect_failed")
 ORDER = ["ts", "log_file", "line_no"]
 
 
-def _group(i: int) -> Column:
-    return F.regexp_extract(F.col("_line"), LINE_PATTERN, i)
-
-
 def _parse(lines: DataFrame) -> DataFrame:
-    line = F.regexp_replace(F.col("line"), r"\r\z", "")
-    df = lines.withColumn("_line", line).withColumn("_ok", F.col("_line").rlike(LINE_PATTERN))
-    text = _group(7)
-    level = _group(2)
-    attempt_text = F.regexp_extract(text, RECONNECTING, 1)
-    max_text = F.regexp_extract(text, RECONNECTING, 2)
-    is_reconnecting = (level == "WARN") & text.rlike(RECONNECTING)
+    # One match per line writes the groups a line feed apart, which no group can hold.
+    groups = "\n".join(f"${i + 1}" for i in range(len(LINE_FIELDS)))
+    matched = F.split(F.regexp_replace("line", LINE_PATTERN, groups), "\n")
+    # A generator keeps the optimizer from copying the match into every expression that reads a field.
+    df = lines.select("log_file", "line_no", "line",
+                      F.explode(F.array(F.when(~F.contains("line", F.lit("\n")), matched))).alias("_fields"))
+    ok = F.size("_fields") == len(LINE_FIELDS)
+    time, level, provider, symbol, feed, mode, attempt, max_attempts, text = (
+        F.get("_fields", F.lit(i)) for i in range(len(LINE_FIELDS)))
+    is_reconnecting = (level == "WARN") & (attempt != "")
     event = (F.when(level == "ERROR", "error")
              .when((level == "INFO") & (text == "started"), "started")
              .when((level == "INFO") & (text == "stopped"), "stopped")
              .when(is_reconnecting, "reconnecting")
              .when((level == "WARN") & (text == "reconnected"), "reconnected")
              .when((level == "WARN") & (text == "reconnect failed"), "reconnect_failed"))
-    mode = _group(6)
     parsed = df.select(
-        "log_file", "line_no", "line", "_ok",
-        F.try_to_timestamp(_group(1), F.lit(LOG_TIME)).alias("ts"),
-        level.alias("level"),
-        _group(3).alias("provider"), _group(4).alias("symbol"),
-        F.lower(_group(5)).alias("feed_type"),
+        "log_file", "line_no", "line", ok.alias("_ok"),
+        F.try_to_timestamp(time, F.lit(LOG_TIME)).alias("ts"),
+        level.alias("level"), provider.alias("provider"), symbol.alias("symbol"), F.lower(feed).alias("feed_type"),
         F.when(mode != "", F.lower(mode)).alias("mode"),
         event.alias("event"),
         F.when(level == "ERROR", text).alias("reason"),
-        F.when(is_reconnecting, attempt_text.try_cast("bigint")).alias("attempt"),
-        F.when(is_reconnecting, max_text.try_cast("bigint")).alias("max_attempts"),
+        F.when(is_reconnecting, attempt.try_cast("bigint")).alias("attempt"),
+        F.when(is_reconnecting, max_attempts.try_cast("bigint")).alias("max_attempts"),
     )
     good = (F.col("_ok") & F.col("event").isNotNull() & F.col("ts").isNotNull()
             & (~(F.col("event") == "reconnecting") | (F.col("attempt").isNotNull() & F.col("max_attempts").isNotNull())))
@@ -76,18 +75,17 @@ def _parse(lines: DataFrame) -> DataFrame:
 
 def lifecycle_events(lines: DataFrame, distinct: bool = True) -> DataFrame:
     """Parsed lifecycle events only; ``distinct=False`` skips the deduplication (for order-free aggregates)."""
-    parsed = _parse(lines.dropDuplicates(["log_file", "line_no"]) if distinct else lines)
+    parsed = _parse(lines.select(*LINE_COLUMNS).distinct() if distinct else lines)
     return parsed.where(F.col("_good")).select(*LIFECYCLE_COLUMNS)
 
 
 def lifecycle_parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Log lines ``(log_file, line_no, line)`` to ``(lifecycle, unparsed)``.
 
-    Repeated rows of one ``(log_file, line_no)`` count once; one trailing
-    carriage return is dropped; the log time is read as UTC.
+    Repeated rows count once; one trailing carriage return is dropped; the
+    log time is read as UTC.
     """
-    distinct = lines.dropDuplicates(["log_file", "line_no"])
-    parsed = _parse(distinct)
+    parsed = _parse(lines.select(*LINE_COLUMNS).distinct())
     events = parsed.where(F.col("_good")).select(*LIFECYCLE_COLUMNS)
     unparsed = parsed.where(~F.col("_good")).select("log_file", "line_no", "line")
     return events, unparsed
@@ -254,8 +252,8 @@ def reconnects_hourly(events: DataFrame, storm_threshold: int = 3) -> DataFrame:
 
 
 def down_intervals(sessions: DataFrame) -> DataFrame:
-    """``[end, next start)`` after each closed session; open-ended when no session follows."""
-    w = Window.partitionBy(*schemas.FEED_KEY).orderBy("session_start")
+    """``[end, next start)`` after each closed session, empty ones left out; open-ended when no session follows."""
+    w = Window.partitionBy(*schemas.FEED_KEY).orderBy("session_start", F.asc_nulls_last("session_end"))
     return (sessions.withColumn("down_end", F.lead("session_start").over(w))
-            .where(F.col("session_end").isNotNull())
+            .where("session_end is not null and (down_end is null or down_end > session_end)")
             .select(*schemas.FEED_KEY, F.col("session_end").alias("down_start"), "down_end"))

@@ -9,9 +9,13 @@ from feedlake import schemas
 from feedlake.functions.unicode import reason_key
 from feedlake.operators import lifecycle as lc
 from feedlake.operators.frames import distinct_text_ids
-from feedlake.operators.intervals import points_in_intervals
-from feedlake.operators.metrics import buffer_swaps_total, messages_total
+from feedlake.operators.intervals import nearest_mark
+from feedlake.operators.metrics import buffer_swaps_total
+from feedlake.operators.sequence import silence_gaps
+from feedlake.operators.stalls import stall_causes as find_causes
 from feedlake.plans.inputs import Capture
+from feedlake.plans.metrics import FEED_SILENCE_GAPS_SQL
+from feedlake.session import materialize
 
 SPAN_END = "2025-04-07 00:00:00"
 
@@ -99,21 +103,22 @@ def error_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 def frames_while_down(spark: SparkSession, folder: str) -> DataFrame:
     """Text frames per key, and those that arrived while the key's logs say it was down."""
     cap = Capture(spark, folder)
-    sessions = lc.uptime_sessions(events_of(cap))
-    keys = sessions.select(*schemas.FEED_KEY).dropDuplicates()
-    text = distinct_text_ids(cap.frames)
-    # An open down interval runs "forever"; capping it just past the key's last frame is exact and
-    # needs no extra pass over the frames.
-    last = text.groupBy(*schemas.FEED_KEY).agg(F.max("recv_ts").alias("_last"))
-    downs_capped = (lc.down_intervals(sessions).join(last, schemas.FEED_KEY, "inner")
-                    .withColumn("down_end", F.coalesce("down_end", F.col("_last") + F.expr("INTERVAL 1 MICROSECOND"))))
-    down = points_in_intervals(text, downs_capped, schemas.FEED_KEY, "recv_ts", "down_start", "down_end",
-                               F.col("_last"))
-    totals = messages_total(text).withColumnRenamed("messages", "frames_total")
-    downs = down.groupBy(*schemas.FEED_KEY).agg(F.count(F.lit(1)).alias("frames_down"))
-    return (keys.join(totals, schemas.FEED_KEY, "left").join(downs, schemas.FEED_KEY, "left")
-            .select(*schemas.FEED_KEY, F.coalesce("frames_total", F.lit(0)).cast("bigint").alias("frames_total"),
-                    F.coalesce("frames_down", F.lit(0)).cast("bigint").alias("frames_down")))
+    sessions = materialize(lc.uptime_sessions(events_of(cap)), "sessions")
+    downs = lc.down_intervals(sessions).select(*schemas.FEED_KEY, F.col("down_start").alias("recv_ts"), F.struct("down_end").alias("mark"))
+    frames = nearest_mark(distinct_text_ids(cap.frames), downs, schemas.FEED_KEY, ["recv_ts"])
+    down = F.expr("mark is not null and (mark.down_end is null or recv_ts < mark.down_end)")
+    counts = frames.groupBy(*schemas.FEED_KEY).agg(F.count(F.lit(1)).alias("frames_total"), F.count_if(down).alias("frames_down"))
+    return (sessions.select(*schemas.FEED_KEY).distinct().join(counts, schemas.FEED_KEY, "left")
+            .select(*schemas.FEED_KEY, F.coalesce("frames_total", F.lit(0)).alias("frames_total"),
+                    F.coalesce("frames_down", F.lit(0)).alias("frames_down")))
+
+
+def stall_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each silence of a feed with the downtime, errors and reconnect attempts that its logs show for it."""
+    cap = Capture(spark, folder)
+    gaps = materialize(silence_gaps(distinct_text_ids(cap.frames)), "stalls")
+    events = materialize(events_of(cap), "events")
+    return find_causes(gaps, events, lc.down_intervals(lc.uptime_sessions(events)))
 
 
 # Reference SQL (DuckDB, tables registered as views under their own names), used by the tests.
@@ -247,7 +252,7 @@ SELECT provider, symbol, feed_type, day, coalesce(up_seconds, 0.0) AS up_seconds
        coalesce(up_seconds, 0.0) / 86400 AS ratio FROM o
 """)
 
-FRAMES_WHILE_DOWN_SQL = UPTIME_SESSIONS_SQL.replace(
+DOWN_SQL = UPTIME_SESSIONS_SQL.replace(
     "SELECT provider, symbol, feed_type, session_start, session_end, end_event,\n"
     "       (epoch_us(session_end) - epoch_us(session_start)) / 1e6 AS seconds\nFROM p WHERE up = 1\n",
     """, sessions AS (SELECT * FROM p WHERE up = 1),
@@ -255,7 +260,10 @@ down AS (
   SELECT provider, symbol, feed_type, session_end AS a,
          lead(session_start) OVER (PARTITION BY provider, symbol, feed_type ORDER BY session_start) AS b,
          session_end IS NOT NULL AS closed
-  FROM sessions),
+  FROM sessions)
+""")
+
+FRAMES_WHILE_DOWN_SQL = DOWN_SQL + """,
 text AS (SELECT DISTINCT ON (provider, symbol, feed_type, seq) * FROM feed_frames WHERE frame_kind = 'text'),
 keys AS (SELECT DISTINCT provider, symbol, feed_type FROM sessions)
 SELECT k.provider, k.symbol, k.feed_type,
@@ -264,7 +272,26 @@ SELECT k.provider, k.symbol, k.feed_type,
          AND d.closed AND f.recv_ts >= d.a AND (d.b IS NULL OR f.recv_ts < d.b)
         WHERE f.provider = k.provider AND f.symbol = k.symbol AND f.feed_type = k.feed_type)::BIGINT AS frames_down
 FROM keys k
-""")
+"""
+
+STALL_CAUSES_SQL = DOWN_SQL + ", gaps AS (" + FEED_SILENCE_GAPS_SQL + """),
+d AS (
+  SELECT g.provider, g.symbol, g.feed_type, g.after_seq,
+         sum(epoch_us(least(g.gap_end, coalesce(d.b, g.gap_end))) - epoch_us(greatest(g.gap_start, d.a))) / 1e6 AS seconds_down
+  FROM gaps g JOIN down d ON d.provider = g.provider AND d.symbol = g.symbol AND d.feed_type = g.feed_type
+   AND d.closed AND d.a < g.gap_end AND (d.b IS NULL OR d.b > g.gap_start)
+  GROUP BY ALL),
+l AS (
+  SELECT g.provider, g.symbol, g.feed_type, g.after_seq, count(*) FILTER (WHERE event = 'error') AS errors,
+         count(*) FILTER (WHERE event = 'reconnecting') AS reconnect_attempts,
+         arg_min(reason, (ts, log_file, line_no)) FILTER (WHERE event = 'error') AS first_reason
+  FROM gaps g JOIN events e ON e.provider = g.provider AND e.symbol = g.symbol AND e.feed_type = g.feed_type
+   AND e.ts >= g.gap_start AND e.ts < g.gap_end
+  GROUP BY ALL)
+SELECT provider, symbol, feed_type, after_seq, gap_start, gap_end, coalesce(seconds_down, 0.0) AS seconds_down,
+       coalesce(errors, 0)::BIGINT AS errors, coalesce(reconnect_attempts, 0)::BIGINT AS reconnect_attempts, first_reason
+FROM gaps LEFT JOIN d USING (provider, symbol, feed_type, after_seq) LEFT JOIN l USING (provider, symbol, feed_type, after_seq)
+"""
 
 FEED_HEALTH_SNAPSHOT_SQL = "WITH" + EVENTS_SQL + """,
 text AS (SELECT DISTINCT ON (provider, symbol, feed_type, seq) * FROM feed_frames WHERE frame_kind = 'text'),

@@ -8,12 +8,18 @@ from feedlake.operators import candles as cdl
 from feedlake.operators import decode, quotes
 from feedlake.plans.capture import all_text_frames, normalized_frames
 from feedlake.plans.inputs import Capture
+from feedlake.session import materialize
 
 
 def normalized_trades(cap: Capture) -> DataFrame:
     return decode.trade_rows(decode.classify_trades(normalized_frames(cap, "trades")))
 
 
+def all_tickers(cap: Capture) -> DataFrame:
+    """Ticker items of all ticker frames, subscribed or not."""
+    return decode.ticker_rows(decode.classify_ticker(all_text_frames(cap, "ticks")))
+
+
 def candle_refresh(spark: SparkSession, folder: str, interval: str = "1 hour") -> DataFrame:
     """OHLCV candles per symbol and ``interval`` from normalized trades."""
     return cdl.candle_build(normalized_trades(Capture(spark, folder)), interval)
@@ -39,8 +45,14 @@ def trade_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def trades_with_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Each normalized trade with the quote in force when it arrived, and the side that took it."""
     cap = Capture(spark, folder)
-    tickers = decode.ticker_rows(decode.classify_ticker(all_text_frames(cap, "ticks")))
-    return quotes.trades_with_quotes(normalized_trades(cap), tickers)
+    return quotes.trades_with_quotes(normalized_trades(cap), all_tickers(cap))
+
+
+def backtest_panel(spark: SparkSession, folder: str, interval: str = "1 hour") -> DataFrame:
+    """Candles and closing quotes of all symbols on one gap-free time grid, free of later knowledge."""
+    cap = Capture(spark, folder)
+    candles = materialize(cdl.candle_build(normalized_trades(cap), interval), "candles")
+    return quotes.backtest_panel(candles, all_tickers(cap), interval)
 
 
 def normalized_union(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ JOBS = [
     (health, "lifecycle_ingest"), (health, "lifecycle_format"), (health, "reconnect_attempts_total"),
     (health, "feed_up"), (health, "feeds_running"), (health, "reconnects_hourly"), (health, "uptime_sessions"),
     (health, "reconnect_outcomes"), (health, "error_reason_counts"), (health, "uptime_ratio_daily"),
-    (health, "frames_while_down"), (health, "feed_health_snapshot"),
+    (health, "frames_while_down"), (health, "stall_causes"), (health, "feed_health_snapshot"),
     (trades, "trade_normalized_capture"), (trades, "candle_refresh"), (trades, "trade_volume_daily"),
     (trades, "trade_vwap_hourly"), (trades, "candle_multi_interval"),
     (archive, "archive_bytes_daily"), (archive, "archive_rollover"), (archive, "archive_replay"),
