@@ -86,10 +86,10 @@ def _rejects(classified: DataFrame) -> DataFrame:
     return classified.select(*schemas.FRAME_COLUMNS, F.explode(reason).alias("reason"))
 
 
-def accepted_items(classified: DataFrame) -> DataFrame:
-    """One row per item of accepted frames, with the frame id and message fields."""
+def accepted_items(classified: DataFrame, *extra: str) -> DataFrame:
+    """One row per item of accepted frames, with the frame id, message fields and ``extra`` columns of the frame."""
     data = F.when(F.col(_STATUS) == "ok", F.col(f"{_MSG}.v.data"))
-    return classified.select("provider", F.col("symbol").alias("feed_symbol"), "seq", "recv_ts",
+    return classified.select(*extra, "provider", F.col("symbol").alias("feed_symbol"), "seq", "recv_ts",
                              F.col(f"{_MSG}.v.type").alias("msg_type"),
                              F.posexplode(data).alias("item", "it"))
 
@@ -254,7 +254,19 @@ def trade_normalize(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     return trade_rows(c), _rejects(c)
 
 
+def outcomes(routed: DataFrame) -> DataFrame:
+    """Routed frames with ``outcome``: the route, or ``rejected`` or ``skipped`` where a feed's decoder does so."""
+    normalized = F.col("route") == "normalized"
+    status = (F.when(F.col(_STATUS) == "ok", "normalized").when(F.col(_STATUS) == "skip", "skipped").otherwise("rejected"))
+    found = routed.where(~(normalized & F.col("feed_type").isin(*CLASSIFIERS))).withColumn("outcome", F.col("route"))
+    for feed_type, classify in CLASSIFIERS.items():
+        classified = classify(routed.where(normalized & (F.col("feed_type") == feed_type)))
+        found = found.unionByName(classified.select(*routed.columns, status.alias("outcome")))
+    return found
+
+
 CLASSIFIERS = {
+    "trades": classify_trades,
     "ticks": classify_ticker,
     "book": classify_book,
     "orders": classify_orders,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.operators import decode
 from feedlake.operators.frames import distinct_text_frames, feed_select as _feed_select
 from feedlake.operators.dispatch import normalize_dispatch
+from feedlake.operators.payloads import schema_drift
 from feedlake.operators.routing import routed_frames, subscription_route, usable_subscriptions
 from feedlake.plans.inputs import Capture
 
@@ -91,6 +92,12 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rejects"), F.min("recv_ts").alias("first_recv_ts"), F.max("recv_ts").alias("last_recv_ts")))
 
 
+def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field in the JSON payloads of each provider's feeds, with its types and dates, known to a decoder or not."""
+    frames = Capture(spark, folder).frames.select("provider", "symbol", "feed_type", "seq", "recv_ts", "frame_kind", "raw")
+    return schema_drift(distinct_text_frames(frames))
+
+
 # Reference SQL (DuckDB, tables registered as views under their own names), used by the tests.
 
 FEED_ROUTER_SQL = """

@@ -39,6 +39,14 @@ class Capture:
     def capabilities(self) -> DataFrame:
         return self.table("capabilities")
 
+    @property
+    def book_sessions(self) -> DataFrame:
+        return self.table("book_session_frames")
+
+    @property
+    def instruments(self) -> DataFrame:
+        return self.table("instruments")
+
     @property
     def aliases(self) -> DataFrame:
         return self.table("symbol_aliases")

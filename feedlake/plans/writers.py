@@ -16,12 +16,13 @@ from feedlake.operators import candles as cdl
 from feedlake.operators import decode
 from feedlake.operators import lifecycle as lc
 from feedlake.operators import segments as seg
-from feedlake.operators.routing import split_routes, subscription_route
+from feedlake.operators.routing import routed_frames, split_routes, subscription_route
 from feedlake.plans import health
 from feedlake.plans.capture import normalized_frames
 from feedlake.plans.inputs import Capture
 from feedlake.plans.streams import frame_stream, routed_stream
 from feedlake.plans.trades import normalized_trades
+from feedlake.session import work_dir
 from feedlake.sinks.tables import append_new, register_table, replace_days
 from feedlake.streaming.runner import run_available_now
 
@@ -59,6 +60,34 @@ def write_normalized_capture(spark: SparkSession, folder: str, dest: str) -> dic
     return {name: register_table(spark, name, f"{dest}/{name}") for name in tables}
 
 
+def load_delivery(cap: Capture, frames: DataFrame, dest: str, load: int) -> None:
+    """Add delivered frames to the tables below ``dest``; a frame that is there already stays as it is.
+
+    ``frames`` holds every frame and route, unchanged and apart by outcome,
+    with the number of the load that brought it.  The typed tables and
+    ``rejects`` lie beside it.
+    """
+    routed = subscription_route(frames, cap.subscriptions, cap.capabilities)
+    loaded = decode.outcomes(routed).withColumns({"load": F.lit(load), "day": F.to_date("recv_ts")})
+    append_new(loaded, f"{dest}/frames", [*schemas.FRAME_ID, "route"], ("outcome", "feed_type", "day"), same_day=True)
+    tables = _typed(lambda feed: routed_frames(frames, cap.subscriptions, cap.capabilities, "normalized", feed))
+    for name, df in tables.items():
+        append_new(df, f"{dest}/{name}", FRAME_KEYS[name], same_day=True)
+
+
+def capture_increment(spark: SparkSession, folder: str, first_until: str = "2025-03-31 00:00:00",
+                      second_from: str = "2025-03-24 00:00:00", run_dir: str | None = None) -> DataFrame:
+    """Load two overlapping deliveries in turn and account for every frame: how many came to what, and when."""
+    cap = Capture(spark, folder)
+    dest = run_dir or work_dir(spark, "capture_increment")
+    arrived = F.col("recv_ts")
+    for load, delivered in enumerate((arrived < F.lit(first_until).cast("timestamp"), arrived >= F.lit(second_from).cast("timestamp"))):
+        load_delivery(cap, cap.frames.where(delivered), dest, load)
+    return (spark.read.parquet(f"{dest}/frames").groupBy(*schemas.FEED_KEY, "outcome")
+            .agg(F.count(F.lit(1)).alias("frames"), F.count_if(F.col("load") > 0).alias("added"),
+                 F.min("recv_ts").alias("first_recv_ts"), F.max("recv_ts").alias("last_recv_ts")))
+
+
 def stream_normalized_capture(spark: SparkSession, folder: str, dest: str, checkpoints: str) -> dict[str, DataFrame]:
     """The streaming form: one file-sink query per table, each with its own checkpoint."""
     cap = Capture(spark, folder)
