@@ -67,12 +67,14 @@ def load_delivery(cap: Capture, frames: DataFrame, dest: str, load: int) -> None
     with the number of the load that brought it.  The typed tables and
     ``rejects`` lie beside it.
     """
+    # One value per calendar day; copies of a frame share it.
+    days = [r.day for r in frames.select(F.to_date("recv_ts").alias("day")).distinct().collect()]
     routed = subscription_route(frames, cap.subscriptions, cap.capabilities)
     loaded = decode.outcomes(routed).withColumns({"load": F.lit(load), "day": F.to_date("recv_ts")})
-    append_new(loaded, f"{dest}/frames", [*schemas.FRAME_ID, "route"], ("outcome", "feed_type", "day"), same_day=True)
+    append_new(loaded, f"{dest}/frames", [*schemas.FRAME_ID, "route"], ("outcome", "day"), days=days)
     tables = _typed(lambda feed: routed_frames(frames, cap.subscriptions, cap.capabilities, "normalized", feed))
     for name, df in tables.items():
-        append_new(df, f"{dest}/{name}", FRAME_KEYS[name], same_day=True)
+        append_new(df, f"{dest}/{name}", FRAME_KEYS[name], days=days)
 
 
 def capture_increment(spark: SparkSession, folder: str, first_until: str = "2025-03-31 00:00:00",

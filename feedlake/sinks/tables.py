@@ -18,7 +18,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_new(df: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ("day",),
-               max_rows: int = 1_000_000, same_day: bool = False) -> None:
+               max_rows: int = 1_000_000, same_day: bool = False,
+               days: Sequence | None = None) -> None:
     """Append the rows of ``df`` whose ``key`` the table does not hold yet.
 
     A rerun adds nothing, and rows that turn up late for a written day join
@@ -26,13 +27,15 @@ def append_new(df: DataFrame, path: str, key: Sequence[str], partition_by: Seque
     by partition is a hint, so adaptive execution splits a large day.
 
     With ``same_day``, copies of a key always share their ``day``, so only
-    the table's days that ``df`` touches are searched.
+    the table's days that ``df`` touches are searched.  Name them in ``days``
+    where finding them in ``df`` would take long.
     """
     if _exists(df.sparkSession, path):
         held = df.sparkSession.read.schema(df.schema).parquet(path)
-        if same_day:
+        if same_day and days is None:
             # One value per calendar day, however many rows there are.
             days = [r.day for r in df.select("day").distinct().collect()]
+        if days is not None:
             held = held.where(F.col("day").isin(days) | F.col("day").isNull())
         df = df.join(held.select(*key).distinct(), list(key), "left_anti").select(df.columns)
     (df.hint("rebalance", *partition_by).write.mode("append").option("maxRecordsPerFile", max_rows)
