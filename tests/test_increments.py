@@ -8,19 +8,13 @@ def test_overlapping_deliveries_equal_a_single_load(spark, odd, scratch_dir):
     for name in ("subscriptions", "capabilities"):
         spark.read.parquet(os.path.join(odd, f"{name}.parquet")).write.parquet(os.path.join(folder, name))
     frames = spark.read.parquet(os.path.join(odd, "feed_frames.parquet"))
-    frames.where("recv_ts >= '2025-03-24' and recv_ts < '2025-03-27'").write.parquet(os.path.join(folder, "feed_frames"))
-
-    def load(run, first_until, second_from):
-        run = os.path.join(scratch_dir, run)
-        rows = writers.capture_increment(spark, folder, first_until, second_from, run).collect()
-        sizes = {name: spark.read.parquet(f"{run}/{name}").count() for name in writers.FRAME_KEYS}
-        return {(r.provider, r.symbol, r.feed_type, r.outcome, r.frames, r.first_recv_ts, r.last_recv_ts): r.added for r in rows}, sizes
-
-    once = load("once", "2025-04-01", "2025-04-01")
-    new = capture.feed_router(spark, folder).where("recv_ts >= '2025-03-26'").count()
+    frames.where("recv_ts >= '2025-03-24' and recv_ts < '2025-03-26'").write.parquet(os.path.join(folder, "feed_frames"))
+    run = os.path.join(scratch_dir, "run")
+    routed = [r.recv_ts for r in capture.feed_router(spark, folder).collect()]
+    rejects, trades = capture.frame_rejects(spark, folder).count(), capture.trade_normalized_capture(spark, folder).count()
     for _ in range(2):
-        twice = load("twice", "2025-03-26", "2025-03-25")
-        assert twice[0].keys() == once[0].keys() and twice[1] == once[1]
-        assert sum(twice[0].values()) == new > sum(once[0].values()) == 0
-    rejected = sum(key[4] for key in once[0] if key[3] == "rejected")
-    assert rejected == capture.frame_rejects(spark, folder).count()
+        rows = writers.capture_increment(spark, folder, "2025-03-25 12:00:00", "2025-03-25 00:00:00", run).collect()
+        assert sum(r.frames for r in rows) == len(routed)
+        assert sum(r.added for r in rows) == sum((ts.day, ts.hour) >= (25, 12) for ts in routed) > 0
+        assert sum(r.frames for r in rows if r.outcome == "rejected") == rejects == spark.read.parquet(f"{run}/rejects").count()
+        assert spark.read.parquet(f"{run}/trades").count() == trades > 0
