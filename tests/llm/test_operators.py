@@ -221,6 +221,30 @@ def test_license_notices(spark):
     assert rows[50][1][notice.start:notice.end] == "Released under the MIT License."
 
 
+WRAPPED_NOTICES = {
+    "MIT License": ["mit"],
+    "BSD 3-Clause License": ["bsd"],
+    "MIT or Apache-2.0": ["apache", "mit"],
+    "SPDX-License-Identifier: Apache-2.0 OR MIT": ["apache", "mit"],
+    "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal": ["mit"],
+    " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:": ["bsd"],
+    "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public\nLicense as published by": ["gpl"],
+    "under the terms of the GNU Lesser General Public\nLicense, version 3": ["lgpl"],
+    "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License.": ["cc-by-nc"],
+    "They studied at MIT\n\nLicense plates were blue.": [],
+    "Distributed under the terms of the treaty.": [],
+}
+
+
+def test_wrapped_and_joint_license_notices(spark):
+    ordinary = "Prices moved little before noon.\nVolume was low and spreads were wide."
+    rows = [(i, ordinary.replace("noon", f"hour {i}"), "en", "s") for i in range(50)]
+    rows += [(100 + i, f"{ordinary}\n{notice}\n{ordinary}", "en", "s") for i, notice in enumerate(WRAPPED_NOTICES)]
+    found = {r.doc_id: r.families for r in licenses.scan_licenses(documents(spark, rows)).collect()}
+    assert [found[100 + i] for i in range(len(WRAPPED_NOTICES))] == list(WRAPPED_NOTICES.values())
+    assert not any(found[i] for i in range(50))
+
+
 @pytest.mark.parametrize("job", [
     simhash.near_duplicates, mixing.mix_sources, packing.pack_documents, language.identify_languages, licenses.scan_licenses,
     lambda d: sharding.shard_documents(d, {0: 1.0}), lambda d: toxicity.score_toxicity(d, d.selectExpr("doc_id", "1 as toxic")),
