@@ -49,7 +49,7 @@ def _places(rows: np.ndarray, k: int) -> np.ndarray:
 
 def best_rows(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray,
               k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query id, row id and score of the ``k`` best rows of each query, without the query's own id.
+    """Place of the query, row id and score of the ``k`` best rows of each query, without the query's own id.
 
     A posting says that a row has an impact, ``|value|``, in a dimension.
     Postings form segments by impact, halving from the largest, and all
@@ -83,7 +83,7 @@ def best_rows(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_
     best = np.lexsort((row_ids[row], -exact, query))
     query, row, exact = query[best], row[best], exact[best]
     first = np.arange(len(query)) - np.searchsorted(query, query) < k
-    return query_ids[query[first]], row_ids[row[first]], exact[first]
+    return query[first], row_ids[row[first]], exact[first]
 
 
 def top_k(vectors: DataFrame, queries: Column, k: int = 20, scale: float = 64.0) -> DataFrame:
@@ -95,6 +95,10 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, scale: float = 64.0)
     query never finds rows with its own id.  Queries and rows meet in
     blocks, each pair of blocks once.
 
+    Repeated rows, equal in ``vec_id`` and components, count once, as queries
+    and as matches.  Rows that share only their ``vec_id`` are different
+    rows: each can be a match, and each query has its own ranks from 1.
+
     Vectors that are null or empty or hold null or non-finite components
     take no part.  A shorter vector counts as filled up with zeros.  Fewer
     than ``k`` other rows give as many ranks; no rows give none.  Scores of
@@ -104,6 +108,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, scale: float = 64.0)
     whole = (vectors.where(F.col("vec_id").isNotNull() & finite_vector(F.col("embedding").cast("array<double>")))
              .select(F.col("vec_id").cast("bigint").alias("vec_id"), quantised(F.col("embedding"), scale).alias("vector"),
                      F.coalesce(queries, F.lit(False)).alias("asks")))
+    whole = whole.groupBy("vec_id", "vector").agg(F.bool_or("asks").alias("asks")).withColumn("row", F.monotonically_increasing_id())
     whole = scratch.save(whole, "vectors")
     count, asked, width = whole.agg(F.count(F.lit(1)), F.count_if("asks"), F.max(F.size("vector"))).first()
     row_blocks, query_blocks = -(-count // BLOCK_ROWS) or 1, -(-asked // BLOCK_QUERIES) or 1
@@ -112,7 +117,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, scale: float = 64.0)
     def placed(rows: DataFrame, asks: bool) -> DataFrame:
         own, other = (query_blocks, row_blocks) if asks else (row_blocks, query_blocks)
         names = ("query_block", "row_block") if asks else ("row_block", "query_block")
-        return rows.select("vec_id", "vector", F.lit(asks).alias("asks"), F.pmod(spread, F.lit(own)).cast("int").alias(names[0]),
+        return rows.select("row", "vec_id", "vector", F.lit(asks).alias("asks"), F.pmod(spread, F.lit(own)).cast("int").alias(names[0]),
                            F.explode(F.sequence(F.lit(0), F.lit(other - 1))).alias(names[1]))
 
     keys = ["query_block", "row_block"]
@@ -122,10 +127,11 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, scale: float = 64.0)
             asks = table["asks"].to_numpy()
             values, ids = _padded(table["vector"], width), table["vec_id"].to_numpy()
             if asks.any() and not asks.all():
-                found = best_rows(values[asks], ids[asks], values[~asks], ids[~asks], k)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
+                query, matches, scores = best_rows(values[asks], ids[asks], values[~asks], ids[~asks], k)
+                found = table["row"].to_numpy()[asks][query], ids[asks][query], matches, scores
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query", "query_id", "vec_id", "score"])
 
     found = (placed(whole, False).unionByName(placed(whole.where("asks"), True)).repartition(*keys).sortWithinPartitions(*keys)
-             .mapInArrow(search, "query_id bigint, vec_id bigint, score double"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+             .mapInArrow(search, "query bigint, query_id bigint, vec_id bigint, score double"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("score").cast("bigint").alias("score"))

@@ -161,6 +161,19 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_repeated_queries_find_as_much_as_single_ones(spark):
+    frame, _ = embeddings(spark)
+    asks = F.col("vec_id") % 20 == 0
+    once = topk.top_k(frame, asks, k=5).collect()
+    assert sorted(topk.top_k(frame.union(frame).union(frame.where(asks)), asks, k=5).collect()) == sorted(once)
+
+
+def test_queries_that_share_an_id_have_their_own_ranks(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0])]
+    found = topk.top_k(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") == 1, k=2, scale=1.0)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 1), (1, 1, 3, 1), (1, 2, 2, 0), (1, 2, 3, 0)]
+
+
 def test_archives_round_trip(spark):
     html = ["<p>a</p>", "<p>a</p>", None, "", "<p>ü</p>" * 3000, "<p>a</p>"]
     rows = [(i, u, h, "x") for i, (h, u) in enumerate(zip(html, ["http://www.b.org/x", "http://a.org/", None, "http://a.org/", "http://a.org/\r\nq", "bad://[x"]))]
