@@ -23,8 +23,12 @@ VOCABULARY = "byte_bpe_50k"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Latin text, on which both tokenizer libraries agree about letters, digits and white space.
 PLAIN = re.compile(r"[\t\n\r\x20-\x7e¡-ſ]*")
-#: Lengths that one knapsack chooses from, and rounds of the linear program.
-GROUP_LENGTHS, ROUNDS = 64, 40
+#: Differences that count as none in the linear program, and changes of its basis after which the inverse is computed anew.
+TOLERANCE, REFRESH = 1e-9, 500
+#: Weight of the prices with the highest proven bound when contents are sought.
+STEADY = 0.8
+#: Knapsacks, and numbers changed in the inverse, after which the linear program's last solution is taken as it is.
+MOST_KNAPSACKS, MOST_NUMBERS = 300, 10 ** 9
 
 
 @lru_cache(maxsize=2)
@@ -73,73 +77,94 @@ def pieces(docs: DataFrame, folder: str, capacity: int, keep_ids: bool) -> DataF
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(scan, names)
 
 
-def _knapsacks(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> list[dict[int, int]]:
-    """For each row of lengths, the content of one sequence with the highest total price, by dynamic programming."""
-    groups = np.arange(len(lengths))
-    best, pick = np.zeros((len(lengths), capacity + 1)), np.zeros((len(lengths), capacity + 1), dtype=np.int64)
+def _dearest(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> list[tuple[float, dict[int, int]]]:
+    """For each length, the dearest content of a sequence that holds it, and its price; contents count places in ``lengths``.
+
+    One knapsack over all lengths, solved by dynamic programming for every
+    room, prices them all.  ``lengths`` ascend.
+    """
+    best, pick = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
     for room in range(1, capacity + 1):
-        value = np.where(lengths <= room, np.take_along_axis(best, np.maximum(room - lengths, 0), axis=1) + prices, 0)
-        choice = value.argmax(axis=1)
-        better = value[groups, choice] > best[:, room - 1]
-        best[:, room] = np.where(better, value[groups, choice], best[:, room - 1])
-        pick[:, room] = np.where(better, choice + 1, 0)
-    found = []
-    for group in groups:
-        content, room = {}, capacity
+        best[room] = best[room - 1]
+        if fitting[room]:
+            value = best[room - lengths[:fitting[room]]] + prices[:fitting[room]]
+            choice = int(value.argmax())
+            if value[choice] > best[room]:
+                best[room], pick[room] = value[choice], choice
+    found, choices, sizes = [], pick.tolist(), lengths.tolist()
+    for place, length in enumerate(sizes):
+        content, room = {place: 1}, capacity - length
         while room > 0:
-            if choice := pick[group, room]:
-                length = int(lengths[group, choice - 1])
-                content[length] = content.get(length, 0) + 1
-                room -= length
-            else:
+            if (choice := choices[room]) < 0:
                 room -= 1
-        found.append(content)
+            else:
+                content[choice] = content.get(choice, 0) + 1
+                room -= sizes[choice]
+        found.append((float(prices[place] + best[capacity - length]), content))
     return found
 
 
-def solve_configurations(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
-    """Contents of sequences (length to number) and how many sequences get each, for all pieces counted.
+def _relaxed(lengths: np.ndarray, need: np.ndarray, capacity: int) -> list[tuple[dict[int, int], float]]:
+    """Contents and their amounts, not yet whole, in a solution of the linear program.
 
-    The linear program asks for the fewest sequences that hold every length
-    often enough.  Multiplicative weights solve it: a length's price falls
-    exponentially with the share of its pieces that is placed, and
-    a knapsack finds the dearest content under these prices.  Lengths are
-    dealt into random groups, so that one pass prices many contents that
-    don't compete.  The solution is rounded down, full sequences first, and
-    the few pieces left over are packed by best fit.
+    The simplex method starts with contents of one length each.  The basis
+    sets the prices; the contents that are dearer than a sequence enter.
+    They are sought near the prices that prove the highest bound so far,
+    because those of the basis jump.  This ends when there are none, or when
+    the solution is proven to be within one sequence of the optimum, or after
+    a fixed amount of work; every solution on the way holds all pieces.
     """
-    left = np.zeros(capacity + 1, dtype=object)
-    for length, count in counts.items():
-        left[length] = count
-    plan: list[tuple[dict[int, int], int]] = []
+    size = len(lengths)
+    basis = [{i: int(capacity // x)} for i, x in enumerate(lengths)]
+    inverse = np.diag([1 / c[i] for i, c in enumerate(basis)])
+    # Slightly uneven needs keep the simplex method from going round in circles.
+    uneven = need * (1 + 1e-7 * np.random.default_rng(0).random(size))
+    amounts, prices, changes = inverse @ uneven, inverse.sum(axis=0), 0
+    proven, weight = lengths / capacity, STEADY
+    for _ in range(MOST_KNAPSACKS):
+        asked = weight * proven + (1 - weight) * prices
+        priced = _dearest(lengths, asked, capacity)
+        top = max(value for value, _ in priced)
+        if asked @ need / top > proven @ need:
+            proven = asked / top
+        if prices @ need - proven @ need < 1 or changes * size * size > MOST_NUMBERS:
+            break
+        entering = [content for _, content in priced if sum(prices[i] * n for i, n in content.items()) > 1 + TOLERANCE]
+        if not entering and not weight:
+            break
+        weight = STEADY if entering else 0.0
+        if not entering:
+            continue
+        width = max(map(len, entering))
+        places, numbers = np.zeros((len(entering), width), dtype=np.int64), np.zeros((len(entering), width))
+        for row, content in enumerate(entering):
+            places[row, :len(content)], numbers[row, :len(content)] = list(content), list(content.values())
+        while changes * size * size <= MOST_NUMBERS:
+            values = (prices[places] * numbers).sum(axis=1)
+            new = int(values.argmax())
+            if values[new] <= 1 + TOLERANCE:
+                break
+            column = inverse[:, places[new]] @ numbers[new]
+            ratios = np.divide(amounts, column, out=np.full(size, np.inf), where=column > TOLERANCE)
+            out = int(ratios.argmin())
+            basis[out] = entering[new]
+            row = inverse[out] / column[out]
+            inverse -= np.outer(column, row)
+            inverse[out] = row
+            changes += 1
+            if changes % REFRESH == 0:
+                whole = np.zeros((size, size))
+                for i, content in enumerate(basis):
+                    whole[list(content), i] = list(content.values())
+                inverse = np.linalg.inv(whole)
+            amounts, prices = np.maximum(inverse @ uneven, 0), inverse.sum(axis=0)
+    return [({int(lengths[i]): n for i, n in c.items()}, float(x)) for c, x in zip(basis, inverse @ need) if x > TOLERANCE]
 
-    def place(content: dict[int, int], times: int) -> None:
-        if times > 0:
-            plan.append((content, times))
-            for length, number in content.items():
-                left[length] -= number * times
-
-    place({capacity: 1}, left[capacity])
-    known = np.array([x for x in range(1, capacity) if left[x] > 0], dtype=np.int64)
-    if len(known) >= GROUP_LENGTHS:
-        need = np.array([float(left[x]) for x in known])
-        where = {int(x): i for i, x in enumerate(known)}
-        placed, chosen, rng = np.zeros(len(known)), {}, np.random.default_rng(0)
-        for _ in range(ROUNDS):
-            deal = rng.permutation(len(known))[:len(known) // GROUP_LENGTHS * GROUP_LENGTHS].reshape(-1, GROUP_LENGTHS)
-            prices = known / capacity * np.exp(-0.5 * placed / need)
-            for content in _knapsacks(known[deal], prices[deal], capacity):
-                share = min((need[where[x]] - placed[where[x]]) / n for x, n in content.items())
-                amount = min(share, min(need[where[x]] / n for x, n in content.items()) * 0.25)
-                if amount > 0:
-                    key = tuple(sorted(content.items()))
-                    chosen[key] = chosen.get(key, 0.0) + amount
-                    for x, n in content.items():
-                        placed[where[x]] += n * amount
-        room = lambda content: capacity - sum(x * n for x, n in content)
-        for content, amount in sorted(chosen.items(), key=lambda c: (room(c[0]), -c[1], c[0])):
-            if room(content) == 0:
-                place(dict(content), min(int(amount + 1e-9), *(left[x] // n for x, n in content)))
+
+def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Fill sequences with the longest piece that fits, until no piece is left."""
+    left, plan = left.copy(), []
     while (longest := max(np.flatnonzero(left), default=0)):
         content, space = {}, capacity
         while longest:
@@ -147,10 +172,54 @@ def solve_configurations(counts: dict[int, int], capacity: int) -> list[tuple[di
             content[int(longest)] = int(number)
             space -= longest * number
             longest = max(np.flatnonzero(left[:min(space, longest - 1) + 1]), default=0)
-        place(content, min(left[x] // n for x, n in content.items()))
+        times = min(left[x] // n for x, n in content.items())
+        plan.append((content, times))
+        for x, n in content.items():
+            left[x] -= n * times
     return plan
 
 
+def _rounded(chosen: list[tuple[dict[int, int], float]], left: np.ndarray, capacity: int, up: bool) -> list[tuple[dict[int, int], int]]:
+    """Whole amounts of the chosen contents, and best fit for the pieces they leave.
+
+    With ``up``, a content whose amount has a fraction gets one more sequence
+    while there are pieces for it, the largest fractions first.
+    """
+    left, plan = left.copy(), []
+    whole = [(content, int(amount + 1e-6)) for content, amount in chosen]
+    more = sorted(((amount - int(amount + 1e-6), i) for i, (_, amount) in enumerate(chosen)), reverse=True) if up else []
+    for content, times in whole + [(chosen[i][0], 1) for fraction, i in more if fraction > 1e-6]:
+        times = min(times, *(left[x] // n for x, n in content.items()))
+        if times > 0:
+            plan.append((content, times))
+            for x, n in content.items():
+                left[x] -= n * times
+    return plan + _best_fit(left, capacity)
+
+
+def solve_configurations(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Contents of sequences (length to number) and how many sequences get each, for all pieces counted.
+
+    The linear program asks for the fewest sequences that hold all pieces of
+    every length.  Tokens priced alike give its first bound: all tokens
+    divided by ``capacity``.  If best fit needs no more sequences than that,
+    it is an optimal solution.  Otherwise the program is solved over all
+    lengths together and its amounts are made whole.
+    """
+    left = np.zeros(capacity + 1, dtype=object)
+    for length, count in counts.items():
+        left[length] = count
+    full = [({capacity: 1}, left[capacity])] if left[capacity] else []
+    left[capacity] = 0
+    plan = _best_fit(left, capacity)
+    size = lambda plan: sum(times for _, times in plan)
+    if size(plan) > -(-sum(x * int(n) for x, n in enumerate(left)) // capacity):
+        known = np.flatnonzero(left)
+        chosen = _relaxed(known, left[known].astype(np.float64), capacity)
+        plan = min(plan, *(_rounded(chosen, left, capacity, up) for up in (True, False)), key=size)
+    return full + plan
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Pack all documents into as few sequences of at most ``capacity`` tokens as the method finds.
 

@@ -111,6 +111,15 @@ def test_configurations_use_every_piece_once():
     assert sum(n for _, n in plan) <= 1.02 * sum(x * n for x, n in counts.items()) / 256
 
 
+def test_few_lengths_are_packed_optimally():
+    million = 10 ** 6
+    counts = {1034: 6 * million, 532: 6 * million, 522: 6 * million, 492: 12 * million}
+    plan = packing.solve_configurations(counts, 2048)
+    assert {x: sum(c.get(x, 0) * n for c, n in plan) for x in counts} == counts
+    assert all(sum(x * n for x, n in c.items()) <= 2048 for c, _ in plan)
+    assert sum(n for _, n in plan) == 9 * million
+
+
 def test_simhash_groups_equal_brute_force(spark, odd_documents):
     found = simhash.near_duplicates(odd_documents).where("doc_id is not null").distinct().toPandas()
     prints = dict(zip(found.doc_id, found.fingerprint))
