@@ -17,6 +17,11 @@ from feedlake.sources.tables import read_table
 LEAST_CONFIDENCE = 0.3
 
 
+def number_rows(scratch: Scratch, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number ``_row``, saved so that every later read finds the same numbers."""
+    return scratch.save(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity model, trained on ``labels``, does not call toxic."""
     model = toxicity.train_on(docs, read_table(spark, sf_dir, "labels"))
@@ -30,18 +35,25 @@ def drop_undetermined(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.  Rows without an id stay."""
+    """Keep one row of each group of near copies: one with the smallest id, or any if none has an id."""
     scratch = Scratch(spark, "near-duplicates")
-    copies = scratch.save(simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    return docs.join(small_side(copies, copies.count()), "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(scratch, docs)
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    members = scratch.save(groups.join(rows.select("_row", "doc_id"), "_row"), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    copies = scratch.save(members.select("_row").join(kept, "_row", "left_anti"), "copies")
+    return rows.join(small_side(copies, copies.count()), "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights.  Rows without an id stay once."""
+    """Repeat or leave out documents so that the sources meet their target weights.  Each row counts by itself, whatever its id."""
     scratch = Scratch(spark, "mix")
-    copies = scratch.save(mixing.mix_sources(docs).where("doc_id is not null").groupBy("doc_id").agg(F.max("copies").alias("_copies")), "copies")
-    # Nearly every document has a row here, so the join is a shuffle at any size.
-    mixed = docs.join(copies.hint("merge"), "doc_id", "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
+    rows = number_rows(scratch, docs)
+    mixed = mixing.mix_sources(rows.select(F.col("_row").alias("doc_id"), "source", "text"))
+    copies = scratch.save(mixed.select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies")), "copies")
+    # Every document has a row here, so the join is a shuffle at any size.
+    mixed = rows.join(copies.hint("merge"), "_row")
     return mixed.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
