@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import language, licenses, mixing, packing, sharding, simhash, topk, toxicity, vector_dedup, warc
+from feedlake.llm import decontamination, language, licenses, mixing, packing, ranked_search, sharding, simhash, topk, toxicity, vector_dedup, warc
 from feedlake.sources.tables import read_table
 
 SHARDS = {shard: 1.0 for shard in range(8)}
@@ -60,3 +60,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity scores of all documents, by a model trained on the labelled ones."""
     return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is text of the benchmark, and of how many items."""
+    found = decontamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
