@@ -19,7 +19,7 @@ JVM expressions: no Python runs per row and no shuffle is added.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +31,8 @@ from feedlake.functions import closes_twice, framed_object, iso_utc_timestamp, i
 
 REJECT_REASONS = ("invalid_json", "bad_item", "bad_timestamp", "bad_trade")
 
-#: A text field of an item whose value is neither text nor null.
-MISTYPED_TEXT = r'"(symbol|timestamp|order_id)"\s*:\s*[^"\sn]'
+#: Somewhere in the payload, a field named like a text field of an item has a value that is neither text nor null.
+MAYBE_MISTYPED = r'"(symbol|timestamp|order_id)"\s*:\s*[^"\sn]'
 
 _MSG = "_msg"
 _STATUS = "_status"
@@ -45,8 +45,30 @@ def _any_null(struct: Column, names) -> Column:
     return cond
 
 
-def _classify(frames: DataFrame, item_schema: T.StructType, channel: str, snapshot: bool,
-              item_bad: Callable[[Column], Column], item_ts_ok: Callable[[Column], Column]) -> DataFrame:
+def _not_text(values: Column, names: Sequence[str]) -> Column:
+    """Whether any of the objects ``values`` holds a field of ``names`` that is neither text nor null."""
+    def bad(value: Column) -> Column:
+        kinds = [F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant")) for name in names]
+        return F.array_contains(F.array(*[F.coalesce(kind, F.lit("VOID")).isin("STRING", "VOID") for kind in kinds]), False)
+    return F.coalesce(F.exists(values, bad), F.lit(False))
+
+
+def _mistyped(raw: Column, entry_texts: Sequence[str]) -> Column:
+    """Whether an item, or an entry of its ``bids`` or ``asks``, has a text field of another type.
+
+    Fields of other objects may have any type.  Only payloads that the
+    pattern finds are parsed once more.
+    """
+    items = F.try_variant_get(F.call_function("try_parse_json", raw), "$.data", "array<variant>")
+    found = _not_text(items, ["symbol", "timestamp"])
+    for side in ("bids", "asks") if entry_texts else ():
+        entries = F.transform(items, lambda it: F.try_variant_get(it, f"$.{side}", "array<variant>"))
+        found = found | F.coalesce(F.exists(entries, lambda e: _not_text(e, entry_texts)), F.lit(False))
+    return F.when(raw.rlike(MAYBE_MISTYPED), found).otherwise(F.lit(False))
+
+
+def _classify(frames: DataFrame, item_schema: T.StructType, channel: str, snapshot: bool, item_bad: Callable[[Column], Column],
+              item_ts_ok: Callable[[Column], Column], entry_texts: Sequence[str] = ()) -> DataFrame:
     raw = F.col("raw")
     msg = F.from_json(framed_object(raw), schemas.envelope(item_schema), schemas.STRICT_JSON)
     frames = frames.withColumn(_MSG, msg)
@@ -61,7 +83,7 @@ def _classify(frames: DataFrame, item_schema: T.StructType, channel: str, snapsh
     if not snapshot:
         skipped = skipped | F.coalesce(m["type"] == "snapshot", F.lit(False))
     # The typed parse turns any value of a text field into text.
-    bad_item = m["data"].isNull() | raw.rlike(MISTYPED_TEXT) | F.exists(m["data"], lambda it: it.isNull() | item_bad(it))
+    bad_item = m["data"].isNull() | _mistyped(raw, entry_texts) | F.exists(m["data"], lambda it: it.isNull() | item_bad(it))
     bad_ts = F.exists(m["data"], lambda it: ~item_ts_ok(it))
     status = (F.when(not_json, "invalid_json")
               .when(skipped, "skip")
@@ -81,7 +103,8 @@ def item_heads(classified: DataFrame) -> DataFrame:
         "provider", "feed_symbol", "seq", F.col("item").cast("int").alias("item"), F.col("it.symbol").alias("symbol"), "recv_ts", "msg_type")
 
 
-def _rejects(classified: DataFrame) -> DataFrame:
+def rejected_rows(classified: DataFrame) -> DataFrame:
+    """Rejected frames with their reason."""
     reason = F.when(F.col(_STATUS).isin(*REJECT_REASONS), F.array(F.col(_STATUS)))
     return classified.select(*schemas.FRAME_COLUMNS, F.explode(reason).alias("reason"))
 
@@ -123,7 +146,7 @@ def ticker_rows(classified: DataFrame) -> DataFrame:
 def ticker_decode(frames: DataFrame, snapshot: bool = False) -> tuple[DataFrame, DataFrame]:
     """Ticker frames to ``(tickers, rejects)``: one row per item, ``bid_qyt`` read as ``bid_qty``."""
     c = classify_ticker(frames, snapshot)
-    return ticker_rows(c), _rejects(c)
+    return ticker_rows(c), rejected_rows(c)
 
 
 # ---------------------------------------------------------------- book (L2)
@@ -172,7 +195,7 @@ def book_rows(classified: DataFrame) -> DataFrame:
 def book_decode(frames: DataFrame, snapshot: bool = False) -> tuple[DataFrame, DataFrame]:
     """Book frames to ``(book_levels, rejects)``: one row per price level and side."""
     c = classify_book(frames, snapshot)
-    return book_rows(c), _rejects(c)
+    return book_rows(c), rejected_rows(c)
 
 
 # ---------------------------------------------------------------- orders (L3)
@@ -192,7 +215,7 @@ def _orders_ts_ok(it: Column) -> Column:
 
 
 def classify_orders(frames: DataFrame, snapshot: bool = False) -> DataFrame:
-    return _classify(frames, schemas.ORDER_ITEM, "level3", snapshot, _orders_bad, _orders_ts_ok)
+    return _classify(frames, schemas.ORDER_ITEM, "level3", snapshot, _orders_bad, _orders_ts_ok, ("order_id", "timestamp"))
 
 
 def order_rows(classified: DataFrame, with_event: bool = False) -> DataFrame:
@@ -216,7 +239,7 @@ def order_rows(classified: DataFrame, with_event: bool = False) -> DataFrame:
 def orders_decode(frames: DataFrame, snapshot: bool = False) -> tuple[DataFrame, DataFrame]:
     """L3 frames to ``(order_entries, rejects)``: one row per order entry and side."""
     c = classify_orders(frames, snapshot)
-    return order_rows(c), _rejects(c)
+    return order_rows(c), rejected_rows(c)
 
 
 # ---------------------------------------------------------------- trades
@@ -251,18 +274,12 @@ def trade_rows(classified: DataFrame) -> DataFrame:
 def trade_normalize(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Trade frames to ``(trades, rejects)`` with exact ``DECIMAL(28,10)`` price and quantity."""
     c = classify_trades(frames)
-    return trade_rows(c), _rejects(c)
+    return trade_rows(c), rejected_rows(c)
 
 
-def outcomes(routed: DataFrame) -> DataFrame:
-    """Routed frames with ``outcome``: the route, or ``rejected`` or ``skipped`` where a feed's decoder does so."""
-    normalized = F.col("route") == "normalized"
-    status = (F.when(F.col(_STATUS) == "ok", "normalized").when(F.col(_STATUS) == "skip", "skipped").otherwise("rejected"))
-    found = routed.where(~(normalized & F.col("feed_type").isin(*CLASSIFIERS))).withColumn("outcome", F.col("route"))
-    for feed_type, classify in CLASSIFIERS.items():
-        classified = classify(routed.where(normalized & (F.col("feed_type") == feed_type)))
-        found = found.unionByName(classified.select(*routed.columns, status.alias("outcome")))
-    return found
+def outcome() -> Column:
+    """What became of a classified frame: ``normalized``, ``skipped`` or ``rejected``."""
+    return F.when(F.col(_STATUS) == "ok", "normalized").when(F.col(_STATUS) == "skip", "skipped").otherwise("rejected")
 
 
 CLASSIFIERS = {
@@ -271,3 +288,11 @@ CLASSIFIERS = {
     "book": classify_book,
     "orders": classify_orders,
 }
+
+#: For each feed type, its typed table and the rows that a classified frame gives.
+TYPED_ROWS = {
+    "trades": ("trades", trade_rows),
+    "ticks": ("tickers", ticker_rows),
+    "book": ("book_levels", book_rows),
+    "orders": ("order_entries", order_rows),
+}

@@ -108,9 +108,9 @@ def lifecycle_format(events: DataFrame) -> DataFrame:
 
 
 def write_log_files(lines: DataFrame, path: str) -> None:
-    """Write lines as text, one file per ``log_file`` folder, in ``line_no`` order."""
+    """Write lines as text to a new folder, one file per ``log_file`` folder, in ``line_no`` order."""
     (lines.repartition("log_file").sortWithinPartitions("log_file", "line_no")
-     .select("log_file", "line").write.mode("overwrite").partitionBy("log_file").text(path))
+     .select("log_file", "line").write.partitionBy("log_file").text(path))
 
 
 # ---------------------------------------------------------------- gauges and counters

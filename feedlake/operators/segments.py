@@ -28,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NAME_PATTERN = r"^(trades|book|orders|ticks)_(.+)_([0-9]+)\.bin$"
 U64_MAX_BIGINT = 2**63 - 1
+#: The last millisecond of the year 9999, the latest time that Spark can write.
+LAST_MILLIS = 253_402_300_799_999
 
 SPLIT = T.StructType([
     T.StructField("declared", T.LongType()),
@@ -80,8 +82,9 @@ def read_segment_files(spark, path: str) -> DataFrame:
 def inspect_segments(files: DataFrame) -> DataFrame:
     """Name fields and split results per file (``path, length, content`` as from ``binaryFile``)."""
     base = F.regexp_extract("path", r"([^/]*)$", 1)
-    is_segment = base.rlike(NAME_PATTERN)
     millis = F.regexp_extract(base, NAME_PATTERN, 3).try_cast("bigint")
+    millis = F.when(millis <= LAST_MILLIS, millis)
+    is_segment = base.rlike(NAME_PATTERN) & millis.isNotNull()
     return (files.select("path", "length", "content",
                          F.when(is_segment, F.regexp_extract(base, NAME_PATTERN, 1)).alias("stream_type"),
                          F.when(is_segment, F.regexp_extract(base, NAME_PATTERN, 2)).alias("file_symbol"),
@@ -106,7 +109,7 @@ def segment_messages(files: DataFrame, aliases: DataFrame, provider: str = "krak
     ``pos``), which stay the same whatever other files are imported.
     """
     s = inspect_segments(files)
-    reason = (F.when(F.col("stream_type").isNull() | F.col("flush_ts").isNull(), F.lit("not_segment"))
+    reason = (F.when(F.col("stream_type").isNull(), F.lit("not_segment"))
               .when(F.col("_split.status") != "ok", F.col("_split.status"))
               .when(F.col("_split.bad_utf8"), F.lit("invalid_utf8")))
     s = s.withColumn("_reason", reason)

@@ -16,13 +16,12 @@ from feedlake.operators import candles as cdl
 from feedlake.operators import decode
 from feedlake.operators import lifecycle as lc
 from feedlake.operators import segments as seg
-from feedlake.operators.routing import routed_frames, split_routes, subscription_route
+from feedlake.operators.routing import split_routes, subscription_route
 from feedlake.plans import health
 from feedlake.plans.capture import normalized_frames
 from feedlake.plans.inputs import Capture
 from feedlake.plans.streams import frame_stream, routed_stream
 from feedlake.plans.trades import normalized_trades
-from feedlake.session import work_dir
 from feedlake.sinks.tables import append_new, register_table, replace_days
 from feedlake.streaming.runner import run_available_now
 
@@ -60,36 +59,6 @@ def write_normalized_capture(spark: SparkSession, folder: str, dest: str) -> dic
     return {name: register_table(spark, name, f"{dest}/{name}") for name in tables}
 
 
-def load_delivery(cap: Capture, frames: DataFrame, dest: str, load: int) -> None:
-    """Add delivered frames to the tables below ``dest``; a frame that is there already stays as it is.
-
-    ``frames`` holds every frame and route, unchanged and apart by outcome,
-    with the number of the load that brought it.  The typed tables and
-    ``rejects`` lie beside it.
-    """
-    # One value per calendar day; copies of a frame share it.
-    days = [r.day for r in frames.select(F.to_date("recv_ts").alias("day")).distinct().collect()]
-    routed = subscription_route(frames, cap.subscriptions, cap.capabilities)
-    loaded = decode.outcomes(routed).withColumns({"load": F.lit(load), "day": F.to_date("recv_ts")})
-    append_new(loaded, f"{dest}/frames", [*schemas.FRAME_ID, "route"], ("outcome", "day"), days=days)
-    tables = _typed(lambda feed: routed_frames(frames, cap.subscriptions, cap.capabilities, "normalized", feed))
-    for name, df in tables.items():
-        append_new(df, f"{dest}/{name}", FRAME_KEYS[name], days=days)
-
-
-def capture_increment(spark: SparkSession, folder: str, first_until: str = "2025-03-31 00:00:00",
-                      second_from: str = "2025-03-24 00:00:00", run_dir: str | None = None) -> DataFrame:
-    """Load two overlapping deliveries in turn and account for every frame: how many came to what, and when."""
-    cap = Capture(spark, folder)
-    dest = run_dir or work_dir(spark, "capture_increment")
-    arrived = F.col("recv_ts")
-    for load, delivered in enumerate((arrived < F.lit(first_until).cast("timestamp"), arrived >= F.lit(second_from).cast("timestamp"))):
-        load_delivery(cap, cap.frames.where(delivered), dest, load)
-    return (spark.read.parquet(f"{dest}/frames").groupBy(*schemas.FEED_KEY, "outcome")
-            .agg(F.count(F.lit(1)).alias("frames"), F.count_if(F.col("load") > 0).alias("added"),
-                 F.min("recv_ts").alias("first_recv_ts"), F.max("recv_ts").alias("last_recv_ts")))
-
-
 def stream_normalized_capture(spark: SparkSession, folder: str, dest: str, checkpoints: str) -> dict[str, DataFrame]:
     """The streaming form: one file-sink query per table, each with its own checkpoint."""
     cap = Capture(spark, folder)
@@ -109,13 +78,13 @@ def write_candles(spark: SparkSession, folder: str, dest: str, interval: str = "
 
 
 def write_lifecycle(spark: SparkSession, folder: str, dest: str) -> dict[str, DataFrame]:
-    """Lifecycle events partitioned by day of ``ts`` and unparsed lines by their log file's first write."""
+    """Lifecycle events partitioned by day of ``ts``, and the lines that are no events, by log file.  Both keep earlier loads."""
     events, unparsed = lc.lifecycle_parse(Capture(spark, folder).log_lines)
-    append_new(events.withColumn("day", F.to_date("ts")), f"{dest}/lifecycle", ["log_file", "line_no"])
-    (unparsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("log_file").parquet(f"{dest}/lifecycle_quarantine"))
-    return {"lifecycle": register_table(spark, "lifecycle", f"{dest}/lifecycle"),
-            "lifecycle_quarantine": register_table(spark, "lifecycle_quarantine", f"{dest}/lifecycle_quarantine")}
+    events = events.withColumn("day", F.to_date("ts"))
+    append_new(events, f"{dest}/lifecycle", ["log_file", "line_no"])
+    append_new(unparsed, f"{dest}/lifecycle_quarantine", ["log_file", "line_no"], ["log_file"])
+    return {"lifecycle": register_table(spark, "lifecycle", f"{dest}/lifecycle", events.schema),
+            "lifecycle_quarantine": register_table(spark, "lifecycle_quarantine", f"{dest}/lifecycle_quarantine", unparsed.schema)}
 
 
 def write_health_snapshot(spark: SparkSession, folder: str, dest: str) -> DataFrame:
@@ -126,16 +95,17 @@ def write_health_snapshot(spark: SparkSession, folder: str, dest: str) -> DataFr
 
 def backfill_segments(spark: SparkSession, folder: str, frames_table: str, rejects_path: str,
                       provider: str = "kraken") -> DataFrame:
-    """Add the segment archive's messages to ``frames_table`` and return all of its frames; write rejected files.
+    """Add the segment archive's messages to ``frames_table`` and return all of its frames; add rejected files to theirs.
 
     The table holds each file once.  Its messages get their ``seq`` on
     reading, so older files may be imported after newer ones.
     """
     cap = Capture(spark, folder)
     messages, rejects = seg.segment_messages(cap.segments, cap.aliases, provider)
-    append_new(messages.withColumn("day", F.to_date("recv_ts")), frames_table, ["source_path"], ("feed_type", "day"))
-    rejects.write.mode("overwrite").parquet(rejects_path)
-    return seg.number_messages(spark.read.parquet(frames_table))
+    messages = messages.withColumn("day", F.to_date("recv_ts"))
+    append_new(messages, frames_table, ["source_path"], ("feed_type", "day"))
+    append_new(rejects, rejects_path, ["path"], [])
+    return seg.number_messages(spark.read.schema(messages.schema).parquet(frames_table))
 
 
 def _store_routes(cap: Capture, frames: DataFrame, dest: str) -> None:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlake import schemas
 
@@ -87,8 +88,8 @@ def replace_days(df: DataFrame, path: str, day_column: str = "day", max_rows: in
      .option("maxRecordsPerFile", max_rows).partitionBy(day_column).parquet(path))
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Expose a written table to SQL under ``name`` for this session and return it."""
-    df = spark.read.parquet(path)
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None) -> DataFrame:
+    """Expose a written table to SQL under ``name`` for this session and return it.  A table that may be empty needs its ``schema``."""
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     df.createOrReplaceTempView(name)
     return df

@@ -76,6 +76,24 @@ def test_book_reasons(spark):
     assert snap == ["ok", "ok"]
 
 
+def test_unknown_fields_may_have_any_type_and_name(spark):
+    fields = ('"timestamp":1704067202,', '"symbol":["x"],', '"order_id":{"timestamp":1},')
+    outside = [ok.replace('"type"', field + '"type"') for ok in (TICKER_OK, BOOK_OK, ORDERS_OK) for field in fields]
+    inside = [ok.replace('"data":[{', '"data":[{"note":{' + field + '"x":1},') for ok in (TICKER_OK, BOOK_OK, ORDERS_OK) for field in fields]
+    for payloads in (outside, inside):
+        for i, (feed, classify) in enumerate((("ticks", decode.classify_ticker), ("book", decode.classify_book), ("orders", decode.classify_orders))):
+            assert statuses(classify(frames_df(spark, feed, payloads[3 * i:3 * i + 3]))) == ["ok"] * 3
+
+
+def test_known_text_fields_of_other_types_are_rejected(spark):
+    number = lambda ok, name, text: ok.replace(f'"{name}":"{text}"', f'"{name}":17')
+    assert statuses(decode.classify_book(frames_df(spark, "book", [number(BOOK_OK, "symbol", "BTC/USD")]))) == ["bad_item"]
+    orders = [number(ORDERS_OK, "order_id", "o1"), number(ORDERS_OK, "timestamp", "2024-01-01T00:00:02.500000Z"),
+              BOOK_OK.replace('"channel":"book"', '"channel":"level3"').replace('"qty"', '"timestamp":"2024-01-01T00:00:02Z","order_qty"')
+              .replace('"price"', '"order_id":true,"limit_price"')]
+    assert statuses(decode.classify_orders(frames_df(spark, "orders", orders))) == ["bad_item"] * 3
+
+
 def test_bad_item_wins_over_bad_timestamp(spark):
     two = BOOK_OK.replace('}]}', '},{"symbol":"ETH/USD","bids":[],"asks":[],"timestamp":"bad"}]}')
     assert statuses(decode.classify_book(frames_df(spark, "book", [two]))) == ["bad_item"]

@@ -1,20 +1,69 @@
 import os
+import shutil
 
-from feedlake.plans import capture, writers
+import pytest
 
+from feedlake.plans import capture, deliveries
+from feedlake.plans.inputs import Capture
+from feedlake.sinks.ledger import Ledger
 
-def test_overlapping_deliveries_equal_a_single_load(spark, odd, scratch_dir):
+
+@pytest.fixture()
+def two_days(spark, odd, scratch_dir):
     folder = os.path.join(scratch_dir, "capture")
     for name in ("subscriptions", "capabilities"):
         spark.read.parquet(os.path.join(odd, f"{name}.parquet")).write.parquet(os.path.join(folder, name))
     frames = spark.read.parquet(os.path.join(odd, "feed_frames.parquet"))
-    frames.where("recv_ts >= '2025-03-24' and recv_ts < '2025-03-26'").write.parquet(os.path.join(folder, "feed_frames"))
+    frames.where("recv_ts >= '2025-03-24' and recv_ts < '2025-03-26'").coalesce(1).write.parquet(os.path.join(folder, "feed_frames"))
+    return folder
+
+
+def test_overlapping_deliveries_equal_a_single_load(spark, two_days, scratch_dir):
     run = os.path.join(scratch_dir, "run")
-    routed = [r.recv_ts for r in capture.feed_router(spark, folder).collect()]
-    rejects, trades = capture.frame_rejects(spark, folder).count(), capture.trade_normalized_capture(spark, folder).count()
+    routed = [r.recv_ts for r in capture.feed_router(spark, two_days).collect()]
+    wanted = {"rejects": capture.frame_rejects(spark, two_days), "trades": capture.trade_normalized_capture(spark, two_days),
+              "tickers": capture.ticker_normalized_capture(spark, two_days), "book_levels": capture.book_normalized_capture(spark, two_days),
+              "order_entries": capture.orders_normalized_capture(spark, two_days)}
+    wanted = {name: sorted(map(repr, df.collect())) for name, df in wanted.items()}
     for _ in range(2):
-        rows = writers.capture_increment(spark, folder, "2025-03-25 12:00:00", "2025-03-25 00:00:00", run).collect()
+        rows = deliveries.capture_increment(spark, two_days, "2025-03-25 12:00:00", "2025-03-25 00:00:00", run).collect()
         assert sum(r.frames for r in rows) == len(routed)
         assert sum(r.added for r in rows) == sum((ts.day, ts.hour) >= (25, 12) for ts in routed) > 0
-        assert sum(r.frames for r in rows if r.outcome == "rejected") == rejects == spark.read.parquet(f"{run}/rejects").count()
-        assert spark.read.parquet(f"{run}/trades").count() == trades > 0
+        assert sum(r.frames for r in rows if r.outcome == "rejected") == len(wanted["rejects"])
+        loads = deliveries.Deliveries(Capture(spark, two_days), run)
+        assert {name: sorted(map(repr, loads.table(name).drop("day").collect())) for name in wanted} == wanted
+        assert wanted["trades"] and spark.sql("SELECT count(*) FROM trades").first()[0] == len(wanted["trades"])
+
+
+def test_only_new_files_are_loaded_and_a_broken_load_leaves_nothing(spark, two_days, scratch_dir, monkeypatch):
+    delivered, source = os.path.join(scratch_dir, "delivered"), os.path.join(two_days, "feed_frames")
+    file = next(name for name in os.listdir(source) if name.endswith(".parquet"))
+    os.makedirs(delivered)
+    loads = deliveries.Deliveries(Capture(spark, two_days), os.path.join(scratch_dir, "run"))
+    shutil.copy(os.path.join(source, file), os.path.join(delivered, "one.parquet"))
+    write = Ledger.write
+
+    def broken(self, df, folder, *args, **options):
+        if folder.endswith("/trades"):
+            raise RuntimeError("the load is broken off here")
+        return write(self, df, folder, *args, **options)
+
+    monkeypatch.setattr(Ledger, "write", broken)
+    with pytest.raises(RuntimeError):
+        loads.load_files(delivered)
+    assert loads.store.parts() == {}
+    monkeypatch.setattr(Ledger, "write", write)
+    assert loads.load_files(delivered) == 1
+    frames = loads.table("frames").count()
+    assert frames == capture.feed_router(spark, two_days).count()
+    # The same frames in another file add nothing but the file's name.
+    shutil.copy(os.path.join(source, file), os.path.join(delivered, "two.parquet"))
+    assert [loads.load_files(delivered) for _ in range(2)] == [1, 0]
+    assert loads.table("frames").count() == frames and loads.table("inputs").count() == 2
+
+
+def test_days_without_new_frames_are_not_opened(spark, two_days, scratch_dir):
+    loads = deliveries.Deliveries(Capture(spark, two_days), os.path.join(scratch_dir, "run"))
+    frames = Capture(spark, two_days).frames
+    loads.load(frames.where("recv_ts < '2025-03-25'"))
+    assert loads._known("2025-03-24", "2025-03-24").inputFiles() and not loads._known("2025-03-25", "2025-03-26").inputFiles()

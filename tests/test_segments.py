@@ -72,3 +72,13 @@ def test_import_and_integrity(spark):
     assert report["orders_NEWUSD_1740787200000.bin"] == (1, 0, 0, "truncated")
     assert report["ticks_ABC_1740787200000.bin"] == (1, 1, 1, "trailing_bytes")
     assert report["collector.pid"][3] == "not_segment"
+
+
+def test_flush_times_beyond_the_calendar_are_no_segments(spark):
+    # File names made up for the test.
+    names = [f"cap/book_BTCUSD_{digits}.bin" for digits in ("1740787200000123456", "9" * 40, "253402300800000", "253402300799999")]
+    files = spark.createDataFrame([(name, None, 8, body([])) for name in names], FILE_SCHEMA)
+    found = {r.path: (r.status, r.stream_type, r.flush_ts is None) for r in segment_integrity(files).collect()}
+    assert [found[name] for name in names] == [("not_segment", None, True)] * 3 + [("ok", "book", False)]
+    aliases = spark.createDataFrame([], "file_symbol string, symbol string")
+    assert {r.path: r.reason for r in segment_import(files, aliases)[1].collect()} == {name: "not_segment" for name in names[:3]}

@@ -81,3 +81,20 @@ def test_rollover_stores_closed_periods_and_their_manifest(spark, odd, scratch_d
         assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, wanted.collect()))
         frames = spark.read.parquet(os.path.join(scratch_dir, "weekly", "frames")).count()
         assert frames == stored.agg({"frames": "sum"}).first()[0] > 0
+
+
+def test_quarantines_keep_earlier_loads(spark, scratch_dir):
+    # Log lines and segment files are made up for the test.
+    folder, dest = os.path.join(scratch_dir, "capture"), os.path.join(scratch_dir, "logs")
+    spark.createDataFrame([("BTCUSD", "BTC/USD")], "file_symbol string, symbol string").write.parquet(f"{folder}/symbol_aliases")
+    frames, rejects = os.path.join(scratch_dir, "frames"), os.path.join(scratch_dir, "rejects")
+    for number in (1, 2):
+        lines = spark.createDataFrame([("a.log", number, "no event"), ("a.log", number + 10, "")], "log_file string, line_no bigint, line string")
+        lines.write.mode("overwrite").parquet(f"{folder}/collector_log_lines")
+        file = (f"capture/{number}.pid", None, 1, b"1")
+        spark.createDataFrame([file], FILE_SCHEMA).write.mode("overwrite").parquet(f"{folder}/segment_files")
+        for _ in range(2):
+            stored = writers.write_lifecycle(spark, folder, dest)["lifecycle_quarantine"]
+            writers.backfill_segments(spark, folder, frames, rejects)
+    assert sorted(r.line_no for r in stored.collect()) == [1, 2, 11, 12]
+    assert sorted(r.path for r in spark.read.parquet(rejects).collect()) == ["capture/1.pid", "capture/2.pid"]
