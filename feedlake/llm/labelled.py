@@ -19,12 +19,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> pd.Da
 
     ``docs`` holds the texts, ``labels`` a ``label`` for some ``doc_id``.
     The bound holds at any table size.  Documents are chosen by their ids
-    alone, so that no other text leaves its task.  Held-out rows and null
-    labels never take part.
+    alone, so that no other text leaves its task.  Of rows that share an id,
+    the first label and the first text, as text is ordered, stand for all.
+    Held-out rows and null labels never take part.
     """
     rows = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     share = rows.groupBy("label").agg((F.lit(float(per_label)) / F.count(F.lit(1))).alias("share"))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("sample")), 11) / F.lit(2.0 ** 53)
-    chosen = Scratch(docs.sparkSession, "sample").save(rows.join(share, "label").where(draw < F.col("share")).select("doc_id", "label"), "ids")
-    sample = docs.select("doc_id", "text").join(small_side(chosen, chosen.count()), "doc_id").toPandas()
+    chosen = rows.join(share, "label").where(draw < F.col("share")).groupBy("doc_id").agg(F.min("label").alias("label"))
+    chosen = Scratch(docs.sparkSession, "sample").save(chosen, "ids")
+    sample = docs.select("doc_id", "text").join(small_side(chosen, chosen.count()), "doc_id")
+    sample = sample.groupBy("doc_id", "label").agg(F.min("text").alias("text")).toPandas()
     return sample.sort_values(["doc_id", "label"], kind="stable").reset_index(drop=True)[["text", "label"]]

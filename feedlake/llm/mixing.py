@@ -68,13 +68,13 @@ def mix_sources(docs: DataFrame, cap: int = 3, cycle: int = 3) -> DataFrame:
     by size class, which keeps each source within about one document of its
     target; a few repairs then add or remove the document that fits the
     rest best.  No randomness is used, so reruns agree.  Null or blank
-    texts have size 0; a source without words has target 0; repeated rows
-    count each; no rows give no rows.  Other columns are ignored.
+    texts have size 0; a source without words has target 0; each row counts
+    by itself, whatever its id; no rows give no rows.  Other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
     words = docs.select("doc_id", F.col("source").isNull().alias("no_source"), F.coalesce("source", F.lit("")).alias("source"),
                         word_count(F.col("text")).alias("size"))
-    sized = scratch.save(words, "sized")
+    sized = scratch.save(words.withColumn("row", F.monotonically_increasing_id()), "sized")
     group = ["no_source", "source"]
     place = F.row_number().over(Window.orderBy(*group)) - 1
     sources = (sized.groupBy(*group).agg(F.sum("size").alias("source_size"))
@@ -92,18 +92,18 @@ def mix_sources(docs: DataFrame, cap: int = 3, cycle: int = 3) -> DataFrame:
     rounded = scratch.save(ranked.withColumn("copies", F.least(copies, F.lit(cap))).drop("rank", "rate", "weight"), "rounded")
 
     open_ = rounded.groupBy(*group).agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("rest"))
-    open_ = open_.withColumn("changes", F.expr("cast(array() as array<struct<id:bigint,by:int>>)"))
+    open_ = open_.withColumn("changes", F.expr("cast(array() as array<struct<row:bigint,by:int>>)"))
     for _ in range(REPAIRS):
         up = F.col("rest") > 0
         fits = (F.col("size") > 0) & F.when(up, F.col("copies") < cap).otherwise(F.col("copies") > 0)
-        fits &= ~F.exists("changes", lambda c: c["id"] == F.col("doc_id")) & (F.abs(F.abs("rest") - F.col("size")) < F.abs("rest"))
-        best = F.min(F.when(fits, F.struct(F.abs(F.abs("rest") - F.col("size")).alias("left"), F.col("doc_id").alias("id"), "size")))
+        fits &= ~F.exists("changes", lambda c: c["row"] == F.col("row")) & (F.abs(F.abs("rest") - F.col("size")) < F.abs("rest"))
+        best = F.min(F.when(fits, F.struct(F.abs(F.abs("rest") - F.col("size")).alias("left"), "doc_id", "row", "size")))
         sign = F.when(up, 1).otherwise(-1)
-        open_ = (rounded.select(*group, "doc_id", "size", "copies").join(small_side(open_, known), group)
+        open_ = (rounded.select(*group, "doc_id", "row", "size", "copies").join(small_side(open_, known), group)
                  .groupBy(*group).agg(F.first("rest").alias("rest"), F.first("changes").alias("changes"), best.alias("best"))
                  .withColumn("changes", F.when(F.col("best").isNull(), F.col("changes")).otherwise(
-                     F.concat("changes", F.array(F.struct(F.col("best.id").alias("id"), sign.cast("int").alias("by"))))))
+                     F.concat("changes", F.array(F.struct(F.col("best.row").alias("row"), sign.cast("int").alias("by"))))))
                  .withColumn("rest", F.col("rest") - F.coalesce(F.col("best.size"), F.lit(0)) * sign).drop("best"))
-    change = F.aggregate("changes", F.lit(0), lambda n, c: n + F.when(c["id"] == F.col("doc_id"), c["by"]).otherwise(0))
+    change = F.aggregate("changes", F.lit(0), lambda n, c: n + F.when(c["row"] == F.col("row"), c["by"]).otherwise(0))
     mixed = rounded.join(small_side(scratch.save(open_, "changes"), known), group).withColumn("copies", F.col("copies") + change)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")

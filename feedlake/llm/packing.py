@@ -23,6 +23,8 @@ VOCABULARY = "byte_bpe_50k"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Latin text, on which both tokenizer libraries agree about letters, digits and white space.
 PLAIN = re.compile(r"[\t\n\r\x20-\x7e¡-ſ]*")
+#: White space this long makes the faster library fail.
+LONG_SPACE, LONG = re.compile(r"\s{100000}"), 100_000
 #: Differences that count as none in the linear program, and changes of its basis after which the inverse is computed anew.
 TOLERANCE, REFRESH = 1e-9, 500
 #: Weight of the prices with the highest proven bound when contents are sought.
@@ -46,12 +48,13 @@ def token_ids(text: str | None, folder: str) -> np.ndarray:
     """The text's token ids and the id that ends a document.
 
     Plain Latin text takes the faster of two libraries with the same
-    vocabulary and merges; any other text, and any that may hold the name of
-    a special token, takes the one that defines them.
+    vocabulary and merges.  Any other text, and any that may hold the name of
+    a special token or very long white space, takes the one that defines them.
     """
     fast, exact = _encoders(folder)
     text = text or ""
-    ids = fast.encode_ordinary(text) if PLAIN.fullmatch(text) and "<|" not in text else exact.encode(text, add_special_tokens=False).ids
+    plain = PLAIN.fullmatch(text) and "<|" not in text and not (len(text) >= LONG and LONG_SPACE.search(text))
+    ids = fast.encode_ordinary(text) if plain else exact.encode(text, add_special_tokens=False).ids
     return np.array([*ids, END_OF_DOCUMENT], dtype="<u4")
 
 
