@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.operators import candles as cdl
 from feedlake.operators import decode
 from feedlake.operators.archive import ARCHIVE_PARTITIONS
 from feedlake.operators.routing import maybe_broadcast, routed_frames, usable_subscriptions
 from feedlake.plans.inputs import Capture
 from feedlake.session import work_dir
-from feedlake.sinks.tables import append_new, collapse_updates, merge_frames, read_master_frames, replace_days, write_updates
+from feedlake.sinks.tables import append_new, collapse_updates, merge_frames, read_master_frames, write_updates
 from feedlake.sources import frame_scan, log_scan
 from feedlake.sources.tables import table_path
 from feedlake.streaming import operators as so
+from feedlake.streaming.emission import CandleTable, SegmentTable
 from feedlake.streaming.runner import run_available_now
 
 MAX_FILES_PER_TRIGGER = 1
@@ -72,10 +72,9 @@ def count_batches_stream(spark: SparkSession, folder: str, capacity: int = 100,
     """Finished count-based segments, appended as each key gathers ``T`` frames."""
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "count_batches_stream")
-    segments = so.count_batches_stream(frame_stream(cap), capacity, trigger)
-    run_available_now(segments.writeStream.format("parquet").outputMode("append"), f"{run}/checkpoint",
-                      f"{run}/segments")
-    return spark.read.parquet(f"{run}/segments")
+    table = SegmentTable(spark, run, capacity, trigger)
+    run_available_now(frame_stream(cap).writeStream.foreachBatch(table.add), f"{run}/checkpoint")
+    return table.segments()
 
 
 def raw_archive_stream(spark: SparkSession, folder: str, max_rows: int = 100_000,
@@ -120,33 +119,18 @@ def ticker_latest_upsert(spark: SparkSession, folder: str, run_dir: str | None =
 
 def candle_stream(spark: SparkSession, folder: str, interval: str = "1 hour", watermark: str = "10 minutes",
                   run_dir: str | None = None) -> DataFrame:
-    """Candles from the normalized trade stream, each window returned once the newest trade is ``watermark`` past its end.
+    """Candles from the normalized trade stream, each written once the newest trade is ``watermark`` past its window's end.
 
-    A trade that comes later still counts: every micro-batch stores its
-    trades and rebuilds the days of windows that it touches.
+    A trade that comes later still counts: its candle is written again as a
+    correction.  Returned is the latest version of each candle.
     """
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "candle_stream")
-    trades, candles = f"{run}/trades", f"{run}/candles"
-
-    def decoded(frames: DataFrame) -> DataFrame:
-        routed = routed_frames(frames, cap.subscriptions, cap.capabilities, "normalized", "trades")
-        # A trade is stored under the day on which its window starts, so a day holds all trades of its candles.
-        return (decode.trade_rows(decode.classify_trades(routed))
-                .withColumn("day", F.to_date(F.window("event_ts", interval)["start"])))
-
-    def built(stored: DataFrame) -> DataFrame:
-        return cdl.candle_build(stored, interval).withColumn("day", F.to_date("start_ts"))
-
-    def rebuild(batch: DataFrame, _: int) -> None:
-        new = decoded(batch)
-        days = [r.day for r in new.select("day").distinct().collect()]
-        append_new(new, trades, ["provider", "symbol", "seq"], same_day=True)
-        stored = batch.sparkSession.read.schema(new.schema).parquet(trades)
-        replace_days(built(stored.where(F.col("day").isin(days))), candles)
-
-    run_available_now(frame_stream(cap).writeStream.foreachBatch(rebuild), f"{run}/checkpoint")
-    stored = spark.read.schema(decoded(cap.frames).schema).parquet(trades)
-    newest = F.lit(stored.agg(F.unix_micros(F.max("event_ts"))).first()[0]).cast("bigint")
-    closed = F.col("end_ts") <= F.timestamp_micros(newest) - F.expr(f"INTERVAL {watermark}")
-    return spark.read.schema(built(stored).schema).parquet(candles).where(closed).drop("day")
+    table = CandleTable(spark, run, interval, watermark)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        routed = routed_frames(batch, cap.subscriptions, cap.capabilities, "normalized", "trades")
+        table.add(decode.trade_rows(decode.classify_trades(routed)), batch_id)
+
+    run_available_now(frame_stream(cap).writeStream.foreachBatch(add), f"{run}/checkpoint")
+    return table.current()

@@ -1,4 +1,4 @@
-"""Streaming operators.  Each takes a streaming DataFrame and returns one, or is a state function.
+"""Streaming operators.  Each takes a streaming DataFrame and returns one.
 
 Exactly-once results rely on the checkpoint: deduplication and aggregate
 state live in the state store (RocksDB is advisable for large state), and
@@ -8,22 +8,11 @@ micro-batch on replay.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlake import schemas
 from feedlake.operators import lifecycle as lc
-from feedlake.operators.metrics import batch_threshold
-
-# Ship this module's state function with the task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KEY = schemas.FEED_KEY
 
@@ -49,45 +38,6 @@ def feed_up_stream(lines: DataFrame) -> DataFrame:
             .agg(F.max_by("_up", F.struct(*lc.ORDER)).cast("int").alias("up")))
 
 
-SEGMENT_OUT = T.StructType([
-    T.StructField("provider", T.StringType()), T.StructField("symbol", T.StringType()),
-    T.StructField("feed_type", T.StringType()), T.StructField("seq", T.LongType()),
-    T.StructField("segment_id", T.LongType()), T.StructField("pos", T.IntegerType()),
-])
-SEGMENT_STATE = T.StructType([
-    T.StructField("next_segment", T.LongType()),
-    T.StructField("pending", T.ArrayType(T.LongType())),
-])
-
-
-def _segmenter(threshold: int):
-    def emit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        next_segment, pending = (state.get if state.exists else (0, []))
-        seqs = sorted(list(pending or []) + [int(s) for b in batches for s in b["seq"]])
-        full = len(seqs) // threshold
-        rows = []
-        for s in range(full):
-            chunk = seqs[s * threshold:(s + 1) * threshold]
-            rows += [(*key, seq, next_segment + s, pos) for pos, seq in enumerate(chunk)]
-        state.update((next_segment + full, seqs[full * threshold:]))
-        if rows:
-            yield pd.DataFrame(rows, columns=[f.name for f in SEGMENT_OUT.fields])
-    return emit
-
-
-def count_batches_stream(frames: DataFrame, capacity: int = 100, trigger: float = 0.29) -> DataFrame:
-    """Emit a segment of ``T`` frames each time a key has gathered ``T``; the rest waits in state.
-
-    State per key is the next segment id and fewer than ``T`` pending seqs,
-    so it stays bounded however long the stream runs.  Within a segment
-    ``pos`` follows seq; membership follows arrival order.
-    """
-    t = batch_threshold(capacity, trigger)
-    ids = distinct_text_stream(frames).select(*schemas.FRAME_ID)
-    return ids.groupBy(*KEY).applyInPandasWithState(
-        _segmenter(t), SEGMENT_OUT, SEGMENT_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
 def latest_ticker_stream(tickers: DataFrame) -> DataFrame:
     """Per (provider, item symbol): values of the newest item and the count of items (update mode)."""
     order = F.struct("event_ts", "recv_ts", "feed_symbol", "seq", "item")
