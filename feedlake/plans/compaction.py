@@ -83,7 +83,7 @@ def file_report(store: Ledger, as_of: str) -> DataFrame:
 
 
 def archive_compact(spark: SparkSession, folder: str, as_of: str = "2025-03-31 00:00:00", max_rows: int = 10_000,
-                    loads: int = 3, run_dir: str | None = None) -> DataFrame:
+                    loads: int = 2, run_dir: str | None = None) -> DataFrame:
     """Archive the frames of raw subscriptions in several loads, merge the closed weeks, and report their files."""
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "archive_compact")

@@ -31,7 +31,7 @@ class Deliveries:
         self.cap, self.spark, self.dest = cap, cap.spark, dest
         self.store = Ledger(cap.spark, f"{dest}/table")
 
-    def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def table(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         """One of the tables, also registered for SQL under its name."""
         found = self.store.read(schema, lambda facts: facts["table"] == name)
         found.createOrReplaceTempView(name)
@@ -78,7 +78,7 @@ class Deliveries:
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(path)
         listed = listed.select("path", F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_size").alias("bytes"),
                                F.col("_metadata.file_modification_time").alias("modified"))
-        done = self.table("inputs", T._parse_datatype_string(INPUTS))
+        done = self.table("inputs", INPUTS)
         new = listed.join(done, ["uri", "bytes", "modified"], "left_anti")
         paths = [r.path for r in new.select("path").collect()]
         if paths:

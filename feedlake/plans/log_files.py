@@ -64,7 +64,7 @@ def load_log_folder(spark: SparkSession, path: str, dest: str) -> DataFrame:
     store = Ledger(spark, f"{dest}/table")
     held = store.parts()
     old = [part for part, facts in held.items() if facts["kind"] == "progress"]
-    progress = store.read_parts(T._parse_datatype_string(PROGRESS), old)
+    progress = store.read_parts(PROGRESS, old)
     known = progress.select("log_file", F.col("lines").alias("known"), F.col("bytes").alias("known_bytes"))
     grown = (_files(spark, path).join(known, "log_file", "left").where(F.col("bytes") > F.coalesce("known_bytes", F.lit(0))))
     grown = materialize(grown, "grown_log_files")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.operators import candles as cdl
-from feedlake.operators import decode, quotes
+from feedlake.operators import correlations, decode, quotes
 from feedlake.plans.capture import all_text_frames, normalized_frames
 from feedlake.plans.inputs import Capture
 from feedlake.session import materialize
@@ -55,6 +55,12 @@ def backtest_panel(spark: SparkSession, folder: str, interval: str = "1 hour") -
     return quotes.backtest_panel(candles, all_tickers(cap), interval)
 
 
+def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How the hourly returns of each two quoted instruments move together."""
+    returns = materialize(correlations.hourly_returns(all_tickers(Capture(spark, folder))), "returns")
+    return correlations.return_correlations(returns, returns.count())
+
+
 def normalized_union(spark: SparkSession, folder: str) -> DataFrame:
     """Normalized trades, book levels and hourly candles as one tagged table."""
     cap = Capture(spark, folder)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedlake import schemas
 from feedlake.operators.candles import candle_build
@@ -38,7 +37,7 @@ class _BatchTable:
         self.spark, self.dest, self.store = spark, dest, Ledger(spark, f"{dest}/table")
 
     def read(self, table: str, schema: str, wanted=lambda facts: True) -> DataFrame:
-        return self.store.read(T._parse_datatype_string(schema), lambda facts: facts["table"] == table and wanted(facts))
+        return self.store.read(schema, lambda facts: facts["table"] == table and wanted(facts))
 
     def done(self, batch_id: int) -> bool:
         return any(facts["batch"] >= batch_id for facts in self.store.parts().values())
