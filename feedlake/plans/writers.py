@@ -94,15 +94,17 @@ def write_health_snapshot(spark: SparkSession, folder: str, dest: str) -> DataFr
 
 
 def backfill_segments(spark: SparkSession, folder: str, frames_table: str, rejects_path: str,
-                      provider: str = "kraken") -> DataFrame:
+                      provider: str = "kraken", segments: str | None = None) -> DataFrame:
     """Add the segment archive's messages to ``frames_table`` and return all of its frames; add rejected files to theirs.
 
-    The table holds each file once.  Its messages get their ``seq`` on
-    reading, so older files may be imported after newer ones.
+    The archive is the capture's table of segment files, or the folder
+    ``segments`` with such files of any size.  The table holds each file
+    once.  Its messages get their ``seq`` on reading, so older files may be
+    imported after newer ones.
     """
     cap = Capture(spark, folder)
-    messages, rejects = seg.segment_messages(cap.segments, cap.aliases, provider)
-    messages = messages.withColumn("day", F.to_date("recv_ts"))
+    found = seg.segment_folder_messages(spark, segments, cap.aliases, provider) if segments else seg.segment_messages(cap.segments, cap.aliases, provider)
+    messages, rejects = found[0].withColumn("day", F.to_date("recv_ts")), found[1]
     append_new(messages, frames_table, ["source_path"], ("feed_type", "day"))
     append_new(rejects, rejects_path, ["path"], [])
     return seg.number_messages(spark.read.schema(messages.schema).parquet(frames_table))

@@ -1,10 +1,12 @@
 import datetime as dt
+import os
 import struct
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedlake.operators.segments import segment_import, segment_integrity, split_segment
+from feedlake.operators.segments import segment_folder_messages, segment_import, segment_integrity, segment_messages, split_segment
+from feedlake.plans.inputs import Capture
 
 FILE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 
@@ -82,3 +84,21 @@ def test_flush_times_beyond_the_calendar_are_no_segments(spark):
     assert [found[name] for name in names] == [("not_segment", None, True)] * 3 + [("ok", "book", False)]
     aliases = spark.createDataFrame([], "file_symbol string, symbol string")
     assert {r.path: r.reason for r in segment_import(files, aliases)[1].collect()} == {name: "not_segment" for name in names[:3]}
+
+
+def test_large_files_are_read_in_stretches(spark, odd, scratch_dir):
+    # Besides the capture's files there are some made up for the test: damaged ones, and one without messages.
+    files = {r.path: bytes(r.content) for r in Capture(spark, odd).segments.collect()}
+    files |= {f"cap ture/{name}": data for name, data in {
+        "book_BTCUSD_1740787200000.bin": body(["é", "", "x" * 5000, "y"]), "book_BTCUSD_1740787200001.bin": body(["a", b"\xff", "b"]),
+        "book_BTCUSD_1740787200002.bin": body([]), "book_BTCUSD_1740787200003.bin": body(["a"]) + b"z", "orders_A_1740787200004.bin": body(["a", "b"], 3),
+        "ticks_A_1740787200006.bin": body(["a"])[:12], "ticks_A_x.bin": body(["a"])}.items()}
+    for path, data in files.items():
+        os.makedirs(os.path.dirname(f"{scratch_dir}/{path}"), exist_ok=True)
+        with open(f"{scratch_dir}/{path}", "wb") as file:
+            file.write(data)
+    aliases = Capture(spark, odd).aliases
+    table = spark.createDataFrame([(f"file:{scratch_dir}/{path}", None, len(data), bytearray(data)) for path, data in files.items()], FILE_SCHEMA)
+    wanted, found = segment_messages(table, aliases), segment_folder_messages(spark, scratch_dir, aliases, stretch_bytes=3000)
+    for a, b in zip(wanted, found):
+        assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect())) != []
