@@ -16,11 +16,11 @@ from feedlake.operators.archive import ARCHIVE_PARTITIONS
 from feedlake.operators.routing import maybe_broadcast, routed_frames, usable_subscriptions
 from feedlake.plans.inputs import Capture
 from feedlake.session import work_dir
-from feedlake.sinks.tables import append_new, collapse_updates, merge_frames, read_master_frames, write_updates
+from feedlake.sinks.tables import append_new, merge_frames, read_master_frames
 from feedlake.sources import frame_scan, log_scan
 from feedlake.sources.tables import table_path
 from feedlake.streaming import operators as so
-from feedlake.streaming.emission import CandleTable, SegmentTable
+from feedlake.streaming.emission import CandleTable, LatestTable, SegmentTable
 from feedlake.streaming.runner import run_available_now
 
 MAX_FILES_PER_TRIGGER = 1
@@ -40,19 +40,18 @@ def routed_stream(cap: Capture, frames: DataFrame, mode: str, feed_type: str | N
     return so.distinct_text_stream(frames.join(keys, schemas.FEED_KEY, "left_semi"))
 
 
-def _update_log(df: DataFrame, run: str) -> str:
-    out = f"{run}/updates"
-    writer = df.writeStream.outputMode("update").foreachBatch(lambda b, i: write_updates(b, i, out))
-    run_available_now(writer, f"{run}/checkpoint")
-    return out
+def _latest(df: DataFrame, run: str, key: list[str]) -> DataFrame:
+    """Run a stream of changed rows to its end and return the latest row of each key."""
+    table = LatestTable(df.sparkSession, run, key)
+    run_available_now(df.writeStream.outputMode("update").foreachBatch(table.add), f"{run}/checkpoint")
+    return table.current()
 
 
 def messages_total_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Per-key count of distinct text frames, kept current micro-batch by micro-batch."""
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "messages_total_stream")
-    out = _update_log(so.messages_total_stream(frame_stream(cap)), run)
-    return collapse_updates(spark, out, schemas.FEED_KEY, ["messages"])
+    return _latest(so.messages_total_stream(frame_stream(cap)), run, schemas.FEED_KEY)
 
 
 def feed_up_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -61,8 +60,7 @@ def feed_up_stream(spark: SparkSession, folder: str, run_dir: str | None = None)
     run = run_dir or work_dir(spark, "feed_up_stream")
     lines = log_scan(spark, table_path(folder, "collector_log_lines"), streaming=True,
                      max_files_per_trigger=MAX_FILES_PER_TRIGGER)
-    out = _update_log(so.feed_up_stream(lines), run)
-    gauges = collapse_updates(cap.spark, out, schemas.FEED_KEY, ["up"])
+    gauges = _latest(so.feed_up_stream(lines), run, schemas.FEED_KEY)
     # One row per feed key: the total over this small table needs no exchange of log lines.
     return gauges.withColumn("running", F.sum("up").over(Window.partitionBy()).cast("bigint"))
 
@@ -112,9 +110,7 @@ def ticker_latest_upsert(spark: SparkSession, folder: str, run_dir: str | None =
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "ticker_latest_upsert")
     tickers = decode.ticker_rows(decode.classify_ticker(routed_stream(cap, frame_stream(cap), "normalized", "ticks")))
-    out = _update_log(so.latest_ticker_stream(tickers), run)
-    return collapse_updates(spark, out, ["provider", "symbol"],
-                            ["event_ts", "bid", "ask", "last", "volume", "vwap", "updates"])
+    return _latest(so.latest_ticker_stream(tickers), run, ["provider", "symbol"])
 
 
 def candle_stream(spark: SparkSession, folder: str, interval: str = "1 hour", watermark: str = "10 minutes",

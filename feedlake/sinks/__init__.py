@@ -1,5 +1,6 @@
-"""Table writers: partitioned appends, keyed merges and append-only update logs."""
+"""Table writers: partitioned appends, keyed merges, and tables that change in whole steps."""
 
-from feedlake.sinks.tables import append_new, collapse_updates, merge_frames, write_updates
+from feedlake.sinks.ledger import Ledger
+from feedlake.sinks.tables import append_new, merge_frames
 
-__all__ = ["append_new", "collapse_updates", "merge_frames", "write_updates"]
+__all__ = ["Ledger", "append_new", "merge_frames"]

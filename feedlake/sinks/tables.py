@@ -60,24 +60,6 @@ def read_master_frames(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*schemas.FRAME_COLUMNS)
 
 
-def write_updates(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Store one micro-batch of updated rows under its batch id.
-
-    Dynamic overwrite of the ``batch_id`` partition makes a replayed batch
-    replace its earlier attempt instead of adding to it.
-    """
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
-def collapse_updates(spark: SparkSession, path: str, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current table of an update log: for each key, the values of its latest batch."""
-    log = spark.read.parquet(path)
-    latest = F.max_by(F.struct(*values), "batch_id")
-    return log.groupBy(*key).agg(latest.alias("_v")).select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def replace_days(df: DataFrame, path: str, day_column: str = "day", max_rows: int = 1_000_000) -> None:
     """Write ``df`` partitioned by ``day_column``, replacing exactly the days it holds.
 

@@ -1,6 +1,6 @@
-"""Count-based segments and candles that leave a stream once they are complete.
+"""Tables that micro-batches change: latest values, and segments and candles that leave a stream once they are complete.
 
-Both keep what is still open in a table (:class:`~feedlake.sinks.ledger.Ledger`)
+They keep what is still open in a table (:class:`~feedlake.sinks.ledger.Ledger`)
 instead of operator state.  A micro-batch changes that table and the output
 in one commit that carries its number, so a micro-batch that Spark repeats
 after a failure changes nothing.
@@ -20,6 +20,8 @@ from feedlake.session import materialize
 from feedlake.sinks.ledger import Ledger
 
 KEY = schemas.FEED_KEY
+#: Parts of a table of latest rows that are merged at once.
+MERGE_EVERY = 10
 _IDS = "provider string, symbol string, feed_type string, seq bigint"
 WAITING = f"{_IDS}, day date"
 SEGMENTS = f"{_IDS}, segment_id bigint, pos int, day date"
@@ -57,6 +59,35 @@ def _meets(days: dict[str, str]):
     return lambda facts: facts["first_day"] <= days["last_day"] and facts["last_day"] >= days["first_day"]
 
 
+class LatestTable(_BatchTable):
+    """The latest row of each key, from a stream that sends changed rows.
+
+    Each micro-batch adds its rows.  After every ``MERGE_EVERY`` of them
+    the latest rows take the place of all others, so reading costs the same
+    after ten micro-batches and after ten thousand.
+    """
+
+    def __init__(self, spark: SparkSession, dest: str, key: list[str]):
+        super().__init__(spark, dest)
+        self.key = key
+
+    def current(self) -> DataFrame:
+        return self._latest(self.store.read(None)).drop("batch_id")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in rows.columns if name not in self.key])
+        return rows.groupBy(*self.key).agg(F.max_by(values, "batch_id").alias("v")).select(*self.key, "v.*")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        if self.done(batch_id):
+            return
+        rows, held = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.store.parts()
+        if len(held) < MERGE_EVERY:
+            self.commit(batch_id, {"latest": rows.coalesce(1)})
+        else:
+            self.commit(batch_id, {"latest": self._latest(self.store.read(None).unionByName(materialize(rows, "updates")))}, ("latest",))
+
+
 class SegmentTable(_BatchTable):
     """Segments of ``T`` frames of a feed key, written when the key has gathered ``T``.
 

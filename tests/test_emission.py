@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.operators.candles import candle_build
-from feedlake.streaming.emission import CandleTable, SegmentTable
+from feedlake.streaming.emission import CandleTable, LatestTable, SegmentTable
 
 
 def test_a_dominant_key_is_ranked_in_buckets(spark, scratch_dir):
@@ -46,3 +46,14 @@ def test_each_window_is_written_once_and_corrected_for_late_trades(spark, scratc
     wanted = candle_build(made({r for rows in batches for r in rows}), "1 hour").where("start_ts < '2025-03-01 06:00:00'")
     assert sorted(map(tuple, table.current().select(wanted.columns).collect())) == sorted(map(tuple, wanted.collect()))
     assert schemas.PRICE == table.current().schema["open"].dataType
+
+
+def test_reading_latest_rows_costs_the_same_after_many_batches(spark, scratch_dir):
+    table, wanted = LatestTable(spark, scratch_dir, ["k"]), {}
+    for number in range(23):
+        rows = [(k, number) for k in range(number % 5, 7)]
+        for _ in range(2):
+            table.add(spark.createDataFrame(rows, "k int, n int"), number)
+        wanted |= dict(rows)
+        assert len(table.store.parts()) <= 10
+    assert dict(map(tuple, table.current().collect())) == wanted
