@@ -1,8 +1,5 @@
-"""Corpus preparation for language-model training: deduplication, filtering, mixing, packing, search and storage."""
+"""Corpus preparation for language-model training: deduplication, filtering, mixing, packing, search and storage.
 
-import sys
-
-from pyspark import cloudpickle
-
-# Ship the operators' Python code with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+The operators' Python code runs in tasks, so the executors need this package:
+install it there, or ship it with ``--py-files``.
+"""
