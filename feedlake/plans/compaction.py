@@ -90,6 +90,6 @@ def archive_compact(spark: SparkSession, folder: str, as_of: str = "2025-03-31 0
     store = Ledger(spark, f"{run}/table")
     frames = routed_frames(cap.frames, cap.subscriptions, cap.capabilities, "raw").drop("frame_kind")
     for load in range(loads):
-        add_to_archive(store, frames.where(F.pmod("seq", F.lit(loads)) == load), f"{run}/archive")
+        add_to_archive(store, frames.where(F.pmod(F.xxhash64("seq"), F.lit(loads)) == load), f"{run}/archive")
     merge_closed_weeks(store, f"{run}/archive", as_of, max_rows)
     return file_report(store, as_of)
