@@ -1,12 +1,10 @@
 """Maintained order books (L2 price levels, L3 resting orders) rebuilt from decoded messages.
 
 Replaying messages one by one would need each book in a single task.  The
-end state has a declarative form instead: a snapshot clears its book, so
-only messages at or after a book's last snapshot matter, and within those
-the last write to each price level (or order id) wins.  Both steps are
-aggregates (``max_by`` over an ordering struct), which combine partially
-before their shuffle; the per-book snapshot table is small, and adaptive
-execution broadcasts it once its measured size allows.
+end state has a declarative form instead: the last write to each price level
+(or order id) wins, unless a snapshot has cleared the book since.  Snapshots
+come as rows of their own among the levels, so one aggregate over one pass of
+the messages finds both; it combines partially before its shuffle.
 """
 
 from __future__ import annotations
@@ -15,37 +13,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.operators.intervals import nearest_mark
-
+from feedlake.session import materialize
 
 BOOK = ["provider", "symbol"]
 
 
-def _item_order() -> F.Column:
-    return F.struct("recv_ts", "feed_symbol", "seq", "item")
-
-
-def _after_last_snapshot(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """Rows of items at or after the last snapshot item of their book (all rows if it has none).
+def _last_writes(rows: DataFrame, place: list[str], values: list[str], order: F.Column) -> DataFrame:
+    """The last write to each ``place`` of a book as ``_last``, without those that a later snapshot has cleared.
 
-    Snapshots come from ``items``: one without levels has no rows but still clears its book.
+    ``rows`` hold a mark for each snapshot, whose ``place`` is null and which
+    comes before the snapshot's own levels in ``order``.
     """
-    last = (items.where(F.col("msg_type") == "snapshot")
-            .groupBy(*BOOK).agg(F.max(_item_order()).alias("_snap")))
-    joined = rows.join(last, BOOK, "left")
-    return joined.where(F.col("_snap").isNull() | (_item_order() >= F.col("_snap"))).drop("_snap")
+    last = materialize(rows.groupBy(*BOOK, *place).agg(F.max_by(F.struct(*values), order).alias("_last"), F.max(order).alias("_at")), "last_writes")
+    cleared = last.where(F.col(place[0]).isNull()).select(*BOOK, F.col("_at").alias("_cleared"))
+    return (last.where(F.col(place[0]).isNotNull()).join(cleared, BOOK, "left")
+            .where(F.col("_cleared").isNull() | (F.col("_at") >= F.col("_cleared"))))
 
 
-def book_state(levels: DataFrame, items: DataFrame) -> DataFrame:
+def book_state(levels: DataFrame) -> DataFrame:
     """Final L2 book per (provider, item symbol): one row per live (side, price) with qty > 0.
 
-    ``levels`` are decoded book rows with snapshots included, ``items`` the heads of their items.  Within one
-    item, bids come before asks and levels follow their list position, so a
-    later level at the same price overrides an earlier one.
+    ``levels`` are decoded book rows with snapshots and their marks.  Within
+    one item, bids come before asks and levels follow their list position, so
+    a later level at the same price overrides an earlier one.
     """
-    live = _after_last_snapshot(levels, items)
     order = F.struct("recv_ts", "feed_symbol", "seq", "item", "pos")
-    last = (live.groupBy(*BOOK, "side", "price")
-            .agg(F.max_by(F.struct("qty", "seq", "event_ts"), order).alias("_last")))
+    last = _last_writes(levels, ["side", "price"], ["qty", "seq", "event_ts"], order)
     return (last.where(F.col("_last.qty") > 0)
             .select(*BOOK, "side", "price", F.col("_last.qty").alias("qty"),
                     F.col("_last.seq").alias("last_seq"), F.col("_last.event_ts").alias("last_event_ts")))
@@ -66,12 +59,10 @@ def order_lifecycle(entries: DataFrame) -> DataFrame:
                     F.col("_last.qty").alias("qty"), F.col("_last.event").alias("event")))
 
 
-def l3_book(entries: DataFrame, items: DataFrame) -> DataFrame:
+def l3_book(entries: DataFrame) -> DataFrame:
     """Orders still resting at the end: the last entry of each id after the book's last snapshot,
-    unless that entry deletes it (event ``delete`` or qty 0)."""
-    live = _after_last_snapshot(entries, items)
-    last = (live.groupBy(*BOOK, "order_id")
-            .agg(F.max_by(F.struct("side", "price", "qty", "event", "seq"), _entry_order()).alias("_last")))
+    unless that entry deletes it (event ``delete`` or qty 0).  ``entries`` hold the marks of snapshots."""
+    last = _last_writes(entries, ["order_id"], ["side", "price", "qty", "event", "seq"], _entry_order())
     removed = (F.coalesce(F.col("_last.event") == "delete", F.lit(False)) | (F.col("_last.qty") == 0))
     return (last.where(~removed)
             .select(*BOOK, "order_id", F.col("_last.side").alias("side"), F.col("_last.price").alias("price"),

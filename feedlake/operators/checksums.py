@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.operators import decode
@@ -19,6 +19,7 @@ from feedlake.operators.routing import maybe_broadcast
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHECKED_LEVELS = 10
+BOOK = ["conn_id", "provider", "symbol"]
 
 
 class Side:
@@ -70,16 +71,20 @@ def verify_checksums(frames: DataFrame, instruments: DataFrame) -> DataFrame:
     without the point and leading zeros.  Frames that were lost show as
     mismatches until the next snapshot.  ``computed`` is null before a
     connection's first snapshot and for symbols that are no instrument.
-    A task replays one connection and symbol at a time, so its memory is
-    bounded by the length of a connection.
+    A snapshot makes a book independent of what came before, so the
+    stretches between snapshots replay in parallel, and the longest of them
+    bounds a task's memory.
     """
     items = decode.accepted_items(decode.classify_book(frames.distinct(), snapshot=True), "conn_id", "depth")
     levels = [F.col(f"it.{side}s.{field}").alias(f"{side}_{name}")
               for side in ("ask", "bid") for field, name in (("price", "prices"), ("qty", "quantities"))]
     formats = instruments.select("provider", "symbol", "price_decimals", "qty_decimals")
+    so_far = Window.partitionBy(*BOOK).orderBy("seq", "item").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     replayed = (items.select("conn_id", "depth", "provider", "it.symbol", "seq", "item", "recv_ts", "msg_type", "it.checksum", *levels)
+                .withColumn("stretch", F.count_if(F.col("msg_type") == "snapshot").over(so_far))
                 .join(maybe_broadcast(formats), ["provider", "symbol"], "left")
-                .groupBy("conn_id", "provider", "symbol")
+                # The window has put each connection into one task; its stretches part here.
+                .repartition(*BOOK, "stretch").groupBy(*BOOK, "stretch")
                 .applyInPandas(_replay, "conn_id long, provider string, symbol string, seq long, item int, "
                                         "recv_ts timestamp, checksum long, computed long"))
     return replayed.withColumn("match", F.col("checksum") == F.col("computed"))

@@ -172,6 +172,13 @@ def _sided(levels: Column, side: str, fields: dict[str, str]) -> Column:
     return F.transform(levels, one)
 
 
+def _with_mark(levels: Column, fields: dict[str, str]) -> Column:
+    """``levels``, and before those of a snapshot an entry at position -1 without any value."""
+    nothing = [F.lit(None).alias(name) for name in fields]
+    mark = F.array(F.struct(F.lit(None).alias("side"), F.lit(-1).alias("pos"), *nothing))
+    return F.when(F.col("msg_type") == "snapshot", F.concat(mark, levels)).otherwise(levels)
+
+
 def book_items(classified: DataFrame) -> DataFrame:
     """One row per accepted book item, levels kept as ``bids`` and ``asks`` arrays."""
     it = F.col("it")
@@ -182,9 +189,12 @@ def book_items(classified: DataFrame) -> DataFrame:
                     it["checksum"].alias("checksum"), it["bids"].alias("bids"), it["asks"].alias("asks")))
 
 
-def book_rows(classified: DataFrame) -> DataFrame:
+def book_rows(classified: DataFrame, with_marks: bool = False) -> DataFrame:
+    """One row per price level and side; ``with_marks`` adds one without side and price for each snapshot item."""
     fields = {"price": "price", "qty": "qty"}
     levels = F.concat(_sided(F.col("bids"), "bid", fields), _sided(F.col("asks"), "ask", fields))
+    if with_marks:
+        levels = _with_mark(levels, fields)
     return (book_items(classified)
             .select("provider", "feed_symbol", "seq", "item", "symbol", "recv_ts", "msg_type",
                     "event_ts", "checksum", F.inline(levels))
@@ -218,11 +228,14 @@ def classify_orders(frames: DataFrame, snapshot: bool = False) -> DataFrame:
     return _classify(frames, schemas.ORDER_ITEM, "level3", snapshot, _orders_bad, _orders_ts_ok, ("order_id", "timestamp"))
 
 
-def order_rows(classified: DataFrame, with_event: bool = False) -> DataFrame:
+def order_rows(classified: DataFrame, with_event: bool = False, with_marks: bool = False) -> DataFrame:
+    """One row per order entry and side; ``with_marks`` adds one without side and order id for each snapshot item."""
     fields = {"order_id": "order_id", "order_ts_text": "timestamp", "price": "limit_price",
               "qty": "order_qty", "event": "event"}
     it = F.col("it")
     entries = F.concat(_sided(it["bids"], "bid", fields), _sided(it["asks"], "ask", fields))
+    if with_marks:
+        entries = _with_mark(entries, fields)
     out = (accepted_items(classified)
            .select("provider", "feed_symbol", "seq", F.col("item").cast("int").alias("item"),
                    it["symbol"].alias("symbol"), "recv_ts", "msg_type",

@@ -2,9 +2,9 @@
 
 An approximate quantile summary (bounded memory per group) brackets the
 wanted rank between two values ``lo`` and ``hi``.  Values below ``lo`` are
-only counted; values inside ``[lo, hi]``, a few per ten thousand of the
-group, are ranked by a window.  The result is the exact element at rank
-``ceil(q * n)``.
+only counted; the distinct values inside ``[lo, hi]`` are counted each and
+their counts summed up by a window, so a value that fills half a group is one
+row there.  The result is the exact element at rank ``ceil(q * n)``.
 """
 
 from __future__ import annotations
@@ -34,10 +34,9 @@ def exact_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float,
               .select(*keys, "n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
                       F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(q))).cast("bigint").alias("_k")))
     placed = vals.join(bounds, keys, "inner")
-    below = (placed.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below")))
-    cands = placed.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    w = Window.partitionBy(*keys).orderBy("_v")
-    ranked = (cands.join(below, keys, "inner")
-              .withColumn("_r", F.row_number().over(w) + F.col("_below"))
-              .where(F.col("_r") == F.col("_k")))
-    return ranked.select(*keys, "n", F.col("_v").alias(out))
+    # All values below the bracket share one row, which sorts first.
+    counted = (placed.where(F.col("_v") <= F.col("_hi"))
+               .groupBy(*keys, "n", "_k", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v")).agg(F.count(F.lit(1)).alias("_same")))
+    up_to = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = counted.withColumn("_r", F.sum("_same").over(up_to)).where("_r >= _k and _r - _same < _k")
+    return reached.select(*keys, "n", F.col("_v").alias(out))

@@ -43,7 +43,7 @@ def late_items(spark: SparkSession, folder: str) -> DataFrame:
 def symbol_day_latency_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Items far above their key's median delay, per key and day.
 
-    The decoded items are read four times (quantile bracket, counts below
-    it, candidates, outliers), so they are materialised once.
+    The decoded items are read three times (quantile bracket, counts in and
+    below it, outliers), so they are materialised once.
     """
     return lat.latency_outliers(materialize(data_items(Capture(spark, folder))))

@@ -25,8 +25,7 @@ def order_entries_all(cap: Capture) -> DataFrame:
 
 
 def book_state_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    classified = _classified_books(Capture(spark, folder))
-    return bs.book_state(decode.book_rows(classified), decode.item_heads(classified))
+    return bs.book_state(decode.book_rows(_classified_books(Capture(spark, folder)), with_marks=True))
 
 
 def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,8 +33,7 @@ def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def l3_book_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    classified = _classified_orders(Capture(spark, folder))
-    return bs.l3_book(decode.order_rows(classified, with_event=True), decode.item_heads(classified))
+    return bs.l3_book(decode.order_rows(_classified_orders(Capture(spark, folder)), with_event=True, with_marks=True))
 
 
 def distinct_orders_daily(spark: SparkSession, folder: str) -> DataFrame:

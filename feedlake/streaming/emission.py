@@ -20,7 +20,7 @@ from feedlake.session import materialize
 from feedlake.sinks.ledger import Ledger
 
 KEY = schemas.FEED_KEY
-#: Parts of a table of latest rows that are merged at once.
+#: Parts that are merged at once.
 MERGE_EVERY = 10
 _IDS = "provider string, symbol string, feed_type string, seq bigint"
 WAITING = f"{_IDS}, day date"
@@ -48,6 +48,24 @@ class _BatchTable:
         old = [part for part, held in self.store.parts().items() if held["table"] in replaced]
         self.store.commit({self.store.write(df, f"{self.dest}/{name}"): facts | {"table": name, "batch": batch_id} for name, df in tables.items()}, old)
 
+    def merge(self, table: str, schema: str) -> None:
+        """Merge parts of ``table`` that have been merged equally often, once there are ``MERGE_EVERY`` of them.
+
+        A row is thus written again only each time the table has grown
+        tenfold, and parts hold neighbouring days.  A merge changes no rows,
+        so it may be broken off or left out at any time.
+        """
+        by_merges: dict[int, dict[str, dict]] = {}
+        for part, facts in self.store.parts().items():
+            if facts["table"] == table:
+                by_merges.setdefault(facts.get("merges", 0), {})[part] = facts
+        for merges, parts in by_merges.items():
+            if len(parts) >= MERGE_EVERY:
+                held = list(parts.values())
+                facts = {name: (min if name == "first_day" else max)(f[name] for f in held) for name in held[0] if name != "table"}
+                merged = self.store.write(self.store.read_parts(schema, list(parts)).hint("rebalance"), f"{self.dest}/{table}")
+                self.store.commit({merged: facts | {"table": table, "merges": merges + 1}}, parts)
+
 
 def _days(df: DataFrame) -> dict[str, str]:
     """The first and last day in ``df``, or an empty range."""
@@ -120,6 +138,7 @@ class SegmentTable(_BatchTable):
         reached = following.unionByName(full.groupBy(*KEY).agg((F.max("segment_id") + 1).alias("next"))).groupBy(*KEY).agg(F.max("next").alias("next"))
         self.commit(batch_id, {"segments": full, "waiting": ranked.where(F.col("rank") >= whole).select(*schemas.FRAME_ID, "day"), "next": reached},
                     ("waiting", "next"), **_days(full))
+        self.merge("segments", SEGMENTS)
 
 
 class CandleTable(_BatchTable):
@@ -171,3 +190,5 @@ class CandleTable(_BatchTable):
         # Both tables are found by one range of days.
         span = {"first_day": min(days["first_day"], written["first_day"]), "last_day": max(days["last_day"], written["last_day"])}
         self.commit(batch_id, {"trades": new, "candles": candles}, newest=reached, last_end=last_end or -2 ** 62, **span)
+        self.merge("trades", TRADES)
+        self.merge("candles", CANDLES)

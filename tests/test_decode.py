@@ -209,7 +209,7 @@ def test_an_empty_snapshot_clears_its_books(spark):
     def state(build, classify, rows, payload):
         snapshot = re.sub(r'"(bids|asks)":\[.*?\]', r'"\1":[]', payload).replace('"update"', '"snapshot"')
         classified = classify(frames_df(spark, "book", [payload, snapshot]), snapshot=True)
-        return build(rows(classified), decode.item_heads(classified)).count()
+        return build(rows(classified)).count()
 
-    assert state(book_state.book_state, decode.classify_book, decode.book_rows, BOOK_OK) == 0
-    assert state(book_state.l3_book, decode.classify_orders, lambda c: decode.order_rows(c, with_event=True), ORDERS_OK) == 0
+    assert state(book_state.book_state, decode.classify_book, lambda c: decode.book_rows(c, with_marks=True), BOOK_OK) == 0
+    assert state(book_state.l3_book, decode.classify_orders, lambda c: decode.order_rows(c, with_event=True, with_marks=True), ORDERS_OK) == 0

@@ -57,3 +57,23 @@ def test_reading_latest_rows_costs_the_same_after_many_batches(spark, scratch_di
         wanted |= dict(rows)
         assert len(table.store.parts()) <= 10
     assert dict(map(tuple, table.current().collect())) == wanted
+
+
+def test_parts_of_many_micro_batches_are_merged(spark, scratch_dir):
+    # Frames and trades made up for the test: one of each a minute, three to a micro-batch.
+    segments, candles = SegmentTable(spark, f"{scratch_dir}/segments", capacity=7), CandleTable(spark, f"{scratch_dir}/candles", "5 minutes", "1 minute")
+    assert segments.size == 2
+    start = F.timestamp_seconds(F.lit(1740787200) + F.col("id") * 60)
+    rows = spark.range(36).select(F.lit("kraken").alias("provider"), F.lit("A/B").alias("symbol"), F.lit("trades").alias("feed_type"), F.col("id").alias("seq"),
+                                  start.alias("recv_ts"), start.alias("event_ts"), F.lit("text").alias("frame_kind"), F.lit("").alias("raw"),
+                                  F.col("id").cast(schemas.PRICE).alias("price"), F.lit(1).cast(schemas.PRICE).alias("qty"))
+    for number in range(12):
+        batch = rows.where(F.col("seq").between(number * 3, number * 3 + 2))
+        for _ in range(2):
+            segments.add(batch, number)
+            candles.add(batch, number)
+    assert sorted((r.seq, r.segment_id, r.pos) for r in segments.segments().collect()) == [(i, i // 2, i % 2) for i in range(36)]
+    assert sorted((int(r.open), r.n, r.revision) for r in candles.emitted().collect()) == [(i, 5, 0) for i in range(0, 30, 5)]
+    for table, names in ((segments, ["segments"]), (candles, ["trades", "candles"])):
+        held = [facts["table"] for facts in table.store.parts().values()]
+        assert all(held.count(name) == 3 for name in names)
