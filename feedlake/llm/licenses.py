@@ -17,17 +17,22 @@ from pyspark.sql import functions as F
 VERSIONS = ["4.0", "3.0", "2.5", "2.0"]
 #: Names under which notices cite each licence family.
 NAMES = {
-    "agpl": ["GNU Affero General Public License", "AGPL-3.0", "GNU AGPL"],
+    "agpl": ["GNU Affero General Public License", "AGPL-3.0", "GNU AGPL", "AGPL", "AGPLv3"],
     "apache": ["Apache License", "Apache-2.0", "Apache 2.0 license"],
     "bsd": ["BSD 3-Clause", "BSD 2-Clause", "3-Clause BSD", "2-Clause BSD", "BSD license"],
     "cc-by": [n.format(v) for n in ("Creative Commons Attribution {}", "CC BY {}") for v in VERSIONS],
     "cc-by-nc": [n.format(v) for n in ("Creative Commons Attribution-NonCommercial {}", "CC BY-NC {}") for v in VERSIONS],
     "cc-by-sa": [n.format(v) for n in ("Creative Commons Attribution-ShareAlike {}", "CC BY-SA {}") for v in VERSIONS],
-    "gpl": ["GNU General Public License", "GPL-3.0", "GPL-2.0", "GNU GPL"],
-    "lgpl": ["GNU Lesser General Public License", "LGPL-3.0", "LGPL-2.1", "GNU LGPL"],
+    "cc0": ["CC0 1.0", "CC0", "Creative Commons Zero"],
+    "epl": ["Eclipse Public License", "EPL-2.0", "EPL-1.0"],
+    "gpl": ["GNU General Public License", "GPL-3.0", "GPL-2.0", "GNU GPL", "GPL", "GPLv3", "GPLv2"],
+    "isc": ["ISC License", "ISC"],
+    "lgpl": ["GNU Lesser General Public License", "LGPL-3.0", "LGPL-2.1", "GNU LGPL", "LGPL", "LGPLv3"],
     "mit": ["MIT License", "MIT", "Expat license"],
     "mpl": ["Mozilla Public License", "MPL-2.0"],
 }
+#: Names that also stand for other things than a licence.
+AMBIGUOUS = {"MIT", "ISC"}
 #: Sentences that cite a name.
 NOTICES = [
     "Licensed under the {}.", "Licensed under {}.", "Released under the {}.", "Released under {}.", "This work is licensed under the {}.",
@@ -71,12 +76,14 @@ def phrases() -> list[tuple[str, str]]:
     """Family and words of everything that names a family by itself.
 
     A name of several words does.  A name of one word needs the end of a
-    notice before it, or another licence's name beside it.
+    notice before it, a longer one if the name is ambiguous, or another
+    licence's name beside it.
     """
     several = [(family, name) for family, names in NAMES.items() for name in names if len(WORD.findall(name)) > 1]
     found = list(several)
     for family, name in ((family, name) for family, names in NAMES.items() for name in names if len(WORD.findall(name)) == 1):
-        found += [(family, " ".join(WORD.findall(notice.format(name))[-4:])) for notice in NOTICES]
+        needed = 4 if name in AMBIGUOUS else 3
+        found += [(family, " ".join(WORD.findall(notice.format(name))[-needed:])) for notice in NOTICES]
         for other in (WORD.findall(n) for f, n in several if f != family):
             found += [(family, f"{name} {joint} {' '.join(other[:2])}") for joint in JOINTS]
             found += [(family, f"{' '.join(other[-2:])} {joint} {name}") for joint in JOINTS]
@@ -87,6 +94,9 @@ def word_hashes(text: str) -> np.ndarray:
     return np.array([zlib.crc32(w.encode("utf-8")) for w in WORD.findall(text.lower())], dtype=np.uint64)
 
 
+NOT, UNDER = word_hashes("not under")
+
+
 def _places(words: np.ndarray, salt: int) -> np.ndarray:
     return ((words + np.uint64(salt)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SPACE_BITS)).astype(np.int64)
 
@@ -181,9 +191,11 @@ def train(ordinary: Sequence[str], seed: int = 11) -> NoticeClassifier:
 class NoticeScanner:
     """Finds notices in whole texts.
 
-    Lines up to the next one without a word form a paragraph, so a notice may
-    be wrapped anywhere.  Names must stand there word for word: those of
-    different families often differ in one word.  Sentences may lack some.
+    The classifier proposes each family that it takes for likelier than
+    ordinary text, and names and sentences confirm or reject it.  Lines up to
+    the next one without a word form a paragraph, so a notice may be wrapped
+    anywhere.  Names must stand there word for word: those of different
+    families often differ in one word.  Sentences may lack some.
     """
 
     def __init__(self, model: NoticeClassifier):
@@ -217,7 +229,7 @@ class NoticeScanner:
         found = []
         for i, pair in hits:
             for family, phrase in self.phrases.get(pair, ()):
-                if i + len(phrase) <= ends[i] and tuple(words[i:i + len(phrase)].tolist()) == phrase:
+                if i + len(phrase) <= ends[i] and tuple(words[i:i + len(phrase)].tolist()) == phrase and not self._denied(words, ends, i):
                     found.append((family, i, i + len(phrase), 1.0))
         held = {pair for _, pair in hits}
         for family, sentence in self.sentences:
@@ -225,6 +237,12 @@ class NoticeScanner:
                 found += [(family, *place) for place in self._places_of(sentence, [h for h in hits if h[1] in sentence], ends)]
         return found
 
+    @staticmethod
+    def _denied(words: np.ndarray, ends: np.ndarray, at: int) -> bool:
+        """Whether the name at or after this word is that of a licence that does not hold, as in "not released under"."""
+        before = [i for i in range(max(2, at - 3), min(at + 3, len(words))) if words[i] == UNDER]
+        return any(words[i - 2] == NOT and ends[i - 2] == ends[at] for i in before)
+
     @staticmethod
     def _places_of(sentence: frozenset, hits: list[tuple[int, tuple]], ends: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """First word, end and match of the windows that hold enough of a sentence; words between may make them longer."""
@@ -260,8 +278,12 @@ class NoticeScanner:
             place = family, int(line[first]), int(line[last - 1])
             low, high, best = spans.get(place, (first, last, match))
             spans[place] = min(low, first), max(high, last), max(best, match)
-        named = [(family, low, high, float(1 - self.model.probabilities(grams(words[low:high]))[0]), match)
-                 for (family, _, _), (low, high, match) in spans.items()]
+        named = []
+        for (family, _, _), (low, high, match) in spans.items():
+            chances = self.model.probabilities(grams(words[low:high]))
+            if chances[1 + self.model.families.index(family)] > chances[0]:
+                named.append((family, low, high, float(1 - chances[0]), match))
+        confirmed = len(named)
 
         passing = np.flatnonzero(chance >= self.model.threshold)
         passing = passing[np.argsort(begin[passing], kind="stable")]
@@ -273,7 +295,7 @@ class NoticeScanner:
             else:
                 groups.append((int(begin[i]), int(end[i]), i))
         for low, high, best in groups:
-            if not any(first < high and low < last for _, first, last, _, _ in named[:len(spans)]):
+            if not any(first < high and low < last for _, first, last, _, _ in named[:confirmed]):
                 own = words[begin[best]:end[best]]
                 family = self.model.families[int(self.model.probabilities(grams(own))[1:].argmax())]
                 named.append((UNKNOWN, int(begin[best]), int(end[best]), float(chance[best]), self.similarity(own, family)))

@@ -25,12 +25,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PLAIN = re.compile(r"[\t\n\r\x20-\x7e¡-ſ]*")
 #: White space this long makes the faster library fail.
 LONG_SPACE, LONG = re.compile(r"\s{100000}"), 100_000
-#: Differences that count as none in the linear program, and changes of its basis after which the inverse is computed anew.
-TOLERANCE, REFRESH = 1e-9, 500
-#: Weight of the prices with the highest proven bound when contents are sought.
-STEADY = 0.8
-#: Knapsacks, and numbers changed in the inverse, after which the linear program's last solution is taken as it is.
-MOST_KNAPSACKS, MOST_NUMBERS = 300, 10 ** 9
+#: Steps of the multiplicative weights, and how near to the dearest content those are that a step uses.
+STEPS, CLOSE = 200, 0.02
+#: The knapsack behind whole sequences is solved again when one in so many lengths has run out.
+RENEWALS = 32
+LONGER_FIRST = 1e-4
 
 
 @lru_cache(maxsize=2)
@@ -80,89 +79,90 @@ def pieces(docs: DataFrame, folder: str, capacity: int, keep_ids: bool) -> DataF
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(scan, names)
 
 
-def _dearest(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> list[tuple[float, dict[int, int]]]:
-    """For each length, the dearest content of a sequence that holds it, and its price; contents count places in ``lengths``.
+def _knapsack(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every room, the price of its dearest content and the place in ``lengths`` of one piece of it, or -1.
 
-    One knapsack over all lengths, solved by dynamic programming for every
-    room, prices them all.  ``lengths`` ascend.
+    The rest of the content is that of the room which the piece leaves.
+    ``lengths`` ascend.
     """
     best, pick = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
-    for room in range(1, capacity + 1):
-        best[room] = best[room - 1]
-        if fitting[room]:
-            value = best[room - lengths[:fitting[room]]] + prices[:fitting[room]]
-            choice = int(value.argmax())
-            if value[choice] > best[room]:
-                best[room], pick[room] = value[choice], choice
-    found, choices, sizes = [], pick.tolist(), lengths.tolist()
-    for place, length in enumerate(sizes):
-        content, room = {place: 1}, capacity - length
-        while room > 0:
-            if (choice := choices[room]) < 0:
-                room -= 1
-            else:
-                content[choice] = content.get(choice, 0) + 1
-                room -= sizes[choice]
-        found.append((float(prices[place] + best[capacity - length]), content))
-    return found
-
-
-def _relaxed(lengths: np.ndarray, need: np.ndarray, capacity: int) -> list[tuple[dict[int, int], float]]:
-    """Contents and their amounts, not yet whole, in a solution of the linear program.
-
-    The simplex method starts with contents of one length each.  The basis
-    sets the prices; the contents that are dearer than a sequence enter.
-    They are sought near the prices that prove the highest bound so far,
-    because those of the basis jump.  This ends when there are none, or when
-    the solution is proven to be within one sequence of the optimum, or after
-    a fixed amount of work; every solution on the way holds all pieces.
+    for room in range(int(lengths[0]), capacity + 1):
+        value = best[room - lengths[:fitting[room]]] + prices[:fitting[room]]
+        choice = int(value.argmax())
+        best[room], pick[room] = (value[choice], choice) if value[choice] > best[room - 1] else (best[room - 1], pick[room - 1])
+    return best, pick
+
+
+def length_prices(lengths: np.ndarray, need: np.ndarray, capacity: int) -> np.ndarray:
+    """What a piece of each length costs in sequences, in a near solution of the linear program.
+
+    The program asks for the fewest sequences, of any content, that hold
+    ``need`` pieces of each length.  Every length has a weight, at first its
+    share of all tokens.  In each step a knapsack finds, at prices that
+    follow from the weights, the dearest content that holds each length.  The
+    contents that are close to the dearest of all are used as far as there
+    are pieces for them, and the weights of the lengths that they hold fall.
+    The mean of all steps' prices tends to the program's optimal ones.
     """
-    size = len(lengths)
-    basis = [{i: int(capacity // x)} for i, x in enumerate(lengths)]
-    inverse = np.diag([1 / c[i] for i, c in enumerate(basis)])
-    # Slightly uneven needs keep the simplex method from going round in circles.
-    uneven = need * (1 + 1e-7 * np.random.default_rng(0).random(size))
-    amounts, prices, changes = inverse @ uneven, inverse.sum(axis=0), 0
-    proven, weight = lengths / capacity, STEADY
-    for _ in range(MOST_KNAPSACKS):
-        asked = weight * proven + (1 - weight) * prices
-        priced = _dearest(lengths, asked, capacity)
-        top = max(value for value, _ in priced)
-        if asked @ need / top > proven @ need:
-            proven = asked / top
-        if prices @ need - proven @ need < 1 or changes * size * size > MOST_NUMBERS:
-            break
-        entering = [content for _, content in priced if sum(prices[i] * n for i, n in content.items()) > 1 + TOLERANCE]
-        if not entering and not weight:
-            break
-        weight = STEADY if entering else 0.0
-        if not entering:
-            continue
-        width = max(map(len, entering))
-        places, numbers = np.zeros((len(entering), width), dtype=np.int64), np.zeros((len(entering), width))
-        for row, content in enumerate(entering):
-            places[row, :len(content)], numbers[row, :len(content)] = list(content), list(content.values())
-        while changes * size * size <= MOST_NUMBERS:
-            values = (prices[places] * numbers).sum(axis=1)
-            new = int(values.argmax())
-            if values[new] <= 1 + TOLERANCE:
-                break
-            column = inverse[:, places[new]] @ numbers[new]
-            ratios = np.divide(amounts, column, out=np.full(size, np.inf), where=column > TOLERANCE)
-            out = int(ratios.argmin())
-            basis[out] = entering[new]
-            row = inverse[out] / column[out]
-            inverse -= np.outer(column, row)
-            inverse[out] = row
-            changes += 1
-            if changes % REFRESH == 0:
-                whole = np.zeros((size, size))
-                for i, content in enumerate(basis):
-                    whole[list(content), i] = list(content.values())
-                inverse = np.linalg.inv(whole)
-            amounts, prices = np.maximum(inverse @ uneven, 0), inverse.sum(axis=0)
-    return [({int(lengths[i]): n for i, n in c.items()}, float(x)) for c, x in zip(basis, inverse @ need) if x > TOLERANCE]
+    weights, mean = need * lengths / (need @ lengths), np.zeros(len(lengths))
+    for step in range(1, STEPS + 1):
+        prices = weights / need
+        best, pick = _knapsack(lengths, prices, capacity)
+        value = prices + best[capacity - lengths]
+        mean += prices / value.max()
+        own = np.flatnonzero(value >= (1 - CLOSE) * value.max())
+        room, live = capacity - lengths[own], np.arange(len(own))
+        contents, places = [live], [own]
+        while len(live):
+            choice = pick[room[live]]
+            live, choice = live[choice >= 0], choice[choice >= 0]
+            contents.append(live)
+            places.append(choice)
+            room[live] -= lengths[choice]
+        contents, places = np.concatenate(contents), np.concatenate(places)
+        amounts = need[own]
+        for _ in range(3):
+            used = np.bincount(places, amounts[contents], len(lengths))
+            scarcest = np.full(len(own), np.inf)
+            np.minimum.at(scarcest, contents, (need / np.maximum(used, 1e-300))[places])
+            amounts = amounts * scarcest
+        weights = weights * np.exp(-np.bincount(places, amounts[contents], len(lengths)) / need / step ** 0.5)
+        weights /= weights.sum()
+    return mean / STEPS
+
+
+def _whole(left: np.ndarray, prices: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Whole sequences for all pieces: the longest piece left, with the dearest of the others in the rest of its room.
+
+    The knapsack is solved anew whenever a part of the lengths has run out;
+    until then the longest piece that fits stands in for a missing one.
+    """
+    left, plan = left.copy(), []
+    while len(known := np.flatnonzero(left)):
+        pick = _knapsack(known, prices[known], capacity)[1]
+        pick = np.where(pick < 0, 0, known[pick]).tolist()
+        gone, at = 0, len(known) - 1
+        while at >= 0 and gone * RENEWALS <= len(known):
+            first = int(known[at])
+            if not left[first]:
+                at -= 1
+                continue
+            content, room = {first: 1}, capacity - first
+            while room and (length := pick[room]):
+                if left[length] <= content.get(length, 0):
+                    fitting = np.flatnonzero(left[:room + 1])[::-1][:len(content) + 1].tolist()
+                    length = next((x for x in fitting if left[x] > content.get(x, 0)), 0)
+                    if not length:
+                        break
+                content[length] = content.get(length, 0) + 1
+                room -= length
+            times = min(int(left[x]) // n for x, n in content.items())
+            plan.append((content, times))
+            for x, n in content.items():
+                left[x] -= n * times
+                gone += left[x] == 0
+    return plan
 
 
 def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
@@ -171,56 +171,37 @@ def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int
     while (longest := max(np.flatnonzero(left), default=0)):
         content, space = {}, capacity
         while longest:
-            number = min(left[longest], space // longest)
-            content[int(longest)] = int(number)
+            number = min(int(left[longest]), space // int(longest))
+            content[int(longest)] = number
             space -= longest * number
             longest = max(np.flatnonzero(left[:min(space, longest - 1) + 1]), default=0)
-        times = min(left[x] // n for x, n in content.items())
+        times = min(int(left[x]) // n for x, n in content.items())
         plan.append((content, times))
         for x, n in content.items():
             left[x] -= n * times
     return plan
 
 
-def _rounded(chosen: list[tuple[dict[int, int], float]], left: np.ndarray, capacity: int, up: bool) -> list[tuple[dict[int, int], int]]:
-    """Whole amounts of the chosen contents, and best fit for the pieces they leave.
-
-    With ``up``, a content whose amount has a fraction gets one more sequence
-    while there are pieces for it, the largest fractions first.
-    """
-    left, plan = left.copy(), []
-    whole = [(content, int(amount + 1e-6)) for content, amount in chosen]
-    more = sorted(((amount - int(amount + 1e-6), i) for i, (_, amount) in enumerate(chosen)), reverse=True) if up else []
-    for content, times in whole + [(chosen[i][0], 1) for fraction, i in more if fraction > 1e-6]:
-        times = min(times, *(left[x] // n for x, n in content.items()))
-        if times > 0:
-            plan.append((content, times))
-            for x, n in content.items():
-                left[x] -= n * times
-    return plan + _best_fit(left, capacity)
-
-
 def solve_configurations(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
     """Contents of sequences (length to number) and how many sequences get each, for all pieces counted.
 
-    The linear program asks for the fewest sequences that hold all pieces of
-    every length.  Tokens priced alike give its first bound: all tokens
-    divided by ``capacity``.  If best fit needs no more sequences than that,
-    it is an optimal solution.  Otherwise the program is solved over all
-    lengths together and its amounts are made whole.
+    The configuration linear program gives the lengths prices, at which whole
+    sequences are put together.  Best fit takes the place of that plan only
+    if it needs fewer sequences, as it may where short pieces abound.
     """
-    left = np.zeros(capacity + 1, dtype=object)
+    left = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in counts.items():
         left[length] = count
-    full = [({capacity: 1}, left[capacity])] if left[capacity] else []
+    full = [({capacity: 1}, int(left[capacity]))] if left[capacity] else []
     left[capacity] = 0
-    plan = _best_fit(left, capacity)
-    size = lambda plan: sum(times for _, times in plan)
-    if size(plan) > -(-sum(x * int(n) for x, n in enumerate(left)) // capacity):
-        known = np.flatnonzero(left)
-        chosen = _relaxed(known, left[known].astype(np.float64), capacity)
-        plan = min(plan, *(_rounded(chosen, left, capacity, up) for up in (True, False)), key=size)
-    return full + plan
+    known = np.flatnonzero(left)
+    if not len(known):
+        return full
+    shares, prices = np.arange(capacity + 1) / capacity, np.zeros(capacity + 1)
+    prices[known] = length_prices(known, left[known].astype(np.float64), capacity)
+    # Among contents of one price, those of longer pieces go first; the difference is less than a token's price.
+    plans = [_whole(left, p + LONGER_FIRST * shares ** 2, capacity) for p in (prices, shares)] + [_best_fit(left, capacity)]
+    return full + min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:

@@ -120,6 +120,23 @@ def test_few_lengths_are_packed_optimally():
     assert sum(n for _, n in plan) == 9 * million
 
 
+def test_pieces_of_full_sequences_are_packed_tightly():
+    rng = np.random.default_rng(3)
+    cuts = [sorted(rng.choice(np.arange(100, 1948), 2, replace=False)) for _ in range(200)]
+    lengths, numbers = np.unique([x for a, b in cuts for x in (a, b - a, 2048 - b)], return_counts=True)
+    assert sum(n for _, n in packing.solve_configurations(dict(zip(lengths.tolist(), numbers.tolist())), 2048)) <= 202
+
+
+def test_prices_beat_best_fit_where_space_is_scarce():
+    lengths, numbers = np.unique(np.random.default_rng(5).integers(500, 1100, 4000), return_counts=True)
+    left = np.zeros(2049, dtype=np.int64)
+    left[lengths] = numbers
+    plan = packing.solve_configurations(dict(zip(lengths.tolist(), numbers.tolist())), 2048)
+    used = {x: sum(c.get(x, 0) * n for c, n in plan) for x in lengths.tolist()}
+    assert used == dict(zip(lengths.tolist(), numbers.tolist())) and all(sum(x * n for x, n in c.items()) <= 2048 for c, _ in plan)
+    assert sum(n for _, n in plan) < 0.98 * sum(n for _, n in packing._best_fit(left, 2048))
+
+
 def test_simhash_groups_equal_brute_force(spark, odd_documents):
     found = simhash.near_duplicates(odd_documents).where("doc_id is not null").distinct().toPandas()
     prints = dict(zip(found.doc_id, found.fingerprint))
@@ -255,9 +272,26 @@ WRAPPED_NOTICES = {
     "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License.": ["cc-by-nc"],
     "They studied at MIT\n\nLicense plates were blue.": [],
     "Distributed under the terms of the treaty.": [],
+    "Licensed under the GPLv3": ["gpl"],
+    "You may copy it under the GPL.": ["gpl"],
+    "Released under the LGPL.": ["lgpl"],
+    "Released under CC0.": ["cc0"],
+    "Distributed under the ISC License.": ["isc"],
+    "This program is made available under the terms of the Eclipse Public License": ["epl"],
+    "It is not released under the MIT License.": [],
+    "It is not free.\nReleased under the MIT License.": ["mit"],
 }
 
 
+def test_the_classifier_proposes_license_families():
+    model = licenses.train(["Prices moved little before noon.", "Volume was low and spreads were wide."] * 20)
+    notices = [(text, families) for text, families in WRAPPED_NOTICES.items() if families]
+    found = lambda model: [sorted({n["family"] for n in licenses.NoticeScanner(model).scan(text)} - {licenses.UNKNOWN}) for text, _ in notices]
+    assert found(model) == [families for _, families in notices]
+    model.weights[:], model.bias[:] = 0, 0
+    assert not any(found(model))
+
+
 def test_wrapped_and_joint_license_notices(spark):
     ordinary = "Prices moved little before noon.\nVolume was low and spreads were wide."
     rows = [(i, ordinary.replace("noon", f"hour {i}"), "en", "s") for i in range(50)]
