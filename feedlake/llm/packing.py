@@ -168,13 +168,13 @@ def _whole(left: np.ndarray, prices: np.ndarray, capacity: int) -> list[tuple[di
 def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
     """Fill sequences with the longest piece that fits, until no piece is left."""
     left, plan = left.copy(), []
-    while (longest := max(np.flatnonzero(left), default=0)):
-        content, space = {}, capacity
-        while longest:
-            number = min(int(left[longest]), space // int(longest))
-            content[int(longest)] = number
-            space -= longest * number
-            longest = max(np.flatnonzero(left[:min(space, longest - 1) + 1]), default=0)
+    while len(fitting := np.flatnonzero(left)):
+        content, room = {}, capacity
+        while len(fitting):
+            longest = int(fitting[-1])
+            content[longest] = min(int(left[longest]), room // longest)
+            room -= longest * content[longest]
+            fitting = fitting[:np.searchsorted(fitting, min(room, longest - 1), side="right")]
         times = min(int(left[x]) // n for x, n in content.items())
         plan.append((content, times))
         for x, n in content.items():
@@ -200,7 +200,7 @@ def solve_configurations(counts: dict[int, int], capacity: int) -> list[tuple[di
     shares, prices = np.arange(capacity + 1) / capacity, np.zeros(capacity + 1)
     prices[known] = length_prices(known, left[known].astype(np.float64), capacity)
     # Among contents of one price, those of longer pieces go first; the difference is less than a token's price.
-    plans = [_whole(left, p + LONGER_FIRST * shares ** 2, capacity) for p in (prices, shares)] + [_best_fit(left, capacity)]
+    plans = _whole(left, prices + LONGER_FIRST * shares ** 2, capacity), _best_fit(left, capacity)
     return full + min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
