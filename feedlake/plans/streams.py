@@ -23,12 +23,13 @@ from feedlake.streaming import operators as so
 from feedlake.streaming.emission import CandleTable, LatestTable, SegmentTable
 from feedlake.streaming.runner import run_available_now
 
-MAX_FILES_PER_TRIGGER = 1
+#: Input of a micro-batch.  Each has fixed costs and looks into what is stored already, so small files are taken together.
+BATCH_BYTES = 2 * 2 ** 30
 
 
 def frame_stream(cap: Capture) -> DataFrame:
     return frame_scan(cap.spark, table_path(cap.folder, "feed_frames"), streaming=True,
-                      max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+                      max_bytes_per_trigger=BATCH_BYTES)
 
 
 def routed_stream(cap: Capture, frames: DataFrame, mode: str, feed_type: str | None = None) -> DataFrame:
@@ -59,7 +60,7 @@ def feed_up_stream(spark: SparkSession, folder: str, run_dir: str | None = None)
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "feed_up_stream")
     lines = log_scan(spark, table_path(folder, "collector_log_lines"), streaming=True,
-                     max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+                     max_bytes_per_trigger=BATCH_BYTES)
     gauges = _latest(so.feed_up_stream(lines), run, schemas.FEED_KEY)
     # One row per feed key: the total over this small table needs no exchange of log lines.
     return gauges.withColumn("running", F.sum("up").over(Window.partitionBy()).cast("bigint"))

@@ -15,6 +15,15 @@ from feedlake.plans import streams, trades
 from feedlake.plans.inputs import Capture
 
 
+BATCH_BYTES = streams.BATCH_BYTES
+
+
+@pytest.fixture(autouse=True)
+def one_file_a_batch(monkeypatch):
+    """The files of these small captures come in micro-batches of their own."""
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+
+
 def rows(df, cols=None):
     return sorted(tuple(r) for r in (df.select(*cols) if cols else df).collect())
 
@@ -119,3 +128,19 @@ def test_closed_candles_equal_batch_with_late_trades_and_a_restart(spark, odd, s
         newest = trades.normalized_trades(Capture(spark, folder)).agg(F.max("event_ts").alias("newest"))
         closed = batch.join(F.broadcast(newest), F.expr("end_ts <= newest - interval 10 minutes")).drop("newest")
         assert got == rows(closed) and got
+
+
+@pytest.mark.parametrize("name", ["messages_total_stream"])
+def test_small_files_share_a_micro_batch(spark, split_capture, scratch_dir, monkeypatch, name):
+    table = "collector_log_lines" if name == "feed_up_stream" else "feed_frames"
+    files = glob.glob(os.path.join(split_capture, table, "*.parquet"))
+    job, got = getattr(streams, name), {}
+    for size in (1, BATCH_BYTES):
+        monkeypatch.setattr(streams, "BATCH_BYTES", size)
+        run = os.path.join(scratch_dir, str(size))
+        found = job(spark, split_capture, run_dir=run)
+        # Which frames share a segment follows their arrival; how many do doesn't.
+        got[size] = found.count() if name == "count_batches_stream" else rows(found)
+        batches = glob.glob(os.path.join(run, "checkpoint", "commits", "[0-9]*"))
+        assert len(batches) == (len(files) if size == 1 else 1) and len(files) > 1
+    assert got[1] == got[BATCH_BYTES]
