@@ -130,7 +130,16 @@ def test_closed_candles_equal_batch_with_late_trades_and_a_restart(spark, odd, s
         assert got == rows(closed) and got
 
 
-@pytest.mark.parametrize("name", ["messages_total_stream"])
+def test_seen_frames_are_kept_on_disk(spark, split_capture, scratch_dir):
+    settings = dict(spark.conf.getAll)
+    streams.ticker_latest_upsert(spark, split_capture, run_dir=scratch_dir)
+    with open(os.path.join(scratch_dir, "checkpoint", "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    # Only the stream itself uses this store.
+    assert {k: v for k, v in spark.conf.getAll.items() if "stateStore.providerClass" in k and settings.get(k, v) != v} == {}
+
+
+@pytest.mark.parametrize("name", ["messages_total_stream", "ticker_latest_upsert"])
 def test_small_files_share_a_micro_batch(spark, split_capture, scratch_dir, monkeypatch, name):
     table = "collector_log_lines" if name == "feed_up_stream" else "feed_frames"
     files = glob.glob(os.path.join(split_capture, table, "*.parquet"))
