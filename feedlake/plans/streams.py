@@ -16,7 +16,7 @@ from feedlake.operators.archive import ARCHIVE_PARTITIONS
 from feedlake.operators.routing import maybe_broadcast, routed_frames, usable_subscriptions
 from feedlake.plans.inputs import Capture
 from feedlake.session import work_dir
-from feedlake.sinks.tables import append_new, merge_frames, read_master_frames
+from feedlake.sinks.tables import append_new, frame_days, merge_frames, read_master_frames
 from feedlake.sources import frame_scan, log_scan
 from feedlake.sources.tables import table_path
 from feedlake.streaming import operators as so
@@ -89,7 +89,7 @@ def raw_archive_stream(spark: SparkSession, folder: str, max_rows: int = 100_000
 
     def store(batch: DataFrame, _: int) -> None:
         # Copies are searched for in the archive's touched days, so no state grows with the stream.
-        append_new(archived(batch), archive, schemas.FRAME_ID, ARCHIVE_PARTITIONS, max_rows, same_day=True)
+        append_new(archived(batch), archive, schemas.FRAME_ID, ARCHIVE_PARTITIONS, max_rows, days=frame_days(batch))
 
     run_available_now(frame_stream(cap).writeStream.foreachBatch(store), f"{run}/checkpoint")
     columns = archived(cap.frames).schema

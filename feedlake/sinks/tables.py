@@ -43,6 +43,11 @@ def append_new(df: DataFrame, path: str, key: Sequence[str], partition_by: Seque
      .partitionBy(*partition_by).parquet(path))
 
 
+def frame_days(frames: DataFrame) -> list:
+    """The days of ``frames``, one value per calendar day however many rows there are.  Only ``recv_ts`` is read."""
+    return [r.day for r in frames.select(F.to_date("recv_ts").alias("day")).distinct().collect()]
+
+
 def merge_frames(spark: SparkSession, frames: DataFrame, path: str) -> None:
     """Upsert frames into the master table at ``path`` on ``(provider, symbol, feed_type, seq)``.
 
