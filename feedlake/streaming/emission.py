@@ -99,11 +99,12 @@ class LatestTable(_BatchTable):
     def add(self, rows: DataFrame, batch_id: int) -> None:
         if self.done(batch_id):
             return
-        rows, held = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.store.parts()
-        if len(held) < MERGE_EVERY:
-            self.commit(batch_id, {"latest": rows.coalesce(1)})
+        # Written first as the stream's tasks make them: putting these together here would run all of the stream's state in few tasks.
+        rows = materialize(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "updates")
+        if len(self.store.parts()) < MERGE_EVERY:
+            self.commit(batch_id, {"latest": rows.hint("rebalance")})
         else:
-            self.commit(batch_id, {"latest": self._latest(self.store.read(None).unionByName(materialize(rows, "updates")))}, ("latest",))
+            self.commit(batch_id, {"latest": self._latest(self.store.read(None).unionByName(rows))}, ("latest",))
 
 
 class SegmentTable(_BatchTable):

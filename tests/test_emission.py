@@ -59,6 +59,14 @@ def test_reading_latest_rows_costs_the_same_after_many_batches(spark, scratch_di
     assert dict(map(tuple, table.current().collect())) == wanted
 
 
+def test_latest_rows_are_computed_in_as_many_tasks_as_they_come_in(spark, scratch_dir):
+    # Each row, made up for the test, holds the number of the task that computed it.
+    made = spark.range(4000).repartition(4).select(F.col("id").alias("k"), F.spark_partition_id().alias("task"))
+    table = LatestTable(spark, scratch_dir, ["k"])
+    table.add(made, 0)
+    assert table.current().select("task").distinct().count() == 4
+
+
 def test_parts_of_many_micro_batches_are_merged(spark, scratch_dir):
     # Frames and trades made up for the test: one of each a minute, three to a micro-batch.
     segments, candles = SegmentTable(spark, f"{scratch_dir}/segments", capacity=7), CandleTable(spark, f"{scratch_dir}/candles", "5 minutes", "1 minute")
