@@ -58,7 +58,7 @@ def merge_frames(spark: SparkSession, frames: DataFrame, path: str) -> None:
     """
     new = (frames.select(*schemas.FRAME_COLUMNS).dropDuplicates(schemas.FRAME_ID)
            .withColumn("day", F.to_date("recv_ts")))
-    append_new(new, path, schemas.FRAME_ID, ("feed_type", "day"), same_day=True)
+    append_new(new, path, schemas.FRAME_ID, ("feed_type", "day"), days=frame_days(frames))
 
 
 def read_master_frames(spark: SparkSession, path: str) -> DataFrame:

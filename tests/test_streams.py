@@ -139,7 +139,7 @@ def test_seen_frames_are_kept_on_disk(spark, split_capture, scratch_dir):
     assert {k: v for k, v in spark.conf.getAll.items() if "stateStore.providerClass" in k and settings.get(k, v) != v} == {}
 
 
-@pytest.mark.parametrize("name", ["messages_total_stream", "ticker_latest_upsert", "raw_archive_stream", "count_batches_stream", "candle_stream", "feed_up_stream"])
+@pytest.mark.parametrize("name", ["messages_total_stream", "ticker_latest_upsert", "raw_archive_stream", "count_batches_stream", "candle_stream", "feed_up_stream", "frames_upsert"])
 def test_small_files_share_a_micro_batch(spark, split_capture, scratch_dir, monkeypatch, name):
     table = "collector_log_lines" if name == "feed_up_stream" else "feed_frames"
     files = glob.glob(os.path.join(split_capture, table, "*.parquet"))
