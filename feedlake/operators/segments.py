@@ -3,9 +3,9 @@
 A segment file is named ``<stream_type>_<SYMBOL>_<epoch_ms>.bin`` and holds
 a little-endian u64 message count, then for each message a u64 byte length
 and that many UTF-8 bytes.  Each file is one row of a ``binaryFile`` read;
-its bytes are split by an Arrow-batched pandas UDF (the only step Spark SQL
-cannot express), and everything after that is Spark expressions: the
-exploded messages, alias lookup, seq numbering and JSON checks.
+its bytes are split in Python (the only step Spark SQL cannot express), which
+passes each file on before it splits the next, and everything after that is
+Spark expressions: the exploded messages, alias lookup, seq numbering and JSON checks.
 
 Files of any size are read in place instead: one pass finds where every so
 many bytes a message starts, and the stretches between are read in parallel.
@@ -16,14 +16,11 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from feedlake import schemas
 from feedlake.functions import is_strict_json
@@ -44,13 +41,9 @@ INDEX = pa.schema([("path", pa.string()), ("uri", pa.string()), ("length", pa.in
                    ("stretches", pa.list_(pa.struct([("first", pa.int64()), ("start", pa.int64()), ("count", pa.int64())])))])
 MESSAGES = pa.schema([("path", pa.string()), ("pos", pa.int32()), ("raw", pa.string())])
 
-SPLIT = T.StructType([
-    T.StructField("declared", T.LongType()),
-    T.StructField("decoded", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("bad_utf8", T.BooleanType()),
-    T.StructField("messages", T.ArrayType(T.StringType())),
-])
+SPLIT = pa.schema([("path", pa.string()), ("length", pa.int64()),
+                   ("_split", pa.struct([("declared", pa.int64()), ("decoded", pa.int64()), ("status", pa.string()),
+                                         ("bad_utf8", pa.bool_()), ("messages", pa.list_(pa.string()))]))])
 
 
 def split_segment(content: bytes | None) -> dict:
@@ -82,9 +75,11 @@ def split_segment(content: bytes | None) -> dict:
             "status": status, "bad_utf8": bad_utf8, "messages": messages}
 
 
-@pandas_udf(SPLIT)
-def _split(content: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([split_segment(c) for c in content], columns=[f.name for f in SPLIT.fields])
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            path, length, content = (column[i].as_py() for column in batch.columns)
+            yield pa.RecordBatch.from_pylist([{"path": path, "length": length, "_split": split_segment(content)}], SPLIT)
 
 
 def _named(files: DataFrame) -> DataFrame:
@@ -100,7 +95,10 @@ def _named(files: DataFrame) -> DataFrame:
 
 def inspect_segments(files: DataFrame) -> DataFrame:
     """Name fields and split results per file (``path, length, content`` as from ``binaryFile``)."""
-    return _named(files.select("path", "length", "content")).withColumn("_split", _split(F.col("content"))).drop("content")
+    # Files come in batches of bounded size, and the messages of one file at a time are in memory.
+    split = files.select("path", "length", "content").mapInArrow(
+        _split_files, "path string, length bigint, _split struct<declared:bigint,decoded:bigint,status:string,bad_utf8:boolean,messages:array<string>>")
+    return _named(split)
 
 
 def segment_integrity(files: DataFrame) -> DataFrame:

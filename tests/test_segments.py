@@ -2,10 +2,11 @@ import datetime as dt
 import os
 import struct
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedlake.operators.segments import segment_folder_messages, segment_import, segment_integrity, segment_messages, split_segment
+from feedlake.operators.segments import _split_files, segment_folder_messages, segment_import, segment_integrity, segment_messages, split_segment
 from feedlake.plans.inputs import Capture
 
 FILE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
@@ -19,6 +20,13 @@ def body(messages, count=None):
     return b"".join(parts)
 
 
+def test_each_file_is_passed_on_before_the_next_is_split():
+    # Three files made up for the test come in one batch.
+    bodies = [body([f"{i}", "x"]) for i in range(3)]
+    split = _split_files(iter([pa.RecordBatch.from_pydict({"path": ["a", "b", "c"], "length": [len(b) for b in bodies], "content": bodies})]))
+    assert [[(r["path"], r["_split"]["messages"]) for r in batch.to_pylist()] for batch in split] == [[("a", ["0", "x"])], [("b", ["1", "x"])], [("c", ["2", "x"])]]
+
+
 def test_segment_layout_bytes():
     expected = bytes.fromhex("0200000000000000" "0100000000000000" "61" "0300000000000000" "c3a921")
     assert body(["a", "é!"]) == expected and len(expected) == 28
