@@ -18,6 +18,8 @@ from feedlake.operators.metrics import batch_threshold
 
 KEY = schemas.FEED_KEY
 TARGET_ROWS = 1_000_000
+#: For frames that carry their payload: a task sorts and holds a bucket.
+PAYLOAD_ROWS = 50_000
 
 
 def seq_buckets(ids: DataFrame, target_rows: int = TARGET_ROWS) -> DataFrame:

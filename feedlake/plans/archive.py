@@ -48,12 +48,13 @@ def archive_replay(spark: SparkSession, folder: str, level: str = "TickAndBook",
     return arc.archive_replay(distinct_text_frames(Capture(spark, folder).frames), level, resolution, start, end)
 
 
-def book_raw_capture(spark: SparkSession, folder: str, capacity: int = 1000, trigger: float = 0.8) -> DataFrame:
+def book_raw_capture(spark: SparkSession, folder: str, capacity: int = 1000, trigger: float = 0.8,
+                     bucket_rows: int = sequence.PAYLOAD_ROWS) -> DataFrame:
     """Every text frame of raw book subscriptions, unchanged, numbered into count-based segments."""
     cap = Capture(spark, folder)
     t = batch_threshold(capacity, trigger)
     frames = routed_frames(cap.frames, cap.subscriptions, cap.capabilities, "raw", "book")
-    ranked = sequence.rank_by_seq(frames.select(*schemas.FRAME_ID, "recv_ts", "raw"))
+    ranked = sequence.rank_by_seq(frames.select(*schemas.FRAME_ID, "recv_ts", "raw"), bucket_rows)
     seg = F.floor(F.col("rank") / F.lit(t)).cast("bigint")
     return ranked.select(*schemas.FRAME_ID, "recv_ts", F.to_date("recv_ts").alias("day"), seg.alias("segment_id"),
                          F.pmod(F.col("rank"), F.lit(t)).cast("int").alias("pos"),

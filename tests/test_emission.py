@@ -1,5 +1,6 @@
 import datetime as dt
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from feedlake import schemas
@@ -61,7 +62,8 @@ def test_reading_latest_rows_costs_the_same_after_many_batches(spark, scratch_di
 
 def test_latest_rows_are_computed_in_as_many_tasks_as_they_come_in(spark, scratch_dir):
     # Each row, made up for the test, holds the number of the task that computed it.
-    made = spark.range(4000).repartition(4).select(F.col("id").alias("k"), F.spark_partition_id().alias("task"))
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "bigint")
+    made = spark.range(4000).repartition(4).select(F.col("id").alias("k"), task("id").alias("task"))
     table = LatestTable(spark, scratch_dir, ["k"])
     table.add(made, 0)
     assert table.current().select("task").distinct().count() == 4

@@ -12,7 +12,7 @@ from feedlake.operators import sequence
 from feedlake.operators.archive import ordinal_by
 from feedlake.operators.frames import distinct_text_frames
 from feedlake.operators.quantiles import exact_quantile
-from feedlake.plans import orders
+from feedlake.plans import archive, orders
 from tests import brute
 
 
@@ -23,6 +23,12 @@ def test_bucketed_count_batches_equal_one_bucket(spark, sf001):
     assert whole == split and len(whole) > 0
 
 
+def test_raw_book_frames_are_numbered_alike_in_small_buckets(spark, odd):
+    # A task holds the payloads of a bucket.
+    usual, small, whole = ({tuple(r) for r in archive.book_raw_capture(spark, odd, **rows).collect()} for rows in ({}, {"bucket_rows": 7}, {"bucket_rows": 10 ** 6}))
+    assert usual == small == whole and len(usual) > 0
+
+
 def test_bucketed_silence_gaps_equal_one_bucket(spark, sf001):
     text = distinct_text_frames(spark.read.parquet(os.path.join(sf001, "feed_frames.parquet")))
     whole = {tuple(r) for r in sequence.silence_gaps(text, 300).collect()}
