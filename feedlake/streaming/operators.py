@@ -1,7 +1,7 @@
 """Streaming operators.  Each takes a streaming DataFrame and returns one.
 
 Exactly-once results rely on the checkpoint: deduplication and aggregate
-state live in the state store (RocksDB is advisable for large state), and
+state live in the state store (RocksDB, see the runner), and
 sinks either commit files through the file sink log or replace their
 micro-batch on replay.
 """
