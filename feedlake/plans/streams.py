@@ -72,7 +72,7 @@ def count_batches_stream(spark: SparkSession, folder: str, capacity: int = 100,
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "count_batches_stream")
     table = SegmentTable(spark, run, capacity, trigger)
-    run_available_now(frame_stream(cap).writeStream.foreachBatch(table.add), f"{run}/checkpoint")
+    run_available_now(so.distinct_id_stream(frame_stream(cap)).writeStream.foreachBatch(table.add_new), f"{run}/checkpoint")
     return table.segments()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.operators.candles import candle_build
-from feedlake.operators.frames import distinct_text_ids
+from feedlake.operators.frames import text_frames
 from feedlake.operators.metrics import batch_threshold
 from feedlake.operators.sequence import rank_by_seq
 from feedlake.session import materialize
@@ -44,16 +44,24 @@ class _BatchTable:
     def done(self, batch_id: int) -> bool:
         return any(facts["batch"] >= batch_id for facts in self.store.parts().values())
 
-    def commit(self, batch_id: int, tables: dict[str, DataFrame], replaced: tuple[str, ...] = (), **facts) -> None:
+    def write(self, table: str, schema: str, df: DataFrame) -> tuple[str, DataFrame]:
+        """Write a part of ``table`` that :meth:`commit` is to add, and return it with its rows."""
+        part = self.store.write(df, f"{self.dest}/{table}")
+        return part, self.store.read_parts(schema, [part])
+
+    def commit(self, batch_id: int, tables: dict[str, DataFrame | str], replaced: tuple[str, ...] = (), **facts) -> None:
+        """Add rows, or parts that are written already, to ``tables``."""
         old = [part for part, held in self.store.parts().items() if held["table"] in replaced]
-        self.store.commit({self.store.write(df, f"{self.dest}/{name}"): facts | {"table": name, "batch": batch_id} for name, df in tables.items()}, old)
+        parts = {name: rows if isinstance(rows, str) else self.store.write(rows, f"{self.dest}/{name}") for name, rows in tables.items()}
+        self.store.commit({part: facts | {"table": name, "batch": batch_id} for name, part in parts.items()}, old)
 
-    def merge(self, table: str, schema: str) -> None:
+    def merge(self, table: str, schema: str, fold=lambda rows: rows) -> None:
         """Merge parts of ``table`` that have been merged equally often, once there are ``MERGE_EVERY`` of them.
 
         A row is thus written again only each time the table has grown
-        tenfold, and parts hold neighbouring days.  A merge changes no rows,
-        so it may be broken off or left out at any time.
+        tenfold, and parts hold neighbouring days.  ``fold`` may put rows
+        together that readers would.  A merge changes nothing else, so it may
+        be broken off or left out at any time.
         """
         by_merges: dict[int, dict[str, dict]] = {}
         for part, facts in self.store.parts().items():
@@ -63,16 +71,19 @@ class _BatchTable:
             if len(parts) >= MERGE_EVERY:
                 held = list(parts.values())
                 facts = {name: (min if name == "first_day" else max)(f[name] for f in held) for name in held[0] if name != "table"}
-                merged = self.store.write(self.store.read_parts(schema, list(parts)).hint("rebalance"), f"{self.dest}/{table}")
+                merged = self.store.write(fold(self.store.read_parts(schema, list(parts))).hint("rebalance"), f"{self.dest}/{table}")
                 self.store.commit({merged: facts | {"table": table, "merges": merges + 1}}, parts)
 
 
-def _days(df: DataFrame) -> dict[str, str]:
-    """The first and last day in ``df``, or an empty range."""
-    first, last = df.agg(F.min("day"), F.max("day")).first()
+def _range(first, last) -> dict[str, str]:
+    """Facts of a part with these first and last days, or an empty range."""
     return {"first_day": str(first or "9999-12-31"), "last_day": str(last or "0001-01-01")}
 
 
+def _days(df: DataFrame, day="day") -> dict[str, str]:
+    return _range(*df.agg(F.min(day), F.max(day)).first())
+
+
 def _meets(days: dict[str, str]):
     return lambda facts: facts["first_day"] <= days["last_day"] and facts["last_day"] >= days["first_day"]
 
@@ -125,19 +136,25 @@ class SegmentTable(_BatchTable):
         """Add a micro-batch of frames.  Copies of a frame share its day, so only segments of days in it are searched for them."""
         if self.done(batch_id):
             return
-        new = distinct_text_ids(frames).withColumn("day", F.to_date("recv_ts")).drop("recv_ts")
-        days = _days(new)
-        known = self.read("segments", SEGMENTS, _meets(days)).select(*schemas.FRAME_ID)
-        pool = new.join(known, schemas.FRAME_ID, "left_anti").unionByName(self.read("waiting", WAITING)).distinct()
-        ranked = materialize(rank_by_seq(materialize(pool, "pool"), self.target_rows), "ranked")
+        new = text_frames(frames).select(*schemas.FRAME_ID, F.to_date("recv_ts").alias("day")).distinct()
+        known = self.read("segments", SEGMENTS, _meets(_days(new))).select(*schemas.FRAME_ID)
+        waiting = self.read("waiting", WAITING).select(*schemas.FRAME_ID)
+        self.add_new(new.join(known.unionByName(waiting), schemas.FRAME_ID, "left_anti"), batch_id)
+
+    def add_new(self, ids: DataFrame, batch_id: int) -> None:
+        """Add the id and day of frames that never came before.  What this costs doesn't depend on the segments that are there."""
+        if self.done(batch_id):
+            return
+        pool = materialize(ids.unionByName(self.read("waiting", WAITING)), "pool")
+        ranked = materialize(rank_by_seq(pool, self.target_rows), "ranked")
         following = self.read("next", NEXT)
         whole = F.col("_n") - F.pmod("_n", F.lit(self.size))
         full = (ranked.where(F.col("rank") < whole).join(following, KEY, "left")
                 .select(*schemas.FRAME_ID, (F.coalesce("next", F.lit(0)) + F.floor(F.col("rank") / self.size)).cast("bigint").alias("segment_id"),
                         F.pmod("rank", F.lit(self.size)).cast("int").alias("pos"), "day"))
-        full = materialize(full, "segments")
+        part, full = self.write("segments", SEGMENTS, full)
         reached = following.unionByName(full.groupBy(*KEY).agg((F.max("segment_id") + 1).alias("next"))).groupBy(*KEY).agg(F.max("next").alias("next"))
-        self.commit(batch_id, {"segments": full, "waiting": ranked.where(F.col("rank") >= whole).select(*schemas.FRAME_ID, "day"), "next": reached},
+        self.commit(batch_id, {"segments": part, "waiting": ranked.where(F.col("rank") >= whole).select(*schemas.FRAME_ID, "day"), "next": reached},
                     ("waiting", "next"), **_days(full))
         self.merge("segments", SEGMENTS)
 

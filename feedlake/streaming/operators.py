@@ -22,6 +22,12 @@ def distinct_text_stream(frames: DataFrame) -> DataFrame:
     return frames.where(F.col("frame_kind") == "text").dropDuplicates(schemas.FRAME_ID)
 
 
+def distinct_id_stream(frames: DataFrame) -> DataFrame:
+    """Id and day of each text frame, once across all micro-batches.  Payloads are neither read nor shuffled."""
+    text = frames.where(F.col("frame_kind") == "text")
+    return text.select(*schemas.FRAME_ID, F.to_date("recv_ts").alias("day")).dropDuplicates()
+
+
 def messages_total_stream(frames: DataFrame) -> DataFrame:
     """Running count of distinct text frames per key (update mode)."""
     return distinct_text_stream(frames).groupBy(*KEY).agg(F.count(F.lit(1)).alias("messages"))

@@ -13,6 +13,7 @@ from feedlake.operators.frames import distinct_frames, distinct_text_frames
 from feedlake.operators.routing import routed_frames
 from feedlake.plans import streams, trades
 from feedlake.plans.inputs import Capture
+from feedlake.streaming import emission
 
 
 BATCH_BYTES = streams.BATCH_BYTES
@@ -153,3 +154,13 @@ def test_small_files_share_a_micro_batch(spark, split_capture, scratch_dir, monk
         batches = glob.glob(os.path.join(run, "checkpoint", "commits", "[0-9]*"))
         assert len(batches) == (len(files) if size == 1 else 1) and len(files) > 1
     assert got[1] == got[BATCH_BYTES]
+
+
+@pytest.mark.parametrize("name, table, at_the_end", [("count_batches_stream", "segments", 1)])
+def test_micro_batches_do_not_read_what_earlier_ones_stored(spark, split_capture, scratch_dir, monkeypatch, name, table, at_the_end):
+    wanted, read = [], emission._BatchTable.read
+    monkeypatch.setattr(emission._BatchTable, "read", lambda self, table, *more: wanted.append(table) or read(self, table, *more))
+    getattr(streams, name)(spark, split_capture, run_dir=scratch_dir)
+    assert len(glob.glob(os.path.join(scratch_dir, "checkpoint", "commits", "[0-9]*"))) > 1
+    # Only the caller's result reads the stored rows.
+    assert wanted.count(table) == at_the_end
