@@ -43,6 +43,23 @@ def candle_build(trades: DataFrame, interval: str = "1 hour", watermark: str | N
         "open", "high", "low", "close", "volume", "n")
 
 
+def candle_parts(trades: DataFrame, interval: str = "1 hour") -> DataFrame:
+    """Candles of some of the trades, with ``first_at`` and ``last_at``, so that :func:`candle_fold` can put them together."""
+    order = F.struct("event_ts", "seq")
+    grouped = trades.groupBy("provider", "symbol", F.window("event_ts", interval).alias("_w"))
+    return grouped.agg(*_ohlcv(order), F.min(order).alias("first_at"), F.max(order).alias("last_at")).select(
+        "provider", "symbol", F.col("_w.start").alias("start_ts"), F.col("_w.end").alias("end_ts"),
+        "open", "high", "low", "close", "volume", "n", "first_at", "last_at")
+
+
+def candle_fold(parts: DataFrame, *more) -> DataFrame:
+    """One row per window from :func:`candle_parts` of separate trades, with ``more`` aggregates."""
+    return parts.groupBy("provider", "symbol", "start_ts", "end_ts").agg(
+        F.min_by("open", "first_at").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "last_at").alias("close"), F.sum("volume").cast(schemas.VOLUME).alias("volume"),
+        F.sum("n").cast("bigint").alias("n"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *more)
+
+
 def candle_rollup(candles: DataFrame, interval: str) -> DataFrame:
     """Coarser candles from finer ones: first open, last close, max high, min low, summed volume and count.
 

@@ -32,13 +32,18 @@ def frame_stream(cap: Capture) -> DataFrame:
                       max_bytes_per_trigger=BATCH_BYTES)
 
 
-def routed_stream(cap: Capture, frames: DataFrame, mode: str, feed_type: str | None = None) -> DataFrame:
+def subscribed(cap: Capture, frames: DataFrame, mode: str, feed_type: str | None = None) -> DataFrame:
+    """Text frames of the stream with a usable subscription in ``mode``, copies included."""
     subs = usable_subscriptions(cap.subscriptions, cap.capabilities).where(F.col("mode") == mode)
     if feed_type is not None:
         subs = subs.where(F.col("feed_type") == feed_type)
         frames = frames.where(F.col("feed_type") == feed_type)
     keys = maybe_broadcast(subs.select(*schemas.FEED_KEY).dropDuplicates())
-    return so.distinct_text_stream(frames.join(keys, schemas.FEED_KEY, "left_semi"))
+    return frames.where(F.col("frame_kind") == "text").join(keys, schemas.FEED_KEY, "left_semi")
+
+
+def routed_stream(cap: Capture, frames: DataFrame, mode: str, feed_type: str | None = None) -> DataFrame:
+    return so.distinct_text_stream(subscribed(cap, frames, mode, feed_type))
 
 
 def _latest(df: DataFrame, run: str, key: list[str]) -> DataFrame:
@@ -124,10 +129,6 @@ def candle_stream(spark: SparkSession, folder: str, interval: str = "1 hour", wa
     cap = Capture(spark, folder)
     run = run_dir or work_dir(spark, "candle_stream")
     table = CandleTable(spark, run, interval, watermark)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        routed = routed_frames(batch, cap.subscriptions, cap.capabilities, "normalized", "trades")
-        table.add(decode.trade_rows(decode.classify_trades(routed)), batch_id)
-
-    run_available_now(frame_stream(cap).writeStream.foreachBatch(add), f"{run}/checkpoint")
+    trades = decode.trade_rows(decode.classify_trades(subscribed(cap, frame_stream(cap), "normalized", "trades")))
+    run_available_now(so.distinct_trade_stream(trades).writeStream.foreachBatch(table.add_new), f"{run}/checkpoint")
     return table.current()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.operators.candles import candle_build
+from feedlake.operators.candles import candle_fold, candle_parts
 from feedlake.operators.frames import text_frames
 from feedlake.operators.metrics import batch_threshold
 from feedlake.operators.sequence import rank_by_seq
@@ -26,10 +26,12 @@ _IDS = "provider string, symbol string, feed_type string, seq bigint"
 WAITING = f"{_IDS}, day date"
 SEGMENTS = f"{_IDS}, segment_id bigint, pos int, day date"
 NEXT = "provider string, symbol string, feed_type string, next bigint"
-TRADES = ("provider string, symbol string, seq bigint, event_ts timestamp, price decimal(28,10), qty decimal(28,10), "
-          "start_ts timestamp, end_ts timestamp, day date")
+TRADES = "provider string, symbol string, seq bigint, day date"
 CANDLES = ("provider string, symbol string, start_ts timestamp, end_ts timestamp, open decimal(28,10), high decimal(28,10), low decimal(28,10), "
            "close decimal(28,10), volume decimal(38,10), n bigint, revision int")
+WINDOWS = ("provider string, symbol string, start_ts timestamp, end_ts timestamp, open decimal(28,10), high decimal(28,10), low decimal(28,10), "
+           "close decimal(28,10), volume decimal(38,10), n bigint, first_at struct<event_ts: timestamp, seq: bigint>, "
+           "last_at struct<event_ts: timestamp, seq: bigint>, written int")
 
 
 class _BatchTable:
@@ -163,6 +165,8 @@ class CandleTable(_BatchTable):
     """Candles, each written once its window has closed, and again with the next ``revision`` if trades come later.
 
     A window closes when the newest trade is ``watermark`` past its end.
+    Each micro-batch leaves one row per window that it touched, so a late
+    trade corrects a candle without the trades before it.
     """
 
     def __init__(self, spark: SparkSession, dest: str, interval: str = "1 hour", watermark: str = "10 minutes"):
@@ -184,29 +188,35 @@ class CandleTable(_BatchTable):
         """Add a micro-batch of trades (``provider, symbol, seq, event_ts, price, qty``); those that are there already don't count."""
         if self.done(batch_id):
             return
-        window = F.window("event_ts", self.interval)
-        placed = (trades.select("provider", "symbol", "seq", "event_ts", "price", "qty", window["start"].alias("start_ts"), window["end"].alias("end_ts"))
-                  .withColumn("day", F.to_date("start_ts")))
-        placed = materialize(placed, "trades")
-        days, id_ = _days(placed), ["provider", "symbol", "seq"]
-        stored = self.read("trades", TRADES, _meets(days))
-        new = materialize(placed.join(stored.select(*id_), id_, "left_anti"), "new_trades")
-
-        newest, last_end = new.agg(F.unix_micros(F.max("event_ts")), F.unix_micros(F.max("end_ts"))).first()
+        placed = materialize(trades.withColumn("day", F.to_date(F.window("event_ts", self.interval)["start"])), "trades")
+        id_ = ["provider", "symbol", "seq"]
+        stored = self.read("trades", TRADES, _meets(_days(placed)))
+        new = materialize(placed.join(stored, id_, "left_anti"), "new_trades")
+        self.add_new(new, batch_id, {"trades": new.select(*id_, "day")})
+        self.merge("trades", TRADES)
+
+    def add_new(self, trades: DataFrame, batch_id: int, more: dict[str, DataFrame] | None = None) -> None:
+        """Add trades that never came before, and ``more`` tables in the same commit.  No earlier trade is read."""
+        if self.done(batch_id):
+            return
+        part = materialize(candle_parts(trades, self.interval).withColumn("written", F.lit(0)), "windows")
+        day = F.to_date("start_ts")
+        first, last, newest, last_end = part.agg(F.min(day), F.max(day), F.unix_micros(F.max("last_at.event_ts")), F.unix_micros(F.max("end_ts"))).first()
+        days = _range(first, last)
         before = max((facts["newest"] for facts in self.store.parts().values()), default=-2 ** 62)
         reached = max(before, newest if newest is not None else before)
         closed, was_closed = F.unix_micros("end_ts") <= reached - self.delay, F.unix_micros("end_ts") <= before - self.delay
-        open_ = self.read("trades", TRADES, lambda facts: facts["last_end"] > before - self.delay).unionByName(new)
-        late = new.where(was_closed).select("provider", "symbol", "start_ts").distinct()
-        again = stored.unionByName(new).where(was_closed).join(late, ["provider", "symbol", "start_ts"], "left_semi")
-        candles = candle_build(open_.where(closed & ~was_closed).unionByName(again), self.interval)
-        window_id = ["provider", "symbol", "start_ts"]
-        earlier = self.read("candles", CANDLES, _meets(days)).groupBy(*window_id).agg(F.max("revision").alias("earlier"))
-        candles = candles.join(earlier, window_id, "left").withColumn("revision", F.coalesce(F.col("earlier") + 1, F.lit(0))).drop("earlier")
-        candles = materialize(candles, "candles")
-        written = _days(candles.select(F.to_date("start_ts").alias("day")))
-        # Both tables are found by one range of days.
-        span = {"first_day": min(days["first_day"], written["first_day"]), "last_day": max(days["last_day"], written["last_day"])}
-        self.commit(batch_id, {"trades": new, "candles": candles}, newest=reached, last_end=last_end or -2 ** 62, **span)
-        self.merge("trades", TRADES)
+        # Windows that this micro-batch touches, and those that were still open.
+        held = self.read("windows", WINDOWS, lambda facts: _meets(days)(facts) or facts["last_end"] > before - self.delay)
+        rows = held.withColumn("new", F.lit(False)).unionByName(part.withColumn("new", F.lit(True)))
+        windows = candle_fold(rows, F.sum("written").cast("int").alias("revision"), F.max("new").alias("new"))
+        candles = windows.where(closed & (~was_closed | F.col("new"))).drop("first_at", "last_at", "new")
+        written, candles = self.write("candles", CANDLES, candles)
+        marks = candles.select("provider", "symbol", "start_ts", "end_ts", F.lit(1).alias("written"))
+        corrected = _days(candles, day)
+        # All tables are found by one range of days.
+        span = {"first_day": min(days["first_day"], corrected["first_day"]), "last_day": max(days["last_day"], corrected["last_day"])}
+        self.commit(batch_id, (more or {}) | {"windows": part.unionByName(marks, allowMissingColumns=True), "candles": written},
+                    newest=reached, last_end=last_end or -2 ** 62, **span)
+        self.merge("windows", WINDOWS, lambda rows: candle_fold(rows, F.sum("written").cast("int").alias("written")))
         self.merge("candles", CANDLES)

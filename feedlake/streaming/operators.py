@@ -28,6 +28,11 @@ def distinct_id_stream(frames: DataFrame) -> DataFrame:
     return text.select(*schemas.FRAME_ID, F.to_date("recv_ts").alias("day")).dropDuplicates()
 
 
+def distinct_trade_stream(trades: DataFrame) -> DataFrame:
+    """Each normalized trade once across all micro-batches.  The state holds trades, not their payloads."""
+    return trades.select("provider", "symbol", "seq", "event_ts", "price", "qty").dropDuplicates()
+
+
 def messages_total_stream(frames: DataFrame) -> DataFrame:
     """Running count of distinct text frames per key (update mode)."""
     return distinct_text_stream(frames).groupBy(*KEY).agg(F.count(F.lit(1)).alias("messages"))
