@@ -22,12 +22,6 @@ def distinct_text_stream(frames: DataFrame) -> DataFrame:
     return frames.where(F.col("frame_kind") == "text").dropDuplicates(schemas.FRAME_ID)
 
 
-def distinct_id_stream(frames: DataFrame) -> DataFrame:
-    """Id and day of each text frame, once across all micro-batches.  Payloads are neither read nor shuffled."""
-    text = frames.where(F.col("frame_kind") == "text")
-    return text.select(*schemas.FRAME_ID, F.to_date("recv_ts").alias("day")).dropDuplicates()
-
-
 def distinct_trade_stream(trades: DataFrame) -> DataFrame:
     """Each normalized trade once across all micro-batches.  The state holds trades, not their payloads."""
     return trades.select("provider", "symbol", "seq", "event_ts", "price", "qty").dropDuplicates()
